@@ -34,7 +34,27 @@ CURRENT_LINES = f"""
 SELECT * FROM (
   SELECT CAST({int32(patent_field(0))} AS BIGINT) AS patent, value, loaded_at, src_file,
          row_number() OVER (PARTITION BY {int32(patent_field(0))}
-                            ORDER BY loaded_at DESC, value DESC) AS rn
+                            ORDER BY loaded_at DESC, value DESC, src_file DESC NULLS LAST) AS rn
   FROM patent_lines WHERE {int32(patent_field(0))} > 0
 ) WHERE rn = 1
 """
+
+
+def _pf_int(i: int) -> str:
+    return int32(patent_field(i))
+
+
+# Current records with the derived attributes of ``patent_attributes``.
+PATENT_ATTRIBUTES = f"""
+SELECT patent,
+       CASE WHEN {_pf_int(1)} > 0 THEN {_pf_int(1)} END AS year,
+       {_pf_int(2)} AS grant_day,
+       {_pf_int(3)} AS app_year,
+       {patent_field(4)} AS country,
+       {patent_field(5)} AS state,
+       CAST({_pf_int(6)} AS BIGINT) AS assignee,
+       {_pf_int(8)} AS claims,
+       CAST({_pf_int(9)} AS BIGINT) AS nclass,
+       {_pf_int(10)} AS cat
+FROM ({CURRENT_LINES})
+"""

@@ -11,7 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from citeflow.operators import citations as C
 from citeflow.operators import cleaning as K
+from citeflow.operators import current as R
+from citeflow.operators import linked as L
 from citeflow.operators import patents as P
+from citeflow.operators import trends as TR
 from citeflow.plans import tables as T
 from citeflow.sources.lines import citation_columns, patent_columns
 
@@ -24,6 +27,14 @@ def _pats(spark: SparkSession, root: str) -> DataFrame:
     return patent_columns(T.patent_lines(spark, root))
 
 
+def _attrs(spark: SparkSession, root: str) -> DataFrame:
+    return R.patent_attributes(T.patent_lines(spark, root))
+
+
+def _edges(spark: SparkSession, root: str) -> DataFrame:
+    return L.valid_edges(T.cite_lines(spark, root))
+
+
 # Sources and cleaning.
 
 def read_citations(spark: SparkSession, root: str) -> DataFrame:
@@ -96,3 +107,113 @@ def in_degree_distribution(spark: SparkSession, root: str) -> DataFrame:
 
 def top_cited_patents(spark: SparkSession, root: str) -> DataFrame:
     return C.top_cited_patents(_cites(spark, root))
+
+
+# Current patent records and trends over them.
+
+def upsert_patents_snapshot(spark: SparkSession, root: str) -> DataFrame:
+    """The current record of every patent, computed in one pass over all lines."""
+    return R.current_records(T.patent_lines(spark, root))
+
+
+def country_year_counts(spark: SparkSession, root: str) -> DataFrame:
+    return TR.country_year_counts(_attrs(spark, root))
+
+
+def country_year_rollup(spark: SparkSession, root: str) -> DataFrame:
+    return TR.country_year_rollup(_attrs(spark, root))
+
+
+def state_rank_by_year(spark: SparkSession, root: str) -> DataFrame:
+    return TR.state_rank_by_year(_attrs(spark, root))
+
+
+def cumulative_patents_by_country(spark: SparkSession, root: str) -> DataFrame:
+    return TR.cumulative_patents_by_country(_attrs(spark, root))
+
+
+def country_share_by_year(spark: SparkSession, root: str) -> DataFrame:
+    return TR.country_share_by_year(_attrs(spark, root))
+
+
+def yoy_growth_by_country(spark: SparkSession, root: str) -> DataFrame:
+    return TR.yoy_growth_by_country(_attrs(spark, root))
+
+
+def patents_by_class(spark: SparkSession, root: str) -> DataFrame:
+    return TR.patents_by_class(_attrs(spark, root), T.patent_classes(spark, root))
+
+
+def category_year_counts(spark: SparkSession, root: str) -> DataFrame:
+    return TR.category_year_counts(_attrs(spark, root), T.patent_classes(spark, root))
+
+
+def application_lag_by_year(spark: SparkSession, root: str) -> DataFrame:
+    return TR.application_lag_by_year(_attrs(spark, root))
+
+
+def claims_by_category(spark: SparkSession, root: str) -> DataFrame:
+    return TR.claims_by_category(_attrs(spark, root))
+
+
+# Citations with the patents at both ends.
+
+def patent_citation_profile(spark: SparkSession, root: str) -> DataFrame:
+    return L.patent_citation_profile(_edges(spark, root), _attrs(spark, root))
+
+
+def patent_generality(spark: SparkSession, root: str) -> DataFrame:
+    return L.patent_generality(_edges(spark, root), _attrs(spark, root))
+
+
+def patent_originality(spark: SparkSession, root: str) -> DataFrame:
+    return L.patent_originality(_edges(spark, root), _attrs(spark, root))
+
+
+def backward_citation_lag(spark: SparkSession, root: str) -> DataFrame:
+    return L.backward_citation_lag(_edges(spark, root), _attrs(spark, root))
+
+
+def forward_citation_lag(spark: SparkSession, root: str) -> DataFrame:
+    return L.forward_citation_lag(_edges(spark, root), _attrs(spark, root))
+
+
+def category_citation_matrix(spark: SparkSession, root: str) -> DataFrame:
+    return L.category_citation_matrix(_edges(spark, root), _attrs(spark, root), T.patent_classes(spark, root))
+
+
+def country_citation_flows(spark: SparkSession, root: str) -> DataFrame:
+    return L.country_citation_flows(_edges(spark, root), _attrs(spark, root))
+
+
+def citations_by_citing_year(spark: SparkSession, root: str) -> DataFrame:
+    return L.citations_by_citing_year(_edges(spark, root), _attrs(spark, root))
+
+
+def citation_lag_distribution(spark: SparkSession, root: str) -> DataFrame:
+    return L.citation_lag_distribution(_edges(spark, root), _attrs(spark, root))
+
+
+def dangling_citations(spark: SparkSession, root: str) -> DataFrame:
+    numbers = R.candidate_lines(T.patent_lines(spark, root)).select("patent")
+    return L.dangling_citations(_edges(spark, root), numbers)
+
+
+def self_citations(spark: SparkSession, root: str) -> DataFrame:
+    return L.self_citations(_edges(spark, root))
+
+
+def future_citations(spark: SparkSession, root: str) -> DataFrame:
+    return L.future_citations(_edges(spark, root), _attrs(spark, root))
+
+
+def distinct_citations_made(spark: SparkSession, root: str) -> DataFrame:
+    return L.distinct_citations_made(_edges(spark, root))
+
+
+def duplicate_citation_pairs(spark: SparkSession, root: str) -> DataFrame:
+    return L.duplicate_citation_pairs(_edges(spark, root))
+
+
+def top_cited_per_country(spark: SparkSession, root: str) -> DataFrame:
+    return L.top_cited_per_country(_edges(spark, root), _attrs(spark, root))
