@@ -16,6 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from citeflow.functions import sql
 from citeflow.functions.parse import (
     DIGITS_PATTERN,
     citation_parts,
@@ -103,3 +104,35 @@ def strip_metadata_lines(cite_lines: DataFrame, patent_lines: DataFrame) -> Data
 def metadata_lines(cite_lines: DataFrame, patent_lines: DataFrame) -> DataFrame:
     """The metadata lines set aside by ``strip_metadata_lines``."""
     return tag_metadata_lines(cite_lines, patent_lines).where("NOT _keep").drop("_keep")
+
+
+# Reference statements.
+_CITE_REASON = f"""CASE WHEN coalesce({sql.int32(sql.CITING)} > 0, false) = false THEN 'bad_citing'
+     WHEN coalesce({sql.int32(sql.CITED)} > 0, false) = false THEN 'bad_cited' END"""
+
+CITATION_QUARANTINE_SQL = f"""
+SELECT src_file, loaded_at, value, reason FROM (SELECT *, {_CITE_REASON} AS reason FROM cite_lines)
+WHERE reason IS NOT NULL
+"""
+
+PATENT_QUARANTINE_SQL = f"""
+SELECT src_file, loaded_at, value, reason FROM (
+  SELECT *, CASE WHEN {sql.int32(sql.patent_field(0))} IS NULL THEN 'bad_patent'
+                 WHEN coalesce({sql.int32(sql.patent_field(1))} > 0, false) = false THEN 'bad_year' END AS reason
+  FROM patent_lines) WHERE reason IS NOT NULL
+"""
+
+STRIP_METADATA_LINES_SQL = """
+SELECT 'cite_lines' AS source, src_file, loaded_at, value FROM cite_lines
+WHERE regexp_full_match(split_part(value, ',', 1), '[0-9]+')
+UNION ALL
+SELECT 'patent_lines', src_file, loaded_at, value FROM patent_lines
+WHERE regexp_full_match(split_part(value, ',', 1), '[0-9]+')
+"""
+
+READ_CITATIONS_SQL = f"SELECT src_file, loaded_at, {sql.CITING} AS citing, {sql.CITED} AS cited FROM cite_lines"
+
+READ_PATENTS_SQL = f"""
+SELECT src_file, loaded_at, {sql.patent_field(0)} AS patent, {sql.patent_field(1)} AS grant_year,
+       {sql.patent_field(4)} AS country, {sql.patent_field(5)} AS state FROM patent_lines
+"""

@@ -15,7 +15,9 @@ from citeflow.operators import current as R
 from citeflow.operators import linked as L
 from citeflow.operators import patents as P
 from citeflow.operators import trends as TR
+from citeflow.plans import loads as LD
 from citeflow.plans import tables as T
+from citeflow.session import work_dir
 from citeflow.sources.lines import citation_columns, patent_columns
 
 
@@ -217,3 +219,45 @@ def duplicate_citation_pairs(spark: SparkSession, root: str) -> DataFrame:
 
 def top_cited_per_country(spark: SparkSession, root: str) -> DataFrame:
     return L.top_cited_per_country(_edges(spark, root), _attrs(spark, root))
+
+
+# Loads and audits. These write their tables under a fresh folder of the
+# session's checkpoint directory and return what was written.
+
+def load_citation_edges(spark: SparkSession, root: str) -> DataFrame:
+    out = work_dir(spark, "citation_edges")
+    LD.load_citation_edges(T.cite_lines(spark, root), f"{out}/edges", f"{out}/quarantine")
+    return spark.read.parquet(f"{out}/edges")
+
+
+def incremental_edge_load(spark: SparkSession, root: str) -> DataFrame:
+    """Load the citation lines in runs of five load years each, then the rest."""
+    from pyspark.sql import functions as F
+
+    lines = T.cite_lines(spark, root)
+    out = work_dir(spark, "incremental_edges")
+    years = sorted(r[0] for r in lines.select(F.year("loaded_at")).distinct().collect())
+    for year in years[4::5]:
+        LD.edge_load_run(spark, lines, out, upto=f"{year}-12-31 23:59:59.999999")
+    LD.edge_load_run(spark, lines, out)
+    return LD.committed_edges(spark, out)
+
+
+def upsert_patents(spark: SparkSession, root: str) -> DataFrame:
+    """Merge correction files first and yearly files after, into a fresh target."""
+    from pyspark.sql import functions as F
+
+    lines = T.patent_lines(spark, root)
+    target = work_dir(spark, "current_patents")
+    late = F.coalesce(F.col("src_file").contains("_fix_"), F.lit(False))
+    LD.merge_patent_lines(spark, lines.where(late), target)
+    LD.merge_patent_lines(spark, lines.where(~late), target)
+    return LD.current_patents(spark, target)
+
+
+def file_load_audit(spark: SparkSession, root: str) -> DataFrame:
+    return LD.file_load_audit(T.cite_lines(spark, root), T.patent_lines(spark, root))
+
+
+def duplicate_loads(spark: SparkSession, root: str) -> DataFrame:
+    return LD.duplicate_loads(T.cite_lines(spark, root), T.patent_lines(spark, root))

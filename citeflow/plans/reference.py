@@ -11,6 +11,7 @@ from citeflow.operators import current as R
 from citeflow.operators import linked as L
 from citeflow.operators import patents as P
 from citeflow.operators import trends as TR
+from citeflow.plans import loads as LD
 
 REFERENCE_SQL = {
     "cited_by_raw": C.CITED_BY_RAW_SQL,
@@ -50,4 +51,14 @@ REFERENCE_SQL = {
     "duplicate_citation_pairs": L.DUPLICATE_CITATION_PAIRS_SQL,
     "top_cited_per_country": L.TOP_CITED_PER_COUNTRY_SQL,
     "upsert_patents_snapshot": R.UPSERT_PATENTS_SQL,
+    "citation_quarantine": K.CITATION_QUARANTINE_SQL,
+    "patent_quarantine": K.PATENT_QUARANTINE_SQL,
+    "strip_metadata_lines": K.STRIP_METADATA_LINES_SQL,
+    "read_citations": K.READ_CITATIONS_SQL,
+    "read_patents": K.READ_PATENTS_SQL,
+    "load_citation_edges": LD.LOAD_CITATION_EDGES_SQL,
+    "incremental_edge_load": LD.LOAD_CITATION_EDGES_SQL,
+    "upsert_patents": R.UPSERT_PATENTS_SQL,
+    "file_load_audit": LD.FILE_LOAD_AUDIT_SQL,
+    "duplicate_loads": LD.DUPLICATE_LOADS_SQL,
 }
