@@ -12,7 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from citeflow.operators import citations as C
 from citeflow.operators import cleaning as K
 from citeflow.operators import current as R
+from citeflow.operators import graph as G
 from citeflow.operators import linked as L
+from citeflow.operators import pairs as PR
 from citeflow.operators import patents as P
 from citeflow.operators import trends as TR
 from citeflow.plans import loads as LD
@@ -261,3 +263,60 @@ def file_load_audit(spark: SparkSession, root: str) -> DataFrame:
 
 def duplicate_loads(spark: SparkSession, root: str) -> DataFrame:
     return LD.duplicate_loads(T.cite_lines(spark, root), T.patent_lines(spark, root))
+
+
+# The citation graph: distinct valid pairs by value, self-pairs removed.
+
+def _graph(spark: SparkSession, root: str) -> DataFrame:
+    return G.graph_edges(_edges(spark, root))
+
+
+def citation_pagerank(spark: SparkSession, root: str) -> DataFrame:
+    return G.pagerank(_graph(spark, root))
+
+
+def citation_hits(spark: SparkSession, root: str) -> DataFrame:
+    return G.hits(_graph(spark, root))
+
+
+def citation_components(spark: SparkSession, root: str) -> DataFrame:
+    return G.connected_components(_graph(spark, root))
+
+
+def citation_cycles(spark: SparkSession, root: str) -> DataFrame:
+    return G.strongly_connected(_graph(spark, root))
+
+
+def citation_kcore(spark: SparkSession, root: str) -> DataFrame:
+    return G.core_numbers(_graph(spark, root))
+
+
+def citation_chain_depth(spark: SparkSession, root: str) -> DataFrame:
+    """Longest chains over edges whose cited patent was granted strictly earlier."""
+    from pyspark.sql import functions as F
+
+    days = _attrs(spark, root).where(F.col("grant_day").isNotNull()).select("patent", "grant_day")
+    g = _graph(spark, root)
+    dag = (
+        g.join(days.select(F.col("patent").alias("src"), F.col("grant_day").alias("ds")), "src")
+        .join(days.select(F.col("patent").alias("dst"), F.col("grant_day").alias("dd")), "dst")
+        .where(F.col("dd") < F.col("ds"))
+        .select("src", "dst")
+    )
+    return G.chain_depth(dag)
+
+
+def forward_citation_reach(spark: SparkSession, root: str) -> DataFrame:
+    return G.forward_reach(_graph(spark, root), generations=3)
+
+
+def co_citation_pairs(spark: SparkSession, root: str) -> DataFrame:
+    return PR.co_citation_pairs(_graph(spark, root), min_citing=3)
+
+
+def bibliographic_coupling(spark: SparkSession, root: str) -> DataFrame:
+    return PR.bibliographic_coupling(_graph(spark, root), min_shared=3)
+
+
+def similar_patents(spark: SparkSession, root: str) -> DataFrame:
+    return PR.similar_reference_lists(_edges(spark, root), threshold=0.5, min_size=3)
