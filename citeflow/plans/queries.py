@@ -8,7 +8,10 @@ caller can ``explain()`` it, write it or collect it.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from citeflow.operators import approx as AP
+from citeflow.operators import assignees as AS
 from citeflow.operators import citations as C
 from citeflow.operators import cleaning as K
 from citeflow.operators import current as R
@@ -320,3 +323,57 @@ def bibliographic_coupling(spark: SparkSession, root: str) -> DataFrame:
 
 def similar_patents(spark: SparkSession, root: str) -> DataFrame:
     return PR.similar_reference_lists(_edges(spark, root), threshold=0.5, min_size=3)
+
+
+# Approximate statistics.
+
+def approx_distinct_cited_by_year(spark: SparkSession, root: str) -> DataFrame:
+    years = _attrs(spark, root).select(F.col("patent").alias("citing"), F.col("year").alias("citing_year"))
+    edges = _edges(spark, root).join(years, "citing", "left")
+    return AP.approx_distinct(edges, "citing_year", "cited", "n_cited")
+
+
+def approx_distinct_patents_by_country(spark: SparkSession, root: str) -> DataFrame:
+    from citeflow.functions.parse import int32
+
+    pats = K.valid_patents(_pats(spark, root)).where(F.col("country").isNotNull())
+    return AP.approx_distinct(pats.withColumn("number", int32("patent")), "country", "number", "n_patents")
+
+
+def approx_times_cited_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    return AP.quantiles(C.times_cited(_cites(spark, root)), "n_citations", [0.5, 0.9, 0.99, 0.999])
+
+
+def approx_heavy_cited(spark: SparkSession, root: str) -> DataFrame:
+    return AP.approx_heavy_cited(_edges(spark, root), support=0.001, error=0.0001)
+
+
+def sample_patents_by_country(spark: SparkSession, root: str, seed: int = 42) -> DataFrame:
+    attrs = _attrs(spark, root).select("patent", "country", F.col("year").alias("grant_year"))
+    return AP.hash_sample(attrs, "patent", 0.01, seed)
+
+
+# Assignees.
+
+def normalized_assignee_names(spark: SparkSession, root: str) -> DataFrame:
+    return AS.normalized_names(T.assignee_names(spark, root))
+
+
+def assignee_name_conflicts(spark: SparkSession, root: str) -> DataFrame:
+    return AS.name_conflicts(T.assignee_names(spark, root))
+
+
+def assignee_patent_counts(spark: SparkSession, root: str) -> DataFrame:
+    return AS.assignee_patent_counts(_attrs(spark, root), T.assignee_names(spark, root))
+
+
+def top_assignees_by_citations(spark: SparkSession, root: str) -> DataFrame:
+    return AS.top_assignees_by_citations(_edges(spark, root), _attrs(spark, root), T.assignee_names(spark, root))
+
+
+def assignee_self_citation_share(spark: SparkSession, root: str) -> DataFrame:
+    return AS.assignee_self_citation_share(_edges(spark, root), _attrs(spark, root))
+
+
+def assignee_name_clustering(spark: SparkSession, root: str) -> DataFrame:
+    return AS.assignee_clusters(T.assignee_names(spark, root), _attrs(spark, root))

@@ -5,6 +5,7 @@ Each statement reads the raw tables as views named ``cite_lines``,
 the Spark code they describe; this table only collects them.
 """
 
+from citeflow.operators import assignees as AS
 from citeflow.operators import citations as C
 from citeflow.operators import cleaning as K
 from citeflow.operators import current as R
@@ -61,4 +62,7 @@ REFERENCE_SQL = {
     "upsert_patents": R.UPSERT_PATENTS_SQL,
     "file_load_audit": LD.FILE_LOAD_AUDIT_SQL,
     "duplicate_loads": LD.DUPLICATE_LOADS_SQL,
+    "assignee_patent_counts": AS.ASSIGNEE_PATENT_COUNTS_SQL,
+    "top_assignees_by_citations": AS.TOP_ASSIGNEES_BY_CITATIONS_SQL,
+    "assignee_self_citation_share": AS.ASSIGNEE_SELF_CITATION_SHARE_SQL,
 }
