@@ -17,6 +17,7 @@ from citeflow.operators import cleaning as K
 from citeflow.operators import current as R
 from citeflow.operators import graph as G
 from citeflow.operators import linked as L
+from citeflow.operators import models as M
 from citeflow.operators import pairs as PR
 from citeflow.operators import patents as P
 from citeflow.operators import trends as TR
@@ -377,3 +378,17 @@ def assignee_self_citation_share(spark: SparkSession, root: str) -> DataFrame:
 
 def assignee_name_clustering(spark: SparkSession, root: str) -> DataFrame:
     return AS.assignee_clusters(T.assignee_names(spark, root), _attrs(spark, root))
+
+
+# Models.
+
+def times_cited_forecast(spark: SparkSession, root: str) -> DataFrame:
+    return M.times_cited_forecast(_edges(spark, root), _attrs(spark, root))
+
+
+def category_from_citations(spark: SparkSession, root: str) -> DataFrame:
+    return M.category_from_citations(_edges(spark, root), _attrs(spark, root), T.patent_classes(spark, root))
+
+
+def citation_link_prediction(spark: SparkSession, root: str) -> DataFrame:
+    return M.citation_link_prediction(_edges(spark, root), _attrs(spark, root), T.patent_classes(spark, root))
