@@ -1,7 +1,7 @@
 """Key-value text export.
 
 Results leave as ``key<TAB>value`` lines with no header or quoting, the
-format downstream tools of the original batch jobs read. Lists are
+plain format any downstream tool can read. Lists are
 comma-joined before they reach the sink. The output folder must not exist:
 an export never overwrites an earlier one.
 """

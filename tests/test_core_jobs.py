@@ -120,7 +120,7 @@ def test_short_rows(spark):
     assert P.count_state_by_year(pats).count() == 0
 
 
-def test_reference_single_rows(spark):
+def test_single_row_cases(spark):
     row = '3070801,1963,1096,,"{c}","{s}",,1,,269,6,69,,1,,0,,,,,,,'
     one = lambda c, s: patent_columns(lines_df(spark, [row.format(c=c, s=s)]))
     assert as_dict(P.count_by_country(one("BE", "")), "country", "n_patents") == {"BE": 1}
