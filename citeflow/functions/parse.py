@@ -59,6 +59,16 @@ def patent_field_array(value: Column | str = "value") -> Column:
     return F.split(F.translate(head, '"', ""), ",")
 
 
+def patent_first_field(value: Column | str = "value") -> Column:
+    """Field 0 of a patent line (its number), without splitting the whole line.
+
+    The same text as ``field(patent_field_array(value), 0)``; cutting at the
+    first comma is far cheaper than building all 23 fields of every line.
+    """
+    head = F.substring_index(_col(value), "\t", 1)
+    return F.substring_index(F.translate(head, '"', ""), ",", 1)
+
+
 def field(fields: Column, i: int) -> Column:
     """Field ``i`` (0-based) of a split line; NULL beyond the end of a short row."""
     return F.get(fields, i)

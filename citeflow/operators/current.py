@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from citeflow.functions import sql
-from citeflow.functions.parse import field, grant_date, int32, patent_field_array, positive_id
+from citeflow.functions.parse import field, grant_date, int32, patent_field_array, patent_first_field, positive_id
 
 RECORD_COLUMNS = [
     "patent", "grant_year", "grant_date", "app_year", "country", "state", "assignee",
@@ -26,7 +26,7 @@ RECORD_COLUMNS = [
 
 def patent_number(value: Column | str = "value") -> Column:
     """The patent number of a line: field 0 as a bigint when an integer > 0."""
-    return positive_id(field(patent_field_array(value), 0))
+    return positive_id(patent_first_field(value))
 
 
 def typed_fields(value: Column | str = "value") -> list[Column]:

@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from citeflow.session import work_dir
+from citeflow.session import materialize
 
 MAX_ROUNDS = 200
 
@@ -29,10 +29,7 @@ def _keep(df: DataFrame) -> DataFrame:
     table is used rather than ``DataFrame.checkpoint``, whose reads were seen
     to slow down round after round in long loops.)
     """
-    spark = df.sparkSession
-    path = work_dir(spark, "round")
-    df.write.parquet(path)
-    return spark.read.parquet(path)
+    return materialize(df, "round")
 
 
 def graph_edges(edges: DataFrame) -> DataFrame:

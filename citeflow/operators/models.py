@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from citeflow.functions.joins import bounded_broadcast
 from citeflow.operators.linked import category_of
+from citeflow.session import materialize
 
 FORECAST_YEARS = 5
 
@@ -83,7 +84,7 @@ def times_cited_forecast(edges: DataFrame, attrs: DataFrame) -> DataFrame:
     The model is fit on patents whose five years are covered and not held
     out; ``actual`` is NULL where the five years are not covered yet.
     """
-    frame = forecast_frame(edges, attrs)
+    frame = materialize(forecast_frame(edges, attrs), "forecast_frame")
     pipe = Pipeline(stages=[
         OneHotEncoder(inputCols=["cat_f"], outputCols=["cat_v"], handleInvalid="keep"),
         VectorAssembler(inputCols=["cat_v", "us", "log_claims", "log_refs", "lag", "has_assignee", "grant_year"],

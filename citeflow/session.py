@@ -57,3 +57,16 @@ def checkpoint_dir(spark: SparkSession) -> str:
 def work_dir(spark: SparkSession, name: str) -> str:
     """A new, unique folder path for one run of job ``name``."""
     return f"{checkpoint_dir(spark)}/citeflow/{name}-{uuid.uuid4().hex}"
+
+
+def materialize(df, name: str = "table"):
+    """Write ``df`` as a Parquet table in a fresh checkpoint sub-folder and read it back.
+
+    Cuts the lineage: later steps (an iterative algorithm's next round, a
+    model's repeated passes) read the written table instead of recomputing
+    the plan, and a lost executor costs only the rewrite of its part.
+    """
+    spark = df.sparkSession
+    path = work_dir(spark, name)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
