@@ -177,7 +177,7 @@ def connected_components(g: DataFrame) -> DataFrame:
 
 # Strongly connected components.
 
-def _trim(g: DataFrame) -> DataFrame:
+def _trim(g: DataFrame, check_every: int = 1) -> DataFrame:
     """Repeatedly drop edges touching a node without in-edges or without out-edges.
 
     Such nodes cannot lie on a cycle. What is left holds every cycle and, on
@@ -186,11 +186,12 @@ def _trim(g: DataFrame) -> DataFrame:
     e = _keep(g)
     n = e.count()
     for _ in range(MAX_ROUNDS):
-        has_in = e.select(F.col("dst").alias("src")).distinct()
-        has_out = e.select(F.col("src").alias("dst")).distinct()
-        e2 = _keep(e.join(has_in, "src", "left_semi").join(has_out, "dst", "left_semi").select("src", "dst"))
-        n2 = e2.count()
-        e = e2
+        for _ in range(check_every):
+            has_in = e.select(F.col("dst").alias("src")).distinct()
+            has_out = e.select(F.col("src").alias("dst")).distinct()
+            e = e.join(has_in, "src", "left_semi").join(has_out, "dst", "left_semi").select("src", "dst")
+        e = _keep(e)
+        n2 = e.count()
         if n2 == n:
             break
         n = n2
@@ -259,32 +260,36 @@ def strongly_connected(g: DataFrame) -> DataFrame:
 
 # k-core.
 
-def core_numbers(g: DataFrame) -> DataFrame:
+def core_numbers(g: DataFrame, check_every: int = 1) -> DataFrame:
     """``(patent, core)`` of the undirected simple graph.
 
     Each node's estimate starts at its degree and is replaced by the
     h-index of its neighbours' estimates (capped at its own) until nothing
     changes (Montresor et al., 2013); the fixed point is the core number.
+    Rounds are written and compared in blocks of ``check_every``.
     Neighbour estimates are counted per (node, value) before ranking, so a
     node of huge degree contributes only as many rows as distinct values.
     """
     und = _keep(undirected(g))
     est = _keep(und.groupBy("u").agg(F.count(F.lit(1)).alias("k")))
     for _ in range(MAX_ROUNDS):
-        nb = (
-            und.join(est.select(F.col("u").alias("v"), F.col("k").alias("kv")), "v")
-            .join(est, "u")
-            .select("u", F.least("kv", "k").alias("e"))
-            .groupBy("u", "e").agg(F.count(F.lit(1)).alias("n"))
-        )
-        w = Window.partitionBy("u").orderBy(F.desc("e")).rowsBetween(Window.unboundedPreceding, 0)
-        h = (
-            nb.withColumn("at_least", F.sum("n").over(w))
-            .groupBy("u").agg(F.max(F.least("e", "at_least")).alias("k2"))
-        )
-        nxt = _keep(est.join(h, "u", "left").select("u", F.coalesce("k2", "k").cast("bigint").alias("k")))
-        changed = nxt.join(est.withColumnRenamed("k", "old"), "u").where(F.col("k") != F.col("old")).limit(1).count()
-        est = nxt
+        start = est
+        for _ in range(check_every):
+            nb = (
+                und.join(est.select(F.col("u").alias("v"), F.col("k").alias("kv")), "v")
+                .join(est, "u")
+                .select("u", F.least("kv", "k").alias("e"))
+                .groupBy("u", "e").agg(F.count(F.lit(1)).alias("n"))
+            )
+            w = Window.partitionBy("u").orderBy(F.desc("e")).rowsBetween(Window.unboundedPreceding, 0)
+            h = (
+                nb.withColumn("at_least", F.sum("n").over(w))
+                .groupBy("u").agg(F.max(F.least("e", "at_least")).alias("k2"))
+            )
+            est = est.join(h, "u", "left").select("u", F.coalesce("k2", "k").cast("bigint").alias("k"))
+        est = _keep(est)
+        # Estimates never rise, so no change across the block means a fixed point.
+        changed = est.join(start.withColumnRenamed("k", "old"), "u").where(F.col("k") != F.col("old")).limit(1).count()
         if changed == 0:
             break
     return est.select(F.col("u").alias("patent"), F.col("k").cast("int").alias("core"))
@@ -292,29 +297,32 @@ def core_numbers(g: DataFrame) -> DataFrame:
 
 # Longest chains.
 
-def chain_depth(dag: DataFrame) -> DataFrame:
+def chain_depth(dag: DataFrame, check_every: int = 1) -> DataFrame:
     """``(patent, depth)``: length of the longest path of out-edges from each node.
 
     ``L_k``, the nodes with a path of k edges, satisfies ``L_0`` = all nodes
     and ``L_{k+1}`` = sources of edges into ``L_k``; depth is the last k a
     node belongs to. Each round works only on the shrinking ``L_k``; on an
-    acyclic graph the loop ends after the longest path.
+    acyclic graph the loop ends after the longest path. Since the levels only
+    shrink, they are written and tested for emptiness every ``check_every``
+    rounds; rounds past the end are empty and add nothing.
     """
     nodes = _keep(graph_nodes(dag))
     edges = _keep(dag)
     level = nodes.select("node")
-    depth = nodes.select("node", F.lit(0).alias("depth"))
-    levels = [depth]
+    levels = [nodes.select("node", F.lit(0).alias("depth"))]
     k = 0
     while True:  # ends: on an acyclic graph L_k is empty past the longest path
         k += 1
-        level = _keep(
+        level = (
             edges.join(level.select(F.col("node").alias("dst")), "dst", "left_semi")
             .select(F.col("src").alias("node")).distinct()
         )
-        if level.limit(1).count() == 0:
-            break
+        if k % check_every == 0:
+            level = _keep(level)
         levels.append(level.select("node", F.lit(k).alias("depth")))
+        if k % check_every == 0 and level.limit(1).count() == 0:
+            break
     total = levels[0]
     for lv in levels[1:]:
         total = total.unionByName(lv)

@@ -5,7 +5,7 @@
 * ``incremental_edge_load`` does the same run by run. Each run takes the
   lines loaded after the mark of the last committed run, writes its rows
   into a folder of its own and then commits its mark. A run stopped before
-  its commit leaves a folder no reader sees; the restart rewrites it.
+  its commit leaves a folder no reader sees; the restart writes a new one.
 * ``upsert_patents`` merges lines into a table of current patent records,
   newest line wins. Each merge writes a new committed version, so a reader
   never sees a half-written table and a rerun on the same input changes
@@ -77,17 +77,14 @@ def edge_load_run(spark: SparkSession, lines: DataFrame, root: str, upto=None, s
     if new_mark is None:
         return 0
     todo = todo.where(F.col("loaded_at") <= F.lit(new_mark).cast("timestamp"))
-    folder = f"run={number:06d}"
-    edges = typed_edges(todo)
-    edges.write.mode("overwrite").parquet(f"{root}/edges/{folder}")
-    citation_quarantine(todo).write.mode("overwrite").parquet(f"{root}/quarantine/{folder}")
+    folder = storage.attempt_name(f"run={number:06d}")
+    typed_edges(todo).write.parquet(f"{root}/edges/{folder}")
+    citation_quarantine(todo).write.parquet(f"{root}/quarantine/{folder}")
     if stop_before_commit:
         return -1
     appended = spark.read.parquet(f"{root}/edges/{folder}").count()
-    storage.write_json(
-        spark, f"{root}/_runs/{number:06d}.json",
-        {"run": number, "mark": new_mark, "folder": folder, "rows": appended},
-    )
+    storage.commit(spark, f"{root}/_runs", f"{number:06d}",
+                   {"run": number, "mark": new_mark, "folder": folder, "rows": appended})
     return appended
 
 
@@ -142,10 +139,9 @@ def merge_patent_lines(spark: SparkSession, lines: DataFrame, target: str, bucke
     rows = merged.select("patent", *typed_fields("value"), "loaded_at", "src_file", "value")
     versions = _versions(spark, target)
     number = (versions[-1]["version"] + 1) if versions else 1
-    folder = f"v={number:06d}"
-    (rows.repartition(buckets, "patent").sortWithinPartitions("patent")
-     .write.mode("overwrite").parquet(f"{target}/{folder}"))
-    storage.write_json(spark, f"{target}/_versions/{number:06d}.json", {"version": number, "folder": folder})
+    folder = storage.attempt_name(f"v={number:06d}")
+    rows.repartition(buckets, "patent").sortWithinPartitions("patent").write.parquet(f"{target}/{folder}")
+    storage.commit(spark, f"{target}/_versions", f"{number:06d}", {"version": number, "folder": folder})
     return number
 
 

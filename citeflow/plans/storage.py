@@ -1,14 +1,18 @@
 """Small file-system steps for tables that are written in committed pieces.
 
 They go through Hadoop's ``FileSystem`` of the running session, so the same
-code works on a local disk, HDFS or an object store. A piece of output is
-visible only after its commit file exists; the commit file is written last
-and by rename, so a job stopped midway leaves nothing a reader would see.
+code works on a local disk, HDFS or an object store. Every attempt at a
+piece of output writes a folder with a unique name, and the piece becomes
+visible only when the attempt's commit file exists; the commit file is
+written last and by rename. A job stopped midway leaves an uncommitted
+folder that readers ignore, a retry writes a new one, and nothing is ever
+overwritten or deleted.
 """
 
 from __future__ import annotations
 
 import json
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -33,19 +37,30 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
 
 
 def write_json(spark: SparkSession, path: str, payload: dict) -> None:
-    """Write ``payload`` to ``path`` atomically: a temporary file, then a rename."""
+    """Create ``path`` holding ``payload``: a uniquely named temporary file, then a rename.
+
+    Fails if ``path`` already exists.
+    """
     fs, p = _fs(spark, path)
     jvm = spark.sparkContext._jvm
-    tmp = jvm.org.apache.hadoop.fs.Path(path + ".tmp")
-    out = fs.create(tmp, True)
+    tmp = jvm.org.apache.hadoop.fs.Path(f"{path}.{uuid.uuid4().hex}.tmp")
+    out = fs.create(tmp, False)
     out.write(bytearray(json.dumps(payload, sort_keys=True).encode("utf-8")))
     out.close()
-    if fs.exists(p):
-        fs.delete(p, False)
-    if not fs.rename(tmp, p):
+    if fs.exists(p) or not fs.rename(tmp, p):
         raise OSError(f"could not commit {path}")
 
 
+def attempt_name(key: str) -> str:
+    """A fresh folder or file name for one attempt at piece ``key``."""
+    return f"{key}-{uuid.uuid4().hex}"
+
+
+def commit(spark: SparkSession, log_dir: str, key: str, payload: dict) -> None:
+    """Record that piece ``key`` is complete, as described by ``payload``."""
+    write_json(spark, f"{log_dir}/{attempt_name(key)}.json", dict(payload, key=key))
+
+
 def read_json(spark: SparkSession, path: str) -> dict:
     fs, p = _fs(spark, path)
     stream = fs.open(p)
@@ -62,6 +77,15 @@ def read_json(spark: SparkSession, path: str) -> dict:
 
 
 def committed(spark: SparkSession, log_dir: str) -> list[dict]:
-    """The commit records under ``log_dir``, in commit order."""
+    """One commit record per piece under ``log_dir``, in key order.
+
+    A piece committed by two attempts (a retry after a commit whose success
+    went unrecorded) keeps the attempt whose file name sorts first; both hold
+    the same rows.
+    """
     names = [n for n in list_names(spark, log_dir) if n.endswith(".json")]
-    return [read_json(spark, f"{log_dir}/{n}") for n in names]
+    chosen: dict[str, dict] = {}
+    for n in names:
+        record = read_json(spark, f"{log_dir}/{n}")
+        chosen.setdefault(record["key"], record)
+    return [chosen[k] for k in sorted(chosen)]

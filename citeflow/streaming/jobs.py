@@ -2,10 +2,11 @@
 
 Lines arrive as files in a landing folder (``read_line_stream``). Every job
 keeps its progress in a checkpoint folder, and every output is written per
-micro-batch into a folder named after the batch id, overwriting whatever an
-interrupted attempt of the same batch left. Spark re-runs an uncommitted
-batch after a restart with the same rows, so each batch lands exactly once:
-no row is lost or counted twice across stops.
+micro-batch into a new folder and then committed under the batch id
+(``citeflow.plans.storage``). Spark re-runs an unfinished batch after a
+restart with the same rows; readers take one committed attempt per batch id,
+so each batch lands exactly once: no row is lost or counted twice across
+stops, and no earlier output is overwritten.
 
 Counts are held in Spark's state store and published in update mode: each
 batch writes the new totals of the keys it touched, and the current table is
@@ -41,12 +42,18 @@ def read_line_stream(spark: SparkSession, landing: str, files_per_batch: int = 1
     )
 
 
-def _epoch_path(out: str, epoch: int) -> str:
-    return f"{out}/batch={epoch:08d}"
+def _write_epoch(df: DataFrame, out: str, epoch: int) -> None:
+    """Write one batch's output into a fresh folder, then commit it under the batch id."""
+    spark = df.sparkSession
+    folder = f"{out}/data/{storage.attempt_name(f'batch={epoch:08d}')}"
+    df.write.parquet(folder)
+    storage.commit(spark, f"{out}/_commits", f"{epoch:08d}", {"epoch": epoch, "folder": folder})
 
 
-def _write_epoch(df: DataFrame, out: str, epoch: int) -> None:
-    df.write.mode("overwrite").parquet(_epoch_path(out, epoch))
+def _epochs(spark: SparkSession, out: str, before: int | None = None) -> list[dict]:
+    """Committed batches of ``out`` in batch order (only those before ``before`` if given)."""
+    done = storage.committed(spark, f"{out}/_commits")
+    return [c for c in done if before is None or c["epoch"] < before]
 
 
 def _run(writer, checkpoint: str, until_done: bool) -> StreamingQuery:
@@ -58,11 +65,22 @@ def _run(writer, checkpoint: str, until_done: bool) -> StreamingQuery:
     return writer.start()
 
 
+def _read_epochs(spark: SparkSession, out: str, schema: str) -> DataFrame | None:
+    done = _epochs(spark, out)
+    if not done:
+        return None
+    parts = [spark.read.schema(schema).parquet(c["folder"]).withColumn("_batch", F.lit(c["epoch"])) for c in done]
+    rows = parts[0]
+    for p in parts[1:]:
+        rows = rows.unionByName(p)
+    return rows
+
+
 def latest_per_key(spark: SparkSession, out: str, keys: list[str], schema: str) -> DataFrame:
     """The newest published row of every key: the one from the highest batch id."""
-    if not storage.list_names(spark, out):
+    rows = _read_epochs(spark, out, schema)
+    if rows is None:
         return spark.createDataFrame([], schema)
-    rows = spark.read.schema(f"{schema}, batch int").parquet(out).withColumn("_batch", F.col("batch"))
     cols = [c.split()[0] for c in schema.split(",")]
     value_cols = [c for c in cols if c not in keys]
     best = F.max(F.struct("_batch", *value_cols)).alias("_b")
@@ -70,10 +88,15 @@ def latest_per_key(spark: SparkSession, out: str, keys: list[str], schema: str)
 
 
 def _published(spark: SparkSession, out: str, schema: str) -> DataFrame:
-    if not storage.list_names(spark, out):
+    rows = _read_epochs(spark, out, schema)
+    if rows is None:
         return spark.createDataFrame([], schema)
-    cols = [c.split()[0] for c in schema.split(",")]
-    return spark.read.schema(f"{schema}, batch int").parquet(out).select(*cols)
+    return rows.drop("_batch")
+
+
+def _last_output(spark: SparkSession, out: str, before: int | None = None) -> DataFrame | None:
+    done = _epochs(spark, out, before)
+    return spark.read.parquet(done[-1]["folder"]) if done else None
 
 
 # Counts.
@@ -116,11 +139,10 @@ TOP_SCHEMA = "rank int, cited string, n_citations bigint"
 def _top_batch(spark: SparkSession, updates: DataFrame, out: str, epoch: int, k: int) -> None:
     # Counts only grow, so the new top k lies within the old top k plus the
     # keys this batch touched; nothing else needs to be looked at.
-    earlier = [n for n in storage.list_names(spark, out) if n.startswith("batch=") and int(n[6:]) < epoch]
+    prev = _last_output(spark, out, before=epoch)
     pool = updates.select("cited", "n_citations")
-    if earlier:
-        prev = spark.read.parquet(f"{out}/{earlier[-1]}").select("cited", "n_citations")
-        pool = prev.unionByName(pool).groupBy("cited").agg(F.max("n_citations").alias("n_citations"))
+    if prev is not None:
+        pool = prev.select("cited", "n_citations").unionByName(pool).groupBy("cited").agg(F.max("n_citations").alias("n_citations"))
     top = pool.orderBy(F.desc("n_citations"), F.asc("cited")).limit(k)
     _write_epoch(ranked_rows(top, ["n_citations", "cited"], [True, False]), out, epoch)
 
@@ -134,10 +156,10 @@ def stream_top_cited(lines: DataFrame, checkpoint: str, out: str, k: int = 10, u
 
 
 def top_cited_table(spark: SparkSession, out: str) -> DataFrame:
-    names = [n for n in storage.list_names(spark, out) if n.startswith("batch=")]
-    if not names:
+    last = _last_output(spark, out)
+    if last is None:
         return spark.createDataFrame([], TOP_SCHEMA)
-    return spark.read.parquet(f"{out}/{names[-1]}").select("rank", "cited", "n_citations")
+    return last.select("rank", "cited", "n_citations")
 
 
 # Inverted index.
@@ -190,11 +212,10 @@ def edge_table(spark: SparkSession, out: str) -> DataFrame:
 def _upsert_batch(spark: SparkSession, batch: DataFrame, target: str, epoch: int) -> None:
     # Merge into the version left by the batch before this one, so a replayed
     # batch recomputes the same version instead of merging twice.
-    earlier = [n for n in storage.list_names(spark, target) if n.startswith("batch=") and int(n[6:]) < epoch]
+    prev = _last_output(spark, target, before=epoch)
     incoming = newest_per_patent(candidate_lines(batch))
-    if earlier:
-        prev = spark.read.parquet(f"{target}/{earlier[-1]}").select("patent", "loaded_at", "value", "src_file")
-        incoming = incoming.unionByName(prev)
+    if prev is not None:
+        incoming = incoming.unionByName(prev.select("patent", "loaded_at", "value", "src_file"))
     merged = newest_per_patent(incoming)
     rows = merged.select("patent", *typed_fields("value"), "loaded_at", "src_file", "value")
     _write_epoch(rows, target, epoch)
@@ -208,10 +229,10 @@ def stream_patent_upsert(lines: DataFrame, checkpoint: str, target: str, until_d
 
 
 def upserted_table(spark: SparkSession, target: str) -> DataFrame:
-    names = [n for n in storage.list_names(spark, target) if n.startswith("batch=")]
-    if not names:
-        return spark.createDataFrame([], "patent bigint").select("patent")
-    return spark.read.parquet(f"{target}/{names[-1]}").select(*RECORD_COLUMNS)
+    last = _last_output(spark, target)
+    if last is None:
+        raise FileNotFoundError(f"no committed batch under {target}")
+    return last.select(*RECORD_COLUMNS)
 
 
 # Weekly grant counts by event time.

@@ -83,3 +83,28 @@ def test_audit_counts_repeats_and_rejects(spark):
     assert (p["n_lines"], p["n_rejected"], p["n_repeats"]) == (2, 1, 0)
     dups = LD.duplicate_loads(cites, pats).collect()
     assert [(d["value"], d["n_copies"]) for d in dups] == [("5,3", 2)]
+
+
+def test_commit_log_keeps_one_attempt_per_piece(spark, scratch_dir):
+    from citeflow.plans import storage
+
+    log = os.path.join(scratch_dir, "log")
+    storage.commit(spark, log, "000001", {"folder": "a"})
+    storage.commit(spark, log, "000001", {"folder": "b"})  # a retry of the same piece
+    storage.commit(spark, log, "000002", {"folder": "c"})
+    got = storage.committed(spark, log)
+    assert [r["key"] for r in got] == ["000001", "000002"]
+    assert got[0]["folder"] in {"a", "b"} and got[1]["folder"] == "c"
+
+
+def test_replayed_stream_batch_is_counted_once(spark, scratch_dir):
+    from citeflow.streaming import jobs as S
+
+    out = os.path.join(scratch_dir, "counts")
+    first = spark.createDataFrame([("1", 2), ("2", 1)], "cited string, n_citations bigint")
+    second = spark.createDataFrame([("1", 5)], "cited string, n_citations bigint")
+    S._write_epoch(first, out, 0)
+    S._write_epoch(second, out, 1)
+    S._write_epoch(second, out, 1)  # the same batch written again after a restart
+    got = {r["cited"]: r["n_citations"] for r in S.times_cited_table(spark, out).collect()}
+    assert got == {"1": 5, "2": 1}
