@@ -12,22 +12,31 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from citeflow.functions.joins import bounded_broadcast
+from citeflow.session import materialize
 
 
 def approx_distinct(df: DataFrame, key: str, item: str, out: str, rsd: float = 0.01,
-                    exact_below: int = 2000) -> DataFrame:
+                    exact_below: int = 2000, max_small_groups: int = 10_000) -> DataFrame:
     """Per ``key``, the number of distinct ``item`` values.
 
-    Groups whose sketch estimate is below ``exact_below`` are counted
-    exactly, so small groups are never off; larger groups keep the sketch,
-    whose relative standard error is ``rsd``. NULL keys form a group.
+    One pass builds a HyperLogLog++ sketch per group (relative standard
+    error ``rsd``). Groups whose estimate is below ``exact_below`` are then
+    counted exactly in a second pass restricted to their rows, so small
+    groups are never off. The small groups' keys are few by construction
+    and are checked against ``max_small_groups`` before use; beyond it the
+    sketches stand.
     """
     est = df.groupBy(key).agg(F.approx_count_distinct(item, rsd).alias("_est"))
-    small = bounded_broadcast(est.where(F.col("_est") < exact_below).select(F.col(key).alias("_k")))
+    est = materialize(est, "distinct_sketch")
+    small = est.where(F.col("_est") < exact_below).select(key).limit(max_small_groups + 1).collect()
+    if not small or len(small) > max_small_groups:
+        return est.select(key, F.col("_est").cast("bigint").alias(out))
+    keys = [r[0] for r in small]
+    wanted = F.col(key).isin([k for k in keys if k is not None])
+    if any(k is None for k in keys):
+        wanted = wanted | F.col(key).isNull()
     exact = (
-        df.join(small, df[key].eqNullSafe(small["_k"]), "left_semi")
-        .select(key, item).distinct()
+        df.where(wanted).select(key, item).distinct()
         .groupBy(key).agg(F.count(F.lit(1)).alias("_exact"))
     )
     return (

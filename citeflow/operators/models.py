@@ -168,7 +168,7 @@ def category_from_citations(edges: DataFrame, attrs: DataFrame, classes: DataFra
     Patents counted: those with a current line whose class has no category,
     and cited or citing numbers with no current line at all.
     """
-    cats = category_of(attrs, classes)
+    cats = materialize(category_of(attrs, classes), "categories")
     prior, likelihood = category_model(edges, cats)
     known = cats.where(F.col("cat").isNotNull()).select("patent")
     votes = category_votes(edges, cats).join(known, "patent", "left_anti")
