@@ -16,20 +16,39 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from citeflow.session import materialize
+from citeflow.plans import storage
+from citeflow.session import materialize, work_dir
 
 MAX_ROUNDS = 200
 
 
-def _keep(df: DataFrame) -> DataFrame:
-    """Write ``df`` as a table in the checkpoint folder and read it back.
+class _Rounds:
+    """The round tables of one algorithm run.
 
-    This cuts the lineage, so a round's plan never grows with the rounds
-    before it and a lost executor costs one round's recomputation. (A written
-    table is used rather than ``DataFrame.checkpoint``, whose reads were seen
-    to slow down round after round in long loops.)
+    ``keep`` writes a round as a table in the checkpoint folder and reads it
+    back. This cuts the lineage, so a round's plan never grows with the
+    rounds before it and a lost executor costs one round's recomputation. (A
+    written table is used rather than ``DataFrame.checkpoint``, whose reads
+    were seen to slow down round after round in long loops.) ``finish``
+    writes the result, then removes the round tables this run wrote.
     """
-    return materialize(df, "round")
+
+    def __init__(self, spark):
+        self.spark = spark
+        self.paths: list[str] = []
+
+    def keep(self, df: DataFrame) -> DataFrame:
+        path = work_dir(self.spark, "round")
+        df.write.parquet(path)
+        self.paths.append(path)
+        return self.spark.read.parquet(path)
+
+    def finish(self, df: DataFrame) -> DataFrame:
+        result = materialize(df, "graph_result")
+        for path in self.paths:
+            storage.remove_own(self.spark, path)
+        self.paths = []
+        return result
 
 
 def graph_edges(edges: DataFrame) -> DataFrame:
@@ -64,9 +83,10 @@ def pagerank(g: DataFrame, damping: float = 0.85, tol: float = 1e-7) -> DataFram
     die out once paths end, so rounds shrink quickly. It stops when the
     remaining mass bounds every rank's relative error below ``tol``.
     """
-    nodes = _keep(graph_nodes(g))
+    rounds = _Rounds(g.sparkSession)
+    nodes = rounds.keep(graph_nodes(g))
     outdeg = g.groupBy("src").agg(F.count(F.lit(1)).alias("deg"))
-    weights = _keep(g.join(outdeg, "src").select("src", "dst", (F.lit(damping) / F.col("deg")).alias("w")))
+    weights = rounds.keep(g.join(outdeg, "src").select("src", "dst", (F.lit(damping) / F.col("deg")).alias("w")))
     delta = nodes.select("node", F.lit(1.0).alias("y"))
     terms = [delta]
     # Every node starts at 1 and only grows, so stopping when the mass still
@@ -74,7 +94,7 @@ def pagerank(g: DataFrame, damping: float = 0.85, tol: float = 1e-7) -> DataFram
     # node's relative error below tol.
     bound = damping / (1.0 - damping)
     for _ in range(MAX_ROUNDS):
-        delta = _keep(
+        delta = rounds.keep(
             delta.join(weights, delta.node == weights.src)
             .groupBy(F.col("dst").alias("node"))
             .agg(F.sum(F.col("y") * F.col("w")).alias("y"))
@@ -90,30 +110,31 @@ def pagerank(g: DataFrame, damping: float = 0.85, tol: float = 1e-7) -> DataFram
         total = total.unionByName(t)
     y = total.groupBy("node").agg(F.sum("y").alias("y"))
     norm = y.agg(F.sum("y")).first()[0]
-    return y.select(F.col("node").alias("patent"), (F.col("y") / F.lit(norm)).alias("rank"))
+    return rounds.finish(y.select(F.col("node").alias("patent"), (F.col("y") / F.lit(norm)).alias("rank")))
 
 
 # HITS.
 
-def hits(g: DataFrame, rounds: int = 50, tol: float = 1e-10) -> DataFrame:
+def hits(g: DataFrame, max_rounds: int = 50, tol: float = 1e-10) -> DataFrame:
     """Hub and authority scores, each normalized to sum to 1 over all nodes.
 
     ``authority(v) = sum of hub(u) over u -> v`` and ``hub(u) = sum of
     authority(v) over u -> v``, iterated from uniform hubs until the L1
     change of both vectors is below ``tol``.
     """
-    nodes = _keep(graph_nodes(g))
-    edges = _keep(g)
+    rounds = _Rounds(g.sparkSession)
+    nodes = rounds.keep(graph_nodes(g))
+    edges = rounds.keep(g)
     hub = nodes.select("node", F.lit(1.0).alias("h"))
     prev_auth = None
     auth = None
-    for _ in range(rounds):
+    for _ in range(max_rounds):
         a = edges.join(hub, edges.src == hub.node).groupBy(F.col("dst").alias("node")).agg(F.sum("h").alias("a"))
         a_sum = a.agg(F.sum("a")).first()[0] or 1.0
-        auth = _keep(a.select("node", (F.col("a") / F.lit(a_sum)).alias("a")))
+        auth = rounds.keep(a.select("node", (F.col("a") / F.lit(a_sum)).alias("a")))
         h = edges.join(auth, edges.dst == auth.node).groupBy(F.col("src").alias("node")).agg(F.sum("a").alias("h"))
         h_sum = h.agg(F.sum("h")).first()[0] or 1.0
-        new_hub = _keep(h.select("node", (F.col("h") / F.lit(h_sum)).alias("h")))
+        new_hub = rounds.keep(h.select("node", (F.col("h") / F.lit(h_sum)).alias("h")))
         change = (
             new_hub.join(hub, "node", "full_outer")
             .agg(F.sum(F.abs(F.coalesce(new_hub.h, F.lit(0.0)) - F.coalesce(hub.h, F.lit(0.0)))))
@@ -123,12 +144,12 @@ def hits(g: DataFrame, rounds: int = 50, tol: float = 1e-10) -> DataFrame:
         if prev_auth is not None and change < tol:
             break
         prev_auth = auth
-    return (
+    return rounds.finish((
         nodes.join(hub, "node", "left").join(auth, "node", "left")
         .select(F.col("node").alias("patent"),
                 F.coalesce("h", F.lit(0.0)).alias("hub"),
                 F.coalesce("a", F.lit(0.0)).alias("authority"))
-    )
+    ))
 
 
 # Weakly connected components.
@@ -160,9 +181,10 @@ def connected_components(g: DataFrame) -> DataFrame:
     every component into a star around its smallest node in O(log^2 n)
     rounds; each round is one aggregation and one join.
     """
-    e = _keep(undirected(g))
+    rounds = _Rounds(g.sparkSession)
+    e = rounds.keep(undirected(g))
     for _ in range(MAX_ROUNDS):
-        e2 = _keep(_both_ways(_small_star(_both_ways(_large_star(e)))))
+        e2 = rounds.keep(_both_ways(_small_star(_both_ways(_large_star(e)))))
         same = e2.exceptAll(e).limit(1).count() == 0 and e.exceptAll(e2).limit(1).count() == 0
         e = e2
         if same:
@@ -172,25 +194,25 @@ def connected_components(g: DataFrame) -> DataFrame:
         F.col("node").alias("patent"), F.coalesce("component", "node").alias("component")
     )
     sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
-    return labels.join(sizes, "component").select("patent", "component", "size")
+    return rounds.finish(labels.join(sizes, "component").select("patent", "component", "size"))
 
 
 # Strongly connected components.
 
-def _trim(g: DataFrame, check_every: int = 1) -> DataFrame:
+def _trim(g: DataFrame, rounds: _Rounds, check_every: int = 1) -> DataFrame:
     """Repeatedly drop edges touching a node without in-edges or without out-edges.
 
     Such nodes cannot lie on a cycle. What is left holds every cycle and, on
     citation data, little else.
     """
-    e = _keep(g)
+    e = rounds.keep(g)
     n = e.count()
     for _ in range(MAX_ROUNDS):
         for _ in range(check_every):
             has_in = e.select(F.col("dst").alias("src")).distinct()
             has_out = e.select(F.col("src").alias("dst")).distinct()
             e = e.join(has_in, "src", "left_semi").join(has_out, "dst", "left_semi").select("src", "dst")
-        e = _keep(e)
+        e = rounds.keep(e)
         n2 = e.count()
         if n2 == n:
             break
@@ -206,7 +228,8 @@ def strongly_connected(g: DataFrame) -> DataFrame:
     root within its colour; what is reached is the root's component. Found
     components are removed and the rest is coloured again.
     """
-    e = _trim(g)
+    rounds = _Rounds(g.sparkSession)
+    e = _trim(g, rounds)
     found = []
     for _ in range(MAX_ROUNDS):
         if e.limit(1).count() == 0:
@@ -215,7 +238,7 @@ def strongly_connected(g: DataFrame) -> DataFrame:
         colour = nodes.select("node", F.col("node").alias("c"))
         for _ in range(MAX_ROUNDS):
             pushed = e.join(colour, e.src == colour.node).groupBy(F.col("dst").alias("node")).agg(F.min("c").alias("c2"))
-            nxt = _keep(colour.join(pushed, "node", "left").select("node", F.least("c", F.coalesce("c2", "c")).alias("c")))
+            nxt = rounds.keep(colour.join(pushed, "node", "left").select("node", F.least("c", F.coalesce("c2", "c")).alias("c")))
             changed = nxt.join(colour.withColumnRenamed("c", "old"), "node").where(F.col("c") != F.col("old")).limit(1).count()
             colour = nxt
             if changed == 0:
@@ -227,35 +250,35 @@ def strongly_connected(g: DataFrame) -> DataFrame:
             .where(F.col("cs") == F.col("cd"))
             .select("src", "dst", F.col("cs").alias("c"))
         )
-        ce = _keep(ce)
+        ce = rounds.keep(ce)
         reached = colour.where(F.col("node") == F.col("c"))
         for _ in range(MAX_ROUNDS):
             back = ce.join(reached.select(F.col("node").alias("dst"), "c"), ["dst", "c"]).select(
                 F.col("src").alias("node"), "c"
             )
-            nxt = _keep(reached.union(back).distinct())
+            nxt = rounds.keep(reached.union(back).distinct())
             grew = nxt.count() != reached.count()
             reached = nxt
             if not grew:
                 break
         found.append(reached)
         done = reached.select(F.col("node").alias("x"))
-        e = _keep(
+        e = rounds.keep(
             e.join(done.withColumnRenamed("x", "src"), "src", "left_anti")
             .join(done.withColumnRenamed("x", "dst"), "dst", "left_anti")
             .select("src", "dst")
         )
-        e = _trim(e)
+        e = _trim(e, rounds)
     if not found:
-        return g.sparkSession.createDataFrame([], "patent bigint, component bigint, size bigint")
+        return rounds.finish(g.sparkSession.createDataFrame([], "patent bigint, component bigint, size bigint"))
     members = found[0]
     for f in found[1:]:
         members = members.union(f)
     comp = members.groupBy("c").agg(F.min("node").alias("component"), F.count(F.lit(1)).alias("size"))
-    return (
+    return rounds.finish((
         members.join(comp, "c").where(F.col("size") >= 2)
         .select(F.col("node").alias("patent"), "component", "size")
-    )
+    ))
 
 
 # k-core.
@@ -270,8 +293,9 @@ def core_numbers(g: DataFrame, check_every: int = 1) -> DataFrame:
     Neighbour estimates are counted per (node, value) before ranking, so a
     node of huge degree contributes only as many rows as distinct values.
     """
-    und = _keep(undirected(g))
-    est = _keep(und.groupBy("u").agg(F.count(F.lit(1)).alias("k")))
+    rounds = _Rounds(g.sparkSession)
+    und = rounds.keep(undirected(g))
+    est = rounds.keep(und.groupBy("u").agg(F.count(F.lit(1)).alias("k")))
     for _ in range(MAX_ROUNDS):
         start = est
         for _ in range(check_every):
@@ -287,12 +311,12 @@ def core_numbers(g: DataFrame, check_every: int = 1) -> DataFrame:
                 .groupBy("u").agg(F.max(F.least("e", "at_least")).alias("k2"))
             )
             est = est.join(h, "u", "left").select("u", F.coalesce("k2", "k").cast("bigint").alias("k"))
-        est = _keep(est)
+        est = rounds.keep(est)
         # Estimates never rise, so no change across the block means a fixed point.
         changed = est.join(start.withColumnRenamed("k", "old"), "u").where(F.col("k") != F.col("old")).limit(1).count()
         if changed == 0:
             break
-    return est.select(F.col("u").alias("patent"), F.col("k").cast("int").alias("core"))
+    return rounds.finish(est.select(F.col("u").alias("patent"), F.col("k").cast("int").alias("core")))
 
 
 # Longest chains.
@@ -307,8 +331,9 @@ def chain_depth(dag: DataFrame, check_every: int = 1) -> DataFrame:
     shrink, they are written and tested for emptiness every ``check_every``
     rounds; rounds past the end are empty and add nothing.
     """
-    nodes = _keep(graph_nodes(dag))
-    edges = _keep(dag)
+    rounds = _Rounds(dag.sparkSession)
+    nodes = rounds.keep(graph_nodes(dag))
+    edges = rounds.keep(dag)
     level = nodes.select("node")
     levels = [nodes.select("node", F.lit(0).alias("depth"))]
     k = 0
@@ -319,14 +344,14 @@ def chain_depth(dag: DataFrame, check_every: int = 1) -> DataFrame:
             .select(F.col("src").alias("node")).distinct()
         )
         if k % check_every == 0:
-            level = _keep(level)
+            level = rounds.keep(level)
         levels.append(level.select("node", F.lit(k).alias("depth")))
         if k % check_every == 0 and level.limit(1).count() == 0:
             break
     total = levels[0]
     for lv in levels[1:]:
         total = total.unionByName(lv)
-    return total.groupBy(F.col("node").alias("patent")).agg(F.max("depth").cast("int").alias("depth"))
+    return rounds.finish(total.groupBy(F.col("node").alias("patent")).agg(F.max("depth").cast("int").alias("depth")))
 
 
 # Reach within a few citation generations.
@@ -337,7 +362,8 @@ def forward_reach(g: DataFrame, generations: int = 3) -> DataFrame:
     Reachable pairs are grown one generation at a time and de-duplicated at
     each step, so a pair reached along many paths is carried once.
     """
-    e = _keep(g)
+    rounds = _Rounds(g.sparkSession)
+    e = rounds.keep(g)
     hop = e.select(F.col("src").alias("q"), F.col("dst").alias("p"))
     reach = hop
     frontier = hop
@@ -348,11 +374,13 @@ def forward_reach(g: DataFrame, generations: int = 3) -> DataFrame:
             .where(F.col("q") != F.col("p"))
             .distinct()
         )
-        frontier = _keep(nxt.join(reach, ["q", "p"], "left_anti"))
-        reach = _keep(reach.union(frontier))
+        frontier = rounds.keep(nxt.join(reach, ["q", "p"], "left_anti"))
+        reach = rounds.keep(reach.union(frontier))
     direct = hop.groupBy("p").agg(F.count(F.lit(1)).alias("direct"))
     total = reach.where(F.col("q") != F.col("p")).groupBy("p").agg(F.count(F.lit(1)).alias("reach"))
-    return (
+    return rounds.finish((
         total.join(direct, "p", "left")
         .select(F.col("p").alias("patent"), F.coalesce("direct", F.lit(0)).alias("direct"), "reach")
-    )
+    ))
+
+

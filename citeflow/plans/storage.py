@@ -5,8 +5,8 @@ code works on a local disk, HDFS or an object store. Every attempt at a
 piece of output writes a folder with a unique name, and the piece becomes
 visible only when the attempt's commit file exists; the commit file is
 written last and by rename. A job stopped midway leaves an uncommitted
-folder that readers ignore, a retry writes a new one, and nothing is ever
-overwritten or deleted.
+folder that readers ignore, a retry writes a new one, and committed output
+is never overwritten or deleted.
 """
 
 from __future__ import annotations
@@ -51,6 +51,17 @@ def write_json(spark: SparkSession, path: str, payload: dict) -> None:
         raise OSError(f"could not commit {path}")
 
 
+def remove_own(spark: SparkSession, path: str) -> None:
+    """Delete a folder the calling job created earlier in the same run.
+
+    Only for scratch tables a job wrote itself (iterative rounds); never
+    for paths passed in by a caller.
+    """
+    fs, p = _fs(spark, path)
+    if fs.exists(p):
+        fs.delete(p, True)
+
+
 def attempt_name(key: str) -> str:
     """A fresh folder or file name for one attempt at piece ``key``."""
     return f"{key}-{uuid.uuid4().hex}"
