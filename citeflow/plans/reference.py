@@ -13,6 +13,7 @@ from citeflow.operators import linked as L
 from citeflow.operators import patents as P
 from citeflow.operators import trends as TR
 from citeflow.plans import loads as LD
+from citeflow.streaming.jobs import STREAM_REFERENCE_SQL
 
 REFERENCE_SQL = {
     "cited_by_raw": C.CITED_BY_RAW_SQL,
@@ -65,4 +66,5 @@ REFERENCE_SQL = {
     "assignee_patent_counts": AS.ASSIGNEE_PATENT_COUNTS_SQL,
     "top_assignees_by_citations": AS.TOP_ASSIGNEES_BY_CITATIONS_SQL,
     "assignee_self_citation_share": AS.ASSIGNEE_SELF_CITATION_SHARE_SQL,
+    **STREAM_REFERENCE_SQL,
 }

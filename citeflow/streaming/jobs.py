@@ -320,3 +320,35 @@ def weekly_table(spark: SparkSession, counts_out: str, late_out: str) -> DataFra
         .select("week_start", F.coalesce("n_on_time", F.lit(0)).alias("n_on_time"),
                 F.coalesce("n_late", F.lit(0)).alias("n_late"))
     )
+
+
+# Reference statements for the final state of each stream, over the whole tables.
+def _reference_statements() -> dict[str, str]:
+    from citeflow.functions import sql
+    from citeflow.operators import citations as C
+    from citeflow.operators import cleaning as K
+    from citeflow.operators import current as R
+    from citeflow.operators import patents as P
+
+    day = sql.int32(sql.patent_field(2))
+    weekly = f"""
+SELECT week_start, sum(CASE WHEN late THEN 0 ELSE 1 END)::BIGINT AS n_on_time,
+       sum(CASE WHEN late THEN 1 ELSE 0 END)::BIGINT AS n_late
+FROM (SELECT CAST(date_trunc('week', DATE '1960-01-01' + {day}) AS DATE) AS week_start,
+             loaded_at >= CAST(date_trunc('week', DATE '1960-01-01' + {day}) AS DATE) + INTERVAL 35 DAY AS late
+      FROM patent_lines
+      WHERE {sql.int32(sql.patent_field(0))} > 0 AND {day} IS NOT NULL)
+GROUP BY week_start
+"""
+    return {
+        "stream_times_cited": C.TIMES_CITED_SQL,
+        "stream_cited_by": C.CITED_BY_SQL,
+        "stream_count_by_year": P.COUNT_BY_YEAR_SQL,
+        "stream_citation_quarantine": K.CITATION_QUARANTINE_SQL,
+        "stream_patent_upsert": R.UPSERT_PATENTS_SQL,
+        "stream_top_cited": C.TOP_CITED_PATENTS_SQL,
+        "stream_weekly_grant_counts": weekly,
+    }
+
+
+STREAM_REFERENCE_SQL = _reference_statements()
