@@ -244,7 +244,6 @@ CLOSE_AFTER_DAYS = 35
 # shifted by a fixed number of years, which keeps its order and its gaps.
 EVENT_SHIFT_YEARS = 100
 WEEK_STATE_SCHEMA = "n_on_time long"
-WEEK_OUT_SCHEMA = "week_start date, n_on_time long, closed boolean"
 LATE_SCHEMA = "week_start date, src_file string, loaded_at timestamp, value string"
 
 
@@ -266,54 +265,88 @@ def weekly_rows(lines: DataFrame) -> DataFrame:
     )
 
 
+WEEK_OUT_SCHEMA = (
+    "kind string, week_start date, n_on_time long, src_file string, loaded_at timestamp, value string"
+)
+
+
+def _week_close_ms(week: dt.date) -> int:
+    close = dt.datetime.combine(week, dt.time()) + dt.timedelta(days=CLOSE_AFTER_DAYS)
+    close = close.replace(year=close.year + EVENT_SHIFT_YEARS, tzinfo=dt.timezone.utc)
+    return int(close.timestamp() * 1000)
+
+
 def _count_week(key, batches, state: GroupState):
-    """Add a batch's on-time lines to the week's count; drop the week's state once it closes.
+    """One week's lines of a batch: on-time lines add to its count, late lines pass on.
 
-    The count published with the last update is final, so closing emits nothing.
+    Emits the week's new count (kind 'count') when on-time lines arrived,
+    and every late line (kind 'late') for the side table. A week's state is
+    dropped once the watermark passes its close; the count published last
+    is final, and late lines for a closed week never recreate it.
     """
     (week,) = key
     if state.hasTimedOut:
         state.remove()
         return
-    n = state.get[0] if state.exists else 0
+    on_time = 0
     for pdf in batches:
-        n += len(pdf)
+        late = pdf[pdf["late"]]
+        on_time += len(pdf) - len(late)
+        if len(late):
+            yield pd.DataFrame({
+                "kind": "late", "week_start": week, "n_on_time": None,
+                "src_file": late["src_file"].values, "loaded_at": late["loaded_at"].values,
+                "value": late["value"].values,
+            })
+    close_ms = _week_close_ms(week)
+    if close_ms <= state.getCurrentWatermarkMs():
+        # Only late lines can reach a week the watermark has passed.
+        if state.exists:
+            state.remove()
+        return
+    if on_time == 0 and not state.exists:
+        return
+    n = (state.get[0] if state.exists else 0) + on_time
     state.update((n,))
-    close = dt.datetime.combine(week, dt.time()) + dt.timedelta(days=CLOSE_AFTER_DAYS)
-    close = close.replace(year=close.year + EVENT_SHIFT_YEARS, tzinfo=dt.timezone.utc)
-    state.setTimeoutTimestamp(int(close.timestamp() * 1000))
-    yield pd.DataFrame({"week_start": [week], "n_on_time": [n], "closed": [False]})
+    state.setTimeoutTimestamp(close_ms)
+    if on_time:
+        yield pd.DataFrame({"kind": ["count"], "week_start": [week], "n_on_time": [n],
+                            "src_file": [None], "loaded_at": [None], "value": [None]})
+
+
+def _route_weeks(df: DataFrame, counts_out: str, late_out: str, epoch: int) -> None:
+    df.persist()
+    _write_epoch(df.where(F.col("kind") == "count").select("week_start", "n_on_time"), counts_out, epoch)
+    _write_epoch(df.where(F.col("kind") == "late").select("week_start", "src_file", "loaded_at", "value"),
+                 late_out, epoch)
+    df.unpersist()
 
 
 def stream_weekly_grant_counts(lines: DataFrame, checkpoint: str, counts_out: str, late_out: str,
-                               until_done: bool = True) -> list[StreamingQuery]:
+                               until_done: bool = True) -> StreamingQuery:
     """On-time lines counted per grant week in state that closes 35 days after the week starts.
 
-    The watermark follows ``loaded_at``; a week's state is dropped once the
-    watermark passes its close, after which its published count is final. Late lines
-    never enter the state: a second query writes them to a side table.
+    One stateful query: the watermark follows the load time, each week's
+    count lives in state until the watermark passes the week's close, and
+    late lines go to a side table from the same batches.
     """
-    rows = weekly_rows(lines)
-    on_time = (
-        rows.where(~F.col("late"))
+    rows = (
+        weekly_rows(lines)
         .withColumn("event_time", F.col("loaded_at") + F.expr(f"INTERVAL {EVENT_SHIFT_YEARS} YEARS"))
         .withWatermark("event_time", "0 seconds")
-        .groupBy("week_start")
-        .applyInPandasWithState(_count_week, WEEK_OUT_SCHEMA, WEEK_STATE_SCHEMA, "update",
-                                GroupStateTimeout.EventTimeTimeout)
     )
-    counts_writer = on_time.writeStream.outputMode("update").foreachBatch(
-        lambda df, e: _write_epoch(df, counts_out, e)
+    weeks = rows.groupBy("week_start").applyInPandasWithState(
+        _count_week, WEEK_OUT_SCHEMA, WEEK_STATE_SCHEMA, "update", GroupStateTimeout.EventTimeTimeout
     )
-    late_writer = rows.where(F.col("late")).select("week_start", "src_file", "loaded_at", "value").writeStream.foreachBatch(
-        lambda df, e: _write_epoch(df, late_out, e)
+    writer = weeks.writeStream.outputMode("update").foreachBatch(
+        lambda df, e: _route_weeks(df, counts_out, late_out, e)
     )
-    return [_run(counts_writer, f"{checkpoint}/counts", until_done), _run(late_writer, f"{checkpoint}/late", until_done)]
+    return _run(writer, checkpoint, until_done)
 
 
 def weekly_table(spark: SparkSession, counts_out: str, late_out: str) -> DataFrame:
     """``(week_start, n_on_time, n_late)`` from the published counts and the late side table."""
-    on_time = latest_per_key(spark, counts_out, ["week_start"], "week_start date, n_on_time bigint, closed boolean")
+    on_time = latest_per_key(spark, counts_out, ["week_start"], "week_start date, n_on_time bigint")
     late = _published(spark, late_out, LATE_SCHEMA).groupBy("week_start").agg(F.count(F.lit(1)).alias("n_late"))
     return (
         on_time.select("week_start", "n_on_time").join(late, "week_start", "full_outer")
