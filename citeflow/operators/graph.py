@@ -283,39 +283,45 @@ def strongly_connected(g: DataFrame) -> DataFrame:
 
 # k-core.
 
-def core_numbers(g: DataFrame, check_every: int = 1) -> DataFrame:
+def core_numbers(g: DataFrame) -> DataFrame:
     """``(patent, core)`` of the undirected simple graph.
 
     Each node's estimate starts at its degree and is replaced by the
     h-index of its neighbours' estimates (capped at its own) until nothing
     changes (Montresor et al., 2013); the fixed point is the core number.
-    Rounds are written and compared in blocks of ``check_every``.
-    Neighbour estimates are counted per (node, value) before ranking, so a
-    node of huge degree contributes only as many rows as distinct values.
+    Only nodes next to an estimate that changed in the last round are
+    recomputed, so rounds shrink as the estimates settle. Neighbour
+    estimates are counted per (node, value) before ranking, so a node of
+    huge degree contributes only as many rows as distinct values.
     """
     rounds = _Rounds(g.sparkSession)
     und = rounds.keep(undirected(g))
     est = rounds.keep(und.groupBy("u").agg(F.count(F.lit(1)).alias("k")))
+    frontier = est.select("u")
     for _ in range(MAX_ROUNDS):
-        start = est
-        for _ in range(check_every):
-            nb = (
-                und.join(est.select(F.col("u").alias("v"), F.col("k").alias("kv")), "v")
-                .join(est, "u")
-                .select("u", F.least("kv", "k").alias("e"))
-                .groupBy("u", "e").agg(F.count(F.lit(1)).alias("n"))
-            )
-            w = Window.partitionBy("u").orderBy(F.desc("e")).rowsBetween(Window.unboundedPreceding, 0)
-            h = (
-                nb.withColumn("at_least", F.sum("n").over(w))
-                .groupBy("u").agg(F.max(F.least("e", "at_least")).alias("k2"))
-            )
-            est = est.join(h, "u", "left").select("u", F.coalesce("k2", "k").cast("bigint").alias("k"))
-        est = rounds.keep(est)
-        # Estimates never rise, so no change across the block means a fixed point.
-        changed = est.join(start.withColumnRenamed("k", "old"), "u").where(F.col("k") != F.col("old")).limit(1).count()
-        if changed == 0:
+        todo = und.join(frontier.select(F.col("u").alias("v")), "v", "left_semi").select("u").distinct()
+        nb = (
+            und.join(todo, "u", "left_semi")
+            .join(est.select(F.col("u").alias("v"), F.col("k").alias("kv")), "v")
+            .join(est, "u")
+            .select("u", F.least("kv", "k").alias("e"))
+            .groupBy("u", "e").agg(F.count(F.lit(1)).alias("n"))
+        )
+        w = Window.partitionBy("u").orderBy(F.desc("e")).rowsBetween(Window.unboundedPreceding, 0)
+        h = (
+            nb.withColumn("at_least", F.sum("n").over(w))
+            .groupBy("u").agg(F.max(F.least("e", "at_least")).alias("k2"))
+        )
+        changed = rounds.keep(
+            h.join(est, "u").where(F.col("k2") < F.col("k")).select("u", F.col("k2").cast("bigint").alias("k"))
+        )
+        if changed.limit(1).count() == 0:
             break
+        est = rounds.keep(
+            est.join(changed.withColumnRenamed("k", "k2"), "u", "left")
+            .select("u", F.coalesce("k2", "k").alias("k"))
+        )
+        frontier = changed.select("u")
     return rounds.finish(est.select(F.col("u").alias("patent"), F.col("k").cast("int").alias("core")))
 
 
