@@ -154,47 +154,48 @@ def hits(g: DataFrame, max_rounds: int = 50, tol: float = 1e-10) -> DataFrame:
 
 # Weakly connected components.
 
-def _large_star(e: DataFrame) -> DataFrame:
-    m = e.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
-    return (
-        e.where(F.col("v") > F.col("u")).join(m, "u")
-        .select(F.col("v").alias("u"), F.col("m").alias("v"))
-    )
+def _large_star(e: DataFrame, rounds: _Rounds) -> DataFrame:
+    m = rounds.keep(e.groupBy(F.col("u").alias("c")).agg(F.least(F.min("v"), F.col("c")).alias("m")))
+    return e.where(F.col("v") > F.col("u")).join(m, e.u == m.c).select(F.col("v").alias("u"), F.col("m").alias("v"))
 
 
-def _small_star(e: DataFrame) -> DataFrame:
+def _small_star(e: DataFrame, rounds: _Rounds) -> DataFrame:
     low = e.where(F.col("v") <= F.col("u"))
-    m = low.groupBy("u").agg(F.min("v").alias("m"))
-    moved = low.join(m, "u").select(F.col("v").alias("u"), F.col("m").alias("v"))
-    anchor = m.select("u", F.col("m").alias("v"))
-    return moved.union(anchor).where(F.col("u") != F.col("v"))
+    m = rounds.keep(low.groupBy(F.col("u").alias("c")).agg(F.min("v").alias("m")))
+    moved = low.join(m, low.u == m.c).select(F.col("v").alias("u"), F.col("m").alias("v"))
+    return moved.union(m.select(F.col("c").alias("u"), F.col("m").alias("v"))).where(F.col("u") != F.col("v"))
 
 
 def _both_ways(e: DataFrame) -> DataFrame:
     return e.union(e.select(F.col("v").alias("u"), F.col("u").alias("v"))).distinct()
 
 
-def connected_components(g: DataFrame) -> DataFrame:
-    """``(patent, component, size)``: weak components labelled by their smallest node.
+def component_labels(g: DataFrame) -> DataFrame:
+    """``(node, component)`` for the nodes on edges ``(src, dst)``: the smallest node of each weak component.
 
     Alternating large-star and small-star rounds (Kiveris et al., 2014) turn
     every component into a star around its smallest node in O(log^2 n)
-    rounds; each round is one aggregation and one join.
+    rounds, and go on until a round changes nothing. A round's minima are
+    written before they are joined, so Spark can split a hot node's edges.
     """
     rounds = _Rounds(g.sparkSession)
-    e = rounds.keep(undirected(g))
-    for _ in range(MAX_ROUNDS):
-        e2 = rounds.keep(_both_ways(_small_star(_both_ways(_large_star(e)))))
-        same = e2.exceptAll(e).limit(1).count() == 0 and e.exceptAll(e2).limit(1).count() == 0
-        e = e2
-        if same:
+    e, before = rounds.keep(undirected(g)), None
+    while True:
+        # Count and two independent hashes of the edge set tell whether it changed.
+        now = e.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("u", "v")), F.bit_xor(F.xxhash64("v", F.lit(1), "u"))).first()
+        if now == before:
             break
-    parent = e.groupBy(F.col("u").alias("node")).agg(F.least(F.min("v"), F.col("node")).alias("component"))
-    labels = graph_nodes(g).join(parent, "node", "left").select(
-        F.col("node").alias("patent"), F.coalesce("component", "node").alias("component")
-    )
-    sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
-    return rounds.finish(labels.join(sizes, "component").select("patent", "component", "size"))
+        before = now
+        e = rounds.keep(_both_ways(_large_star(e, rounds)))
+        e = rounds.keep(_both_ways(_small_star(e, rounds)))
+    return rounds.finish(e.groupBy(F.col("u").alias("node")).agg(F.least(F.min("v"), F.col("node")).alias("component")))
+
+
+def connected_components(g: DataFrame) -> DataFrame:
+    """``(patent, component, size)``: weak components labelled by their smallest node."""
+    labels = component_labels(g)
+    sizes = materialize(labels.groupBy(F.col("component").alias("c")).agg(F.count(F.lit(1)).alias("size")), "component_sizes")
+    return labels.join(sizes, labels.component == sizes.c).select(F.col("node").alias("patent"), "component", "size")
 
 
 # Strongly connected components.
