@@ -24,6 +24,11 @@ MAX_WORDS = 2_000_000
 PLAIN_GAP = re.compile(r"(?<=[^\W_]) (?=[^\W_])")
 
 
+def tokenizer_file(name: str) -> str:
+    """The path of a tokenizer in the folder that the environment variable TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
 class _Codes(dict):
     """Word to code; an unknown word gets the next code and waits to be encoded."""
 

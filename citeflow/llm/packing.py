@@ -19,9 +19,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from citeflow.llm.batches import binary_array, documents, id_text, pieces
-from citeflow.llm.encoding import word_encoder
+from citeflow.llm.encoding import tokenizer_file, word_encoder
 from citeflow.session import materialize
 
+TOKENIZER = "word_bpe_49k.json"
+
 
 class RoomTree:
     """A segment tree over remaining capacities; each leaf holds the runs of open sequences with that room."""
@@ -161,12 +163,12 @@ def pack_pieces(rows: DataFrame, capacity: int) -> DataFrame:
     return placed.mapInArrow(run, f"{_ddl(placed.drop('number'))}, sequence_id long, offset long")
 
 
-def pack_documents(docs: DataFrame, tokenizer: str, capacity: int = 2048) -> DataFrame:
+def pack_documents(docs: DataFrame, tokenizer: str | None = None, capacity: int = 2048) -> DataFrame:
     """Every document's pieces with their ids and places: the training sequences."""
-    return pack_pieces(token_pieces(docs, tokenizer, capacity), capacity)
+    return pack_pieces(token_pieces(docs, tokenizer or tokenizer_file(TOKENIZER), capacity), capacity)
 
 
-def packed_sequences(spark: SparkSession, root: str, tokenizer: str, capacity: int = 2048) -> DataFrame:
+def packed_sequences(spark: SparkSession, root: str, tokenizer: str | None = None, capacity: int = 2048) -> DataFrame:
     """Where each piece of each document lies in sequences of at most 2,048 tokens, with a checksum of its ids."""
-    rows = token_pieces(documents(spark, root), tokenizer, capacity)
+    rows = token_pieces(documents(spark, root), tokenizer or tokenizer_file(TOKENIZER), capacity)
     return pack_pieces(rows.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")), capacity)

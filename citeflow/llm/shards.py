@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from citeflow.llm.batches import binary_array, documents, id_text, pieces
-from citeflow.llm.encoding import word_encoder
+from citeflow.llm.encoding import tokenizer_file, word_encoder
 from citeflow.session import work_dir
 
 SHARD_SCHEMA = "doc_ids array<long>, lengths array<long>, ranks binary, control binary, data binary"
@@ -112,8 +112,8 @@ def read_shards(spark: SparkSession, path: str) -> DataFrame:
     return rows.join(at, ["file", "block"]).drop("file", "block").mapInArrow(run, "doc_id long, start long, n_tokens long, ids binary")
 
 
-def token_shards(spark: SparkSession, root: str, tokenizer: str) -> DataFrame:
+def token_shards(spark: SparkSession, root: str, tokenizer: str | None = None) -> DataFrame:
     """Write all documents as shards, read them back, and give each one's place, length and checksum."""
     path = work_dir(spark, "token_shards")
-    write_shards(documents(spark, root), tokenizer, path)
+    write_shards(documents(spark, root), tokenizer or tokenizer_file("byte_bpe_50k.json"), path)
     return read_shards(spark, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))

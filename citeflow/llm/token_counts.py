@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from citeflow.llm.batches import documents, id_text, pieces, text_buffer
+from citeflow.llm.encoding import tokenizer_file
 
 SPACE = "▁"
 CHUNK_CHARS = 20_000
@@ -89,7 +90,7 @@ def count_tokens(docs: DataFrame, model_path: str, chunk: int = CHUNK_CHARS) ->
     return id_text(docs).mapInArrow(run, "doc_id long, n_bytes long, n_tokens long")
 
 
-def document_token_counts(spark: SparkSession, root: str, model_path: str, limit: int = 4096) -> DataFrame:
+def document_token_counts(spark: SparkSession, root: str, model_path: str | None = None, limit: int = 4096) -> DataFrame:
     """Bytes and tokens of every document, and whether it is over ``limit`` tokens."""
-    rows = count_tokens(documents(spark, root), model_path)
+    rows = count_tokens(documents(spark, root), model_path or tokenizer_file("piece_bpe_32k.model"))
     return rows.withColumn("over_limit", rows.n_tokens > limit)
