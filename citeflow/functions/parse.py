@@ -39,13 +39,13 @@ def positive_id(c: Column | str) -> Column:
     return F.when(v > 0, v.cast("bigint"))
 
 
-def citation_parts(value: Column | str = "value") -> tuple[Column, Column]:
-    """Split a citation line at its first comma into (citing, cited) texts.
+def citation_parts(value: Column | str = "value", sep: str = ",") -> tuple[Column, Column]:
+    """Split a citation line at its first ``sep`` into (citing, cited) texts.
 
-    With no comma the whole line is ``citing`` and ``cited`` is ``''``. Later
-    commas stay in ``cited``. Nothing is trimmed or unquoted.
+    Without one the whole line is ``citing`` and ``cited`` is ``''``. Later
+    separators stay in ``cited``. Nothing is trimmed or unquoted.
     """
-    parts = F.split(_col(value), ",", 2)
+    parts = F.split(_col(value), "\\Q" + sep + "\\E", 2)
     return F.get(parts, 0), F.coalesce(F.get(parts, 1), F.lit(""))
 
 

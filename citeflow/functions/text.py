@@ -43,7 +43,9 @@ LEGAL_FORMS = {
     "corporation": "corp", "incorporated": "inc", "company": "co", "limited": "ltd",
     "kabushiki kaisha": "kk", "aktiengesellschaft": "ag", "gesellschaft mit beschrankter haftung": "gmbh",
 }
-_TRAILING_PHRASE = re.compile(r",?\s*(a|an)\s+(corporation|company)\s+of\s+.*$")
+_TRAILING_PHRASE = re.compile(r"(,\s*|\s+)an?\s+(corporation|company)\s+of\s+.*$")
+# Accents vary in spelling on Latin letters; marks of other scripts tell letters apart.
+_ACCENTS = re.compile("(?<=[a-z])[\u0300-\u036f]+")
 _NON_WORD = re.compile(r"[^\w ]+")
 
 
@@ -51,17 +53,19 @@ def cluster_key_text(name: str | None) -> str | None:
     """A coarser key than ``norm_name_text``: accents, punctuation and legal forms dropped.
 
     Trailing phrases such as ", a corporation of the state of Delaware" are
-    cut and long legal forms map to their short forms.
+    cut and long legal forms map to their short forms. A name of nothing
+    but punctuation keeps it, so only an empty name has an empty key.
     """
     n = norm_name_text(name)
     if n is None:
         return None
+    whole = n
     n = _TRAILING_PHRASE.sub("", n)
-    n = "".join(ch for ch in unicodedata.normalize("NFKD", n) if not unicodedata.combining(ch))
+    n = unicodedata.normalize("NFC", _ACCENTS.sub("", unicodedata.normalize("NFKD", n)))
     n = _NON_WORD.sub(" ", n)
     for long, short in LEGAL_FORMS.items():
         n = re.sub(rf"\b{long}\b", short, n)
-    return " ".join(n.split())
+    return " ".join(n.split()) or whole
 
 
 @F.pandas_udf(T.StringType())

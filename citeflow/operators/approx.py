@@ -15,32 +15,21 @@ from pyspark.sql import functions as F
 from citeflow.session import materialize
 
 
-def approx_distinct(df: DataFrame, key: str, item: str, out: str, rsd: float = 0.01,
-                    exact_below: int = 2000, max_small_groups: int = 10_000) -> DataFrame:
+def approx_distinct(df: DataFrame, key: str, item: str, out: str, rsd: float = 0.01, exact_below: int = 2000) -> DataFrame:
     """Per ``key``, the number of distinct ``item`` values.
 
     One pass builds a HyperLogLog++ sketch per group (relative standard
-    error ``rsd``). Groups whose estimate is below ``exact_below`` are then
-    counted exactly in a second pass restricted to their rows, so small
-    groups are never off. The small groups' keys are few by construction
-    and are checked against ``max_small_groups`` before use; beyond it the
-    sketches stand.
+    error ``rsd``). Every group whose estimate is below ``exact_below`` is
+    then counted exactly, however many such groups there are. The input is
+    computed once and written.
     """
-    est = df.groupBy(key).agg(F.approx_count_distinct(item, rsd).alias("_est"))
-    est = materialize(est, "distinct_sketch")
-    small = est.where(F.col("_est") < exact_below).select(key).limit(max_small_groups + 1).collect()
-    if not small or len(small) > max_small_groups:
-        return est.select(key, F.col("_est").cast("bigint").alias(out))
-    keys = [r[0] for r in small]
-    wanted = F.col(key).isin([k for k in keys if k is not None])
-    if any(k is None for k in keys):
-        wanted = wanted | F.col(key).isNull()
-    exact = (
-        df.where(wanted).select(key, item).distinct()
-        .groupBy(key).agg(F.count(F.lit(1)).alias("_exact"))
-    )
+    rows = materialize(df.select(key, item), "distinct_input")
+    est = materialize(rows.groupBy(key).agg(F.approx_count_distinct(item, rsd).alias("_est")), "distinct_sketch")
+    small = est.where(F.col("_est") < exact_below).select(F.col(key).alias("_small"))
+    few = rows.join(small, rows[key].eqNullSafe(small["_small"]), "left_semi").distinct()
+    exact = few.where(F.col(item).isNotNull()).groupBy(F.col(key).alias("_key")).agg(F.count(F.lit(1)).alias("_exact"))
     return (
-        est.join(exact, est[key].eqNullSafe(exact[key]), "left")
+        est.join(exact, est[key].eqNullSafe(exact["_key"]), "left")
         .select(est[key].alias(key), F.coalesce("_exact", "_est").cast("bigint").alias(out))
     )
 

@@ -15,6 +15,7 @@ from citeflow.functions import sql
 from citeflow.functions.text import cluster_key, norm_name
 from citeflow.operators.citations import ranked_rows
 from citeflow.operators.graph import connected_components
+from citeflow.session import materialize
 
 
 def normalized_names(names: DataFrame) -> DataFrame:
@@ -75,7 +76,8 @@ def assignee_self_citation_share(edges: DataFrame, attrs: DataFrame) -> DataFram
 
     Only citations whose both ends have a known assignee count.
     """
-    owners = attrs.where(F.col("assignee").isNotNull()).select("patent", "assignee")
+    # Written first, so that the join on a hot cited patent can be split.
+    owners = materialize(attrs.where(F.col("assignee").isNotNull()).select("patent", "assignee"), "patent_owners")
     left = owners.select(F.col("patent").alias("citing"), F.col("assignee").alias("a1"))
     right = owners.select(F.col("patent").alias("cited"), F.col("assignee").alias("a2"))
     pairs = edges.groupBy("citing", "cited").agg(F.count(F.lit(1)).alias("m"))

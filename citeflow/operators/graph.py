@@ -19,8 +19,6 @@ from pyspark.sql import functions as F
 from citeflow.plans import storage
 from citeflow.session import materialize, work_dir
 
-MAX_ROUNDS = 200
-
 
 class _Rounds:
     """The round tables of one algorithm run.
@@ -93,7 +91,7 @@ def pagerank(g: DataFrame, damping: float = 0.85, tol: float = 1e-7) -> DataFram
     # moving, times d / (1 - d) for all later rounds, is below tol keeps each
     # node's relative error below tol.
     bound = damping / (1.0 - damping)
-    for _ in range(MAX_ROUNDS):
+    while True:
         delta = rounds.keep(
             delta.join(weights, delta.node == weights.src)
             .groupBy(F.col("dst").alias("node"))
@@ -115,41 +113,33 @@ def pagerank(g: DataFrame, damping: float = 0.85, tol: float = 1e-7) -> DataFram
 
 # HITS.
 
-def hits(g: DataFrame, max_rounds: int = 50, tol: float = 1e-10) -> DataFrame:
-    """Hub and authority scores, each normalized to sum to 1 over all nodes.
+def hits(g: DataFrame, tol: float = 1e-10) -> DataFrame:
+    """``(patent, hub, authority)``, each score vector summing to 1.
 
     ``authority(v) = sum of hub(u) over u -> v`` and ``hub(u) = sum of
     authority(v) over u -> v``, iterated from uniform hubs until the L1
-    change of both vectors is below ``tol``.
+    change of the hubs is below ``tol``. Each round writes both raw vectors
+    once and takes their sums from what was written.
     """
     rounds = _Rounds(g.sparkSession)
     nodes = rounds.keep(graph_nodes(g))
     edges = rounds.keep(g)
-    hub = nodes.select("node", F.lit(1.0).alias("h"))
-    prev_auth = None
-    auth = None
-    for _ in range(max_rounds):
-        a = edges.join(hub, edges.src == hub.node).groupBy(F.col("dst").alias("node")).agg(F.sum("h").alias("a"))
-        a_sum = a.agg(F.sum("a")).first()[0] or 1.0
-        auth = rounds.keep(a.select("node", (F.col("a") / F.lit(a_sum)).alias("a")))
-        h = edges.join(auth, edges.dst == auth.node).groupBy(F.col("src").alias("node")).agg(F.sum("a").alias("h"))
-        h_sum = h.agg(F.sum("h")).first()[0] or 1.0
-        new_hub = rounds.keep(h.select("node", (F.col("h") / F.lit(h_sum)).alias("h")))
-        change = (
-            new_hub.join(hub, "node", "full_outer")
-            .agg(F.sum(F.abs(F.coalesce(new_hub.h, F.lit(0.0)) - F.coalesce(hub.h, F.lit(0.0)))))
-            .first()[0]
-        )
-        hub = new_hub
-        if prev_auth is not None and change < tol:
-            break
-        prev_auth = auth
-    return rounds.finish((
+    hub, h_sum, change, auth, a_sum = nodes.select("node", F.lit(1.0).alias("h")), float(max(1, nodes.count())), None, None, 1.0
+    while change is None or change >= tol:
+        scaled = hub.select("node", (F.col("h") / F.lit(h_sum)).alias("h"))
+        auth = rounds.keep(edges.join(scaled, edges.src == scaled.node).groupBy(F.col("dst").alias("node")).agg(F.sum("h").alias("a")))
+        a_sum = auth.agg(F.sum("a")).first()[0] or 1.0
+        new_hub = rounds.keep(
+            edges.join(auth, edges.dst == auth.node).groupBy(F.col("src").alias("node")).agg((F.sum("a") / F.lit(a_sum)).alias("h")))
+        new_sum = new_hub.agg(F.sum("h")).first()[0] or 1.0
+        old = scaled.withColumnRenamed("h", "old")
+        moved = F.abs(F.coalesce(F.col("h") / F.lit(new_sum), F.lit(0.0)) - F.coalesce("old", F.lit(0.0)))
+        change = new_hub.join(old, "node", "full_outer").agg(F.sum(moved)).first()[0] or 0.0
+        hub, h_sum = new_hub, new_sum
+    return rounds.finish(
         nodes.join(hub, "node", "left").join(auth, "node", "left")
-        .select(F.col("node").alias("patent"),
-                F.coalesce("h", F.lit(0.0)).alias("hub"),
-                F.coalesce("a", F.lit(0.0)).alias("authority"))
-    ))
+        .select(F.col("node").alias("patent"), F.coalesce(F.col("h") / F.lit(h_sum), F.lit(0.0)).alias("hub"),
+                F.coalesce(F.col("a") / F.lit(a_sum), F.lit(0.0)).alias("authority")))
 
 
 # Weakly connected components.
@@ -208,7 +198,7 @@ def _trim(g: DataFrame, rounds: _Rounds, check_every: int = 1) -> DataFrame:
     """
     e = rounds.keep(g)
     n = e.count()
-    for _ in range(MAX_ROUNDS):
+    while True:
         for _ in range(check_every):
             has_in = e.select(F.col("dst").alias("src")).distinct()
             has_out = e.select(F.col("src").alias("dst")).distinct()
@@ -232,12 +222,12 @@ def strongly_connected(g: DataFrame) -> DataFrame:
     rounds = _Rounds(g.sparkSession)
     e = _trim(g, rounds)
     found = []
-    for _ in range(MAX_ROUNDS):
+    while True:
         if e.limit(1).count() == 0:
             break
         nodes = graph_nodes(e)
         colour = nodes.select("node", F.col("node").alias("c"))
-        for _ in range(MAX_ROUNDS):
+        while True:
             pushed = e.join(colour, e.src == colour.node).groupBy(F.col("dst").alias("node")).agg(F.min("c").alias("c2"))
             nxt = rounds.keep(colour.join(pushed, "node", "left").select("node", F.least("c", F.coalesce("c2", "c")).alias("c")))
             changed = nxt.join(colour.withColumnRenamed("c", "old"), "node").where(F.col("c") != F.col("old")).limit(1).count()
@@ -253,7 +243,7 @@ def strongly_connected(g: DataFrame) -> DataFrame:
         )
         ce = rounds.keep(ce)
         reached = colour.where(F.col("node") == F.col("c"))
-        for _ in range(MAX_ROUNDS):
+        while True:
             back = ce.join(reached.select(F.col("node").alias("dst"), "c"), ["dst", "c"]).select(
                 F.col("src").alias("node"), "c"
             )
@@ -299,7 +289,7 @@ def core_numbers(g: DataFrame) -> DataFrame:
     und = rounds.keep(undirected(g))
     est = rounds.keep(und.groupBy("u").agg(F.count(F.lit(1)).alias("k")))
     frontier = est.select("u")
-    for _ in range(MAX_ROUNDS):
+    while True:
         todo = und.join(frontier.select(F.col("u").alias("v")), "v", "left_semi").select("u").distinct()
         nb = (
             und.join(todo, "u", "left_semi")

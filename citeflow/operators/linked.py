@@ -5,8 +5,9 @@ patent); repeated lines count again. The cited side is heavily skewed: one
 patent receives about a tenth of all lines. Jobs therefore aggregate edges
 down to ``(small attribute of the citing end, cited)`` before joining the
 cited end, which leaves a hot patent with a handful of rows instead of
-millions. Joins that must keep edge granularity rely on adaptive execution
-to split the skewed partitions.
+millions. Joins on the cited patent that must keep finer rows take its
+attributes from a written table, since adaptive execution splits a skewed
+partition only between two plain shuffles.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ from pyspark.sql import functions as F
 from citeflow.functions import sql
 from citeflow.functions.joins import bounded_broadcast
 from citeflow.functions.parse import citation_parts, positive_id
+from citeflow.session import materialize
 
 
 def valid_edges(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
@@ -36,6 +38,11 @@ def _side(attrs: DataFrame, col: str, key: str, alias: str) -> DataFrame:
     return attrs.select(F.col("patent").alias(key), F.col(col).alias(alias))
 
 
+def _written_side(attrs: DataFrame, col: str, key: str, alias: str) -> DataFrame:
+    """``_side`` as a written table, so that a join on a hot ``key`` can be split."""
+    return materialize(_side(attrs, col, key, alias), "patent_attribute")
+
+
 def patent_citation_profile(edges: DataFrame, attrs: DataFrame) -> DataFrame:
     """Citations made and received by every patent with a current line, zero when none."""
     made = edges.groupBy(F.col("citing").alias("patent")).agg(_n("n_made"))
@@ -52,10 +59,10 @@ def patent_citation_profile(edges: DataFrame, attrs: DataFrame) -> DataFrame:
 def _spread(pairs: DataFrame, key: str, cls: str, out: str) -> DataFrame:
     """1 - sum of squared class shares per key, from ``(key, cls, n)`` counts."""
     tot = pairs.groupBy(key).agg(F.sum("n").alias("n_citations"),
-                                 F.sum(F.col("n") * F.col("n")).alias("_sq"))
+                                 F.sum(F.col("n").cast("double") * F.col("n")).alias("_sq"))
     return tot.select(
         F.col(key).alias("patent"), "n_citations",
-        (F.lit(1.0) - F.col("_sq") / (F.col("n_citations") * F.col("n_citations"))).alias(out),
+        (F.lit(1.0) - F.col("_sq") / (F.col("n_citations").cast("double") * F.col("n_citations"))).alias(out),
     )
 
 
@@ -72,7 +79,7 @@ def patent_originality(edges: DataFrame, attrs: DataFrame) -> DataFrame:
     Edges are first counted per (citing, cited) so the join on the hot cited
     patent sees one row per distinct citer.
     """
-    cls = _side(attrs.where(F.col("nclass").isNotNull()), "nclass", "cited", "cls")
+    cls = _written_side(attrs.where(F.col("nclass").isNotNull()), "nclass", "cited", "cls")
     pair_counts = edges.groupBy("citing", "cited").agg(_n("m"))
     pairs = pair_counts.join(cls, "cited").groupBy("citing", "cls").agg(F.sum("m").alias("n"))
     return _spread(pairs, "citing", "cls", "originality")
@@ -88,7 +95,7 @@ def backward_citation_lag(edges: DataFrame, attrs: DataFrame) -> DataFrame:
     years = attrs.where(F.col("year").isNotNull())
     pairs = edges.groupBy("citing", "cited").agg(_n("m"))
     per_citing = (
-        pairs.join(_side(years, "year", "cited", "cited_year"), "cited")
+        pairs.join(_written_side(years, "year", "cited", "cited_year"), "cited")
         .groupBy("citing")
         .agg(F.sum("m").alias("n_citations"), F.sum(F.col("m") * F.col("cited_year")).alias("_s"))
     )
@@ -188,7 +195,7 @@ def future_citations(edges: DataFrame, attrs: DataFrame) -> DataFrame:
     """Citation pairs whose cited patent was granted after the citing one."""
     days = attrs.where(F.col("grant_day").isNotNull())
     left = _side(days, "grant_day", "citing", "citing_day")
-    right = _side(days, "grant_day", "cited", "cited_day")
+    right = _written_side(days, "grant_day", "cited", "cited_day")
     pairs = edges.groupBy("citing", "cited").agg(_n("n_lines"))
     joined = pairs.join(left, "citing").join(right, "cited")
     return (

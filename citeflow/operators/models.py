@@ -45,18 +45,30 @@ def _held_out(col: str, share: float = 0.2) -> F.Column:
     return F.pmod(F.xxhash64(F.lit("held-out"), F.col(col)), F.lit(1000)) < F.lit(int(share * 1000))
 
 
+def real_years(df: DataFrame, year: str, weight: str | None = None) -> tuple[int, int]:
+    """The first and last year of ``df``, years with under a thousandth of all rows at either end left out.
+
+    Recorded years are sometimes off by one, and a few such rows must not
+    pass for a year of data.
+    """
+    rows = df.where(F.col(year).isNotNull()).groupBy(F.col(year).alias("y")).agg(F.sum(weight or F.lit(1)).alias("n"))
+    total = rows.agg(F.sum("n")).first()[0] or 0
+    found = rows.where(F.col("n") * 1000 >= total).agg(F.min("y"), F.max("y")).first()
+    return (0, 0) if found[0] is None else (found[0], found[1])
+
+
 # Forecast of citations within five years.
 
 def forecast_frame(edges: DataFrame, attrs: DataFrame) -> DataFrame:
     """One row per patent with a grant year: features known at grant and the five-year target.
 
     ``target`` counts valid citations from patents granted 0..5 years later;
-    it is NULL when the data does not yet cover the patent's five years.
+    it is NULL unless citing patents cover all of the patent's five years.
     """
     years = attrs.where(F.col("year").isNotNull())
-    last = years.agg(F.max("year")).first()[0]
     citing_year = years.select(F.col("patent").alias("citing"), F.col("year").alias("citing_year"))
-    per_year = edges.join(citing_year, "citing").groupBy("cited", "citing_year").agg(F.count(F.lit(1)).alias("m"))
+    per_year = materialize(edges.join(citing_year, "citing").groupBy("cited", "citing_year").agg(F.count(F.lit(1)).alias("m")), "citations_by_year")
+    first, last = real_years(per_year, "citing_year", "m")
     target = (
         per_year.join(years.select(F.col("patent").alias("cited"), F.col("year").alias("y")), "cited")
         .where((F.col("citing_year") >= F.col("y")) & (F.col("citing_year") <= F.col("y") + FORECAST_YEARS))
@@ -64,7 +76,7 @@ def forecast_frame(edges: DataFrame, attrs: DataFrame) -> DataFrame:
     )
     made = edges.groupBy(F.col("citing").alias("patent")).agg(F.count(F.lit(1)).alias("n_refs"))
     base = years.join(target, "patent", "left").join(made, "patent", "left")
-    complete = F.col("year") <= F.lit(last - FORECAST_YEARS)
+    complete = F.col("year").between(F.lit(first), F.lit(last - FORECAST_YEARS))
     return base.select(
         "patent", F.col("year").alias("grant_year"),
         F.coalesce(F.when((F.col("cat") >= 1) & (F.col("cat") <= 6), F.col("cat")), F.lit(0)).alias("cat_f"),
@@ -138,8 +150,12 @@ def category_model(edges: DataFrame, cats: DataFrame) -> tuple[DataFrame, DataFr
     prior = prior.select("cat", F.log(F.col("n") / F.lit(total)).alias("log_prior"))
     votes = category_votes(edges, known).join(known.select("patent", F.col("cat").alias("own")), "patent")
     counts = votes.groupBy(F.col("own").alias("cat"), "side", F.col("cat").alias("ncat")).agg(F.sum("votes").alias("n"))
-    k = n_cats.count()
-    smoothed = counts.withColumn("n", F.col("n") + 1)
+    # Every combination takes part, also those that were never seen.
+    cats_list = [r["cat"] for r in n_cats.collect()]
+    k = len(cats_list)
+    grid = prior.select("cat", F.explode(F.array(F.lit("cites"), F.lit("cited_by"))).alias("side"))
+    grid = grid.select("cat", "side", F.explode(F.array(*map(F.lit, cats_list))).alias("ncat"))
+    smoothed = grid.join(counts, ["cat", "side", "ncat"], "left").withColumn("n", F.coalesce("n", F.lit(0)) + 1)
     sums = smoothed.groupBy("cat", "side").agg(F.sum("n").alias("t"))
     likelihood = smoothed.join(sums, ["cat", "side"]).select(
         "cat", "side", "ncat", F.log(F.col("n") / (F.col("t") + F.lit(k))).alias("log_p"))
@@ -194,13 +210,14 @@ def category_holdout_accuracy(edges: DataFrame, attrs: DataFrame, classes: DataF
 # Link prediction.
 
 def link_candidates(edges: DataFrame, attrs: DataFrame, classes: DataFrame, train_until: int,
-                    k: int = 20, per_class: int = 50, per_assignee: int = 20) -> DataFrame:
+                    k: int = 20) -> DataFrame:
     """``(patent, candidate, score, rank)`` for patents granted after ``train_until``.
 
     Only citations made by patents granted up to ``train_until`` are used.
     A candidate scores the share of its class's citations it received (by
-    citing patents of the new patent's class) plus the share of citations to
-    the new patent's assignee's patents it received.
+    citing patents of the new patent's class) or the share of citations to
+    the new patent's assignee's patents it received, whichever is greater.
+    The ``k`` best of each share therefore hold the ``k`` best of both.
     """
     years = attrs.where(F.col("year").isNotNull())
     old = years.where(F.col("year") <= train_until)
@@ -212,7 +229,7 @@ def link_candidates(edges: DataFrame, attrs: DataFrame, classes: DataFrame, trai
     )
     class_total = class_counts.groupBy("citing_class").agg(F.sum("n").alias("t"))
     by_class = class_counts.join(class_total, "citing_class").withColumn("s", F.col("n") / F.col("t"))
-    class_top = _top_k(by_class, "citing_class", [F.desc("s"), F.asc("candidate")], per_class).select(
+    class_top = _top_k(by_class, "citing_class", [F.desc("s"), F.asc("candidate")], k).select(
         F.col("citing_class").alias("nclass"), "candidate", F.col("s").alias("class_score"))
     class_top = bounded_broadcast(class_top)
     owners = old.where(F.col("assignee").isNotNull()).select(F.col("patent").alias("candidate"), "assignee")
@@ -220,14 +237,14 @@ def link_candidates(edges: DataFrame, attrs: DataFrame, classes: DataFrame, trai
     owner_counts = received.join(owners, "candidate")
     owner_total = owner_counts.groupBy("assignee").agg(F.sum("n").alias("t"))
     by_owner = owner_counts.join(owner_total, "assignee").withColumn("s", F.col("n") / F.col("t"))
-    owner_top = _top_k(by_owner, "assignee", [F.desc("s"), F.asc("candidate")], per_assignee).select(
+    owner_top = _top_k(by_owner, "assignee", [F.desc("s"), F.asc("candidate")], k).select(
         "assignee", "candidate", F.col("s").alias("owner_score"))
     from_class = new.join(class_top, "nclass").select("patent", "candidate", "class_score")
     from_owner = new.join(owner_top, "assignee").select("patent", "candidate", "owner_score")
     scored = (
         from_class.join(from_owner, ["patent", "candidate"], "full_outer")
         .select("patent", "candidate",
-                (F.coalesce("class_score", F.lit(0.0)) + F.coalesce("owner_score", F.lit(0.0))).alias("score"))
+                F.greatest("class_score", "owner_score").alias("score"))
     )
     w = Window.partitionBy("patent").orderBy(F.desc("score"), F.asc("candidate"))
     return scored.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
@@ -235,7 +252,7 @@ def link_candidates(edges: DataFrame, attrs: DataFrame, classes: DataFrame, trai
 
 def citation_link_prediction(edges: DataFrame, attrs: DataFrame, classes: DataFrame, k: int = 20) -> DataFrame:
     """Candidates for every patent of the newest grant year, from all earlier years."""
-    last = attrs.agg(F.max("year")).first()[0]
+    _, last = real_years(attrs, "year")
     return link_candidates(edges, attrs, classes, last - 1, k)
 
 

@@ -122,14 +122,14 @@ def current_version(spark: SparkSession, target: str) -> DataFrame | None:
     return spark.read.parquet(f"{target}/{versions[-1]['folder']}")
 
 
-def merge_patent_lines(spark: SparkSession, lines: DataFrame, target: str, buckets: int = 16) -> int:
+def merge_patent_lines(spark: SparkSession, lines: DataFrame, target: str) -> int:
     """Merge patent lines into the current-record table at ``target``; returns the new version.
 
     Per patent the newest line wins: the latest ``loaded_at``, ties to the
     greater line text. The stored line text takes part in the comparison,
     so an older line arriving later never replaces a newer one, and merging
     the same lines twice leaves the records unchanged. The version is
-    written bucketed by patent into its own folder and committed last.
+    written clustered by patent into its own folder and committed last.
     """
     incoming = newest_per_patent(candidate_lines(lines))
     previous = current_version(spark, target)
@@ -140,7 +140,7 @@ def merge_patent_lines(spark: SparkSession, lines: DataFrame, target: str, bucke
     versions = _versions(spark, target)
     number = (versions[-1]["version"] + 1) if versions else 1
     folder = storage.attempt_name(f"v={number:06d}")
-    rows.repartition(buckets, "patent").sortWithinPartitions("patent").write.parquet(f"{target}/{folder}")
+    rows.repartition("patent").sortWithinPartitions("patent").write.parquet(f"{target}/{folder}")
     storage.commit(spark, f"{target}/_versions", f"{number:06d}", {"version": number, "folder": folder})
     return number
 

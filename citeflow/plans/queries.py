@@ -23,7 +23,7 @@ from citeflow.operators import patents as P
 from citeflow.operators import trends as TR
 from citeflow.plans import loads as LD
 from citeflow.plans import tables as T
-from citeflow.session import work_dir
+from citeflow.session import materialize, work_dir
 from citeflow.sources.lines import citation_columns, patent_columns
 
 
@@ -54,15 +54,20 @@ def read_patents(spark: SparkSession, root: str) -> DataFrame:
 
 
 def strip_metadata_lines(spark: SparkSession, root: str) -> DataFrame:
-    return K.strip_metadata_lines(T.cite_lines(spark, root), T.patent_lines(spark, root))
+    """The data lines of both files; the metadata lines are written to a table of their own."""
+    lines = T.cite_lines(spark, root), T.patent_lines(spark, root)
+    materialize(K.metadata_lines(*lines), "metadata_lines")
+    return K.strip_metadata_lines(*lines)
 
 
 def citation_quarantine(spark: SparkSession, root: str) -> DataFrame:
-    return K.citation_quarantine(T.cite_lines(spark, root))
+    """Write the rejected citation lines to a quarantine table and return it."""
+    return materialize(K.citation_quarantine(T.cite_lines(spark, root)), "citation_quarantine")
 
 
 def patent_quarantine(spark: SparkSession, root: str) -> DataFrame:
-    return K.patent_quarantine(T.patent_lines(spark, root))
+    """Write the rejected patent lines to a quarantine table and return it."""
+    return materialize(K.patent_quarantine(T.patent_lines(spark, root)), "patent_quarantine")
 
 
 # The nine export jobs and the chunked country lists.
@@ -299,7 +304,7 @@ def citation_chain_depth(spark: SparkSession, root: str) -> DataFrame:
     """Longest chains over edges whose cited patent was granted strictly earlier."""
     from pyspark.sql import functions as F
 
-    days = _attrs(spark, root).where(F.col("grant_day").isNotNull()).select("patent", "grant_day")
+    days = materialize(_attrs(spark, root).where(F.col("grant_day").isNotNull()).select("patent", "grant_day"), "grant_days")
     g = _graph(spark, root)
     dag = (
         g.join(days.select(F.col("patent").alias("src"), F.col("grant_day").alias("ds")), "src")

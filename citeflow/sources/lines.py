@@ -69,13 +69,13 @@ def read_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFram
     return spark.read.schema(schema).parquet(path)
 
 
-def citation_columns(lines: DataFrame) -> DataFrame:
+def citation_columns(lines: DataFrame, sep: str = ",") -> DataFrame:
     """Lines to ``(src_file, loaded_at, citing, cited)``, one row per line.
 
-    ``citing`` is the text before the first comma (the whole line without
-    one) and ``cited`` the rest (``''`` without a comma).
+    ``citing`` is the text before the first ``sep`` (the whole line without
+    one) and ``cited`` the rest (``''`` without one).
     """
-    citing, cited = citation_parts("value")
+    citing, cited = citation_parts("value", sep)
     return lines.select("src_file", "loaded_at", citing.alias("citing"), cited.alias("cited"))
 
 
@@ -97,9 +97,9 @@ def patent_columns(lines: DataFrame) -> DataFrame:
     )
 
 
-def read_citations(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
+def read_citations(spark: SparkSession, path: str, fmt: str = "parquet", sep: str = ",") -> DataFrame:
     """Citation lines parsed into citing and cited texts, nothing dropped."""
-    return citation_columns(read_lines(spark, path, fmt))
+    return citation_columns(read_lines(spark, path, fmt), sep)
 
 
 def read_patents(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
