@@ -19,8 +19,11 @@ from citeflow.session import materialize
 MARGINS = ("source", "lang", "topic")
 # No value of a margin gets more than this share of the tokens; the others keep their proportions.
 MAX_SHARES = {"source": 0.25, "lang": 0.6, "topic": 0.98}
-# Raking ends when a cycle moves less than this share of all tokens in any cell.
-TOLERANCE = 1e-6
+# Raking ends when this many cycles move less than this share of all tokens in any cell.
+CYCLES = 8
+TOLERANCE = 1e-4
+# Up to this many cells are raked by a single task.
+ONE_TASK = 100_000
 
 
 def text_topic(text: Column) -> Column:
@@ -59,11 +62,14 @@ def rake(cells: DataFrame, max_shares: dict[str, float], tolerance: float = TOLE
         target = target_shares(cells, m, max_shares[m])
         cells = cells.withColumn("of_value", F.sum("tokens").over(Window.partitionBy(m))).withColumn(f"target_{m}", target).drop("of_value")
     cells = materialize(cells, "mixture_cells")
+    small = cells.count() <= ONE_TASK
     while total:
-        moved = cells.withColumn("before", F.col("weight"))
-        for m in MARGINS:
+        # In one task the sums need no shuffle; the weights are the same either way.
+        moved = (cells.coalesce(1) if small else cells).withColumn("before", F.col("weight"))
+        for m in MARGINS * CYCLES:
             now = F.sum(F.col("tokens") * F.col("weight")).over(Window.partitionBy(m))
-            moved = moved.withColumn("now", now).withColumn("weight", F.when(F.col("now") > 0, F.col("weight") * F.col(f"target_{m}") * F.col("of_all") / F.col("now")).otherwise(1.0)).drop("now")
+            scaled = F.col("weight") * F.col(f"target_{m}") * F.col("of_all") / now
+            moved = moved.withColumn("weight", F.when(now > 0, scaled).otherwise(1.0))
         moved = materialize(moved, "mixture_cells")
         change = moved.agg(F.max(F.abs(F.col("weight") - F.col("before")) * F.col("tokens")) / total).first()[0]
         cells = moved.drop("before")
