@@ -144,41 +144,30 @@ def hits(g: DataFrame, tol: float = 1e-10) -> DataFrame:
 
 # Weakly connected components.
 
-def _large_star(e: DataFrame, rounds: _Rounds) -> DataFrame:
-    m = rounds.keep(e.groupBy(F.col("u").alias("c")).agg(F.least(F.min("v"), F.col("c")).alias("m")))
-    return e.where(F.col("v") > F.col("u")).join(m, e.u == m.c).select(F.col("v").alias("u"), F.col("m").alias("v"))
-
-
-def _small_star(e: DataFrame, rounds: _Rounds) -> DataFrame:
-    low = e.where(F.col("v") <= F.col("u"))
-    m = rounds.keep(low.groupBy(F.col("u").alias("c")).agg(F.min("v").alias("m")))
-    moved = low.join(m, low.u == m.c).select(F.col("v").alias("u"), F.col("m").alias("v"))
-    return moved.union(m.select(F.col("c").alias("u"), F.col("m").alias("v"))).where(F.col("u") != F.col("v"))
-
-
-def _both_ways(e: DataFrame) -> DataFrame:
-    return e.union(e.select(F.col("v").alias("u"), F.col("u").alias("v"))).distinct()
-
-
 def component_labels(g: DataFrame) -> DataFrame:
     """``(node, component)`` for the nodes on edges ``(src, dst)``: the smallest node of each weak component.
 
     Alternating large-star and small-star rounds (Kiveris et al., 2014) turn
     every component into a star around its smallest node in O(log^2 n)
-    rounds, and go on until a round changes nothing. A round's minima are
-    written before they are joined, so Spark can split a hot node's edges.
+    rounds. Edges are kept once, from the greater node ``u`` to the smaller
+    ``v``. A round's minima are written before they are joined, so Spark can
+    split a hot node's edges.
     """
     rounds = _Rounds(g.sparkSession)
-    e, before = rounds.keep(undirected(g)), None
+    e = rounds.keep(g.select(F.greatest("src", "dst").alias("u"), F.least("src", "dst").alias("v")).where("u != v").distinct())
     while True:
-        # Count and two independent hashes of the edge set tell whether it changed.
-        now = e.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("u", "v")), F.bit_xor(F.xxhash64("v", F.lit(1), "u"))).first()
-        if now == before:
-            break
-        before = now
-        e = rounds.keep(_both_ways(_large_star(e, rounds)))
-        e = rounds.keep(_both_ways(_small_star(e, rounds)))
-    return rounds.finish(e.groupBy(F.col("u").alias("node")).agg(F.least(F.min("v"), F.col("node")).alias("component")))
+        ends = e.select(F.col("u").alias("node"), F.col("v").alias("other")).union(e.select("v", "u"))
+        near = rounds.keep(ends.groupBy("node").agg(
+            F.least("node", F.min("other")).alias("least"), F.count_if(F.col("other") < F.col("node")).alias("below"), F.count(F.lit(1)).alias("all")))
+        # In a star the centre has no smaller neighbour, and every other node has the centre only.
+        if near.where((F.col("below") > 0) & (F.col("all") > 1)).isEmpty():
+            return rounds.finish(near.select("node", F.col("least").alias("component")))
+        # Large star: greater neighbours of a node move to its least neighbour.
+        e = rounds.keep(e.join(near, e.v == near.node).select("u", F.col("least").alias("v")))
+        # Small star: smaller neighbours of a node, and the node, move to the least of them.
+        low = rounds.keep(e.groupBy(F.col("u").alias("node")).agg(F.min("v").alias("least")))
+        moved = e.join(low, e.u == low.node).where("v != least").select(F.col("v").alias("u"), F.col("least").alias("v"))
+        e = rounds.keep(moved.union(low).distinct())
 
 
 def connected_components(g: DataFrame) -> DataFrame:
