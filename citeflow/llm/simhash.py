@@ -100,7 +100,8 @@ def _forest(distance: int):
 def close_links(prints: DataFrame, distance: int = 3) -> DataFrame:
     """Links ``(src, dst)`` that connect all distinct ``prints`` (``fp``) within ``distance`` bits of each other.
 
-    Not every close pair is listed, but each is connected through listed links between close pairs.
+    Not every close pair is listed, but each is connected through listed links between close pairs. A
+    link may be listed more than once.
     """
     if not 0 <= distance <= 3:
         raise ValueError("two halves find differences of up to three bits")
@@ -114,7 +115,7 @@ def close_links(prints: DataFrame, distance: int = 3) -> DataFrame:
         found = materialize(lists.select("fps").mapInArrow(_forest(distance), "src long, dst long").distinct(), "simhash_links")
         links = found if links is None else links.union(found)
         if sizes.where(F.col("n") > BUCKET).isEmpty():
-            return links.distinct()
+            return links
         level = materialize(rows.where(F.col("n") > BUCKET).select("fp", "bucket", "low", "width"), "simhash_large_buckets")
 
 
