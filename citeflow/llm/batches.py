@@ -34,13 +34,14 @@ def text_buffer(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return raw, at - at[0]
 
 
-def pieces(batches: Iterator[pa.RecordBatch], column: str = "text", limit: int = PIECE_BYTES) -> Iterator[pa.RecordBatch]:
-    """The same rows in slices of about ``limit`` bytes of ``column``, one row at least."""
+def pieces(batches: Iterator[pa.RecordBatch], column: str = "text", limit: int = PIECE_BYTES, rows: int = 1 << 30) -> Iterator[pa.RecordBatch]:
+    """The same rows in slices of about ``limit`` bytes of ``column`` and at most ``rows`` rows, one at least."""
     for batch in batches:
         _, at = text_buffer(batch.column(column))
         low = 0
         while low < batch.num_rows:
             high = max(low + 1, int(np.searchsorted(at, at[low] + limit, "right")) - 1)
+            high = min(high, low + rows)
             yield batch.slice(low, high - low)
             low = high
 

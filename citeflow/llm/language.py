@@ -19,6 +19,8 @@ from pyspark.sql import functions as F
 from citeflow.llm.batches import documents, pieces, text_buffer
 
 BINS = 4096
+# Texts counted at once, 16 KB each.
+PIECE_ROWS = 1024
 CENTROIDS = 4
 # Texts that centroids are fitted on, for each language; document frequencies come from all texts.
 SAMPLE_PER_LANGUAGE = 600
@@ -82,7 +84,7 @@ def fit_languages(texts: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE, cen
 
     def frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found = np.zeros(BINS + 1, np.int64)
-        for batch in pieces(batches):
+        for batch in pieces(batches, rows=PIECE_ROWS):
             found[:BINS] += (run_counts(batch.column("text")) > 0).sum(0)
             found[BINS] += batch.num_rows
         yield pa.record_batch({"bin": pa.array(np.arange(BINS + 1)), "n": pa.array(found)})
@@ -99,7 +101,7 @@ def fit_languages(texts: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE, cen
     sample = texts.join(F.broadcast(sizes), texts.lang == sizes.of_lang).where(drawn).select("text", "lang")
 
     def vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in pieces(batches):
+        for batch in pieces(batches, rows=PIECE_ROWS):
             rows = weighted(run_counts(batch.column("text")), idf).astype(np.float32)
             yield pa.record_batch({"lang": batch.column("lang"), "vector": pa.array([r.tobytes() for r in rows], pa.binary())})
 
@@ -125,7 +127,7 @@ def predict_languages(docs: DataFrame, model: LanguageModel | None, slack: float
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = shared.value
-        for batch in pieces(batches):
+        for batch in pieces(batches, rows=PIECE_ROWS):
             known = np.array([LETTER.search(t) is not None for t in batch.column("text").to_pylist()]) & (model is not None)
             names, score, far = np.full(batch.num_rows, UNKNOWN, object), np.zeros(batch.num_rows), np.ones(batch.num_rows, bool)
             if known.any():
