@@ -2,13 +2,14 @@
 
 Each one trades exactness for bounded state. Distinct counts use
 HyperLogLog++ sketches per group, and small groups are counted exactly.
-Heavy hitters use mergeable Misra-Gries summaries built per partition. The
+Heavy hitters come from Spark's frequent-items sketch. The
 sample is a hash of the patent number, so it is the same in every run.
 """
 
 from __future__ import annotations
 
-import pandas as pd
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -43,51 +44,24 @@ def quantiles(df: DataFrame, col: str, qs: list[float], accuracy: int = 10000) -
              F.col("value").cast("bigint").alias("value"))
 
 
-def _misra_gries(counts: pd.Series, k: int) -> pd.Series:
-    """Reduce counts to at most ``k`` entries, subtracting the (k+1)-th largest."""
-    if len(counts) <= k:
-        return counts
-    cut = counts.nlargest(k + 1).iloc[-1]
-    reduced = counts - cut
-    return reduced[reduced > 0]
-
+def heavy_hitters(df: DataFrame, col: str, support: float, error: float) -> DataFrame:
+    """``(col, est)``: every value with at least ``support`` of the rows, from a frequent-items sketch.
 
-def heavy_hitters(df: DataFrame, col: str, k: int) -> DataFrame:
-    """``(col, est)``: mergeable Misra-Gries summary with at most ``k`` counters.
-
-    Each partition folds its batches into at most ``k`` counters, the
-    summaries are summed per value in one small shuffle, and the sum is
-    reduced to ``k`` counters again. Every estimate is at most the true
-    count and at least the true count minus ``N / (k + 1)``.
+    ``est`` is at least the true count and at most ``error`` of all rows
+    above it, so no value below ``support - error`` is reported. The sketch
+    tracks 3.5 / ``error`` items, the size that guarantees this bound.
     """
-    def summarize(batches):
-        acc = pd.Series(dtype="int64")
-        for pdf in batches:
-            vc = pdf[col].value_counts()
-            acc = _misra_gries(acc.add(vc, fill_value=0).astype("int64"), k)
-        yield pd.DataFrame({col: acc.index.astype("int64"), "c": acc.values.astype("int64")})
-
-    partial = df.select(col).mapInPandas(summarize, f"{col} bigint, c bigint")
-    summed = partial.groupBy(col).agg(F.sum("c").alias("c"))
-    cut = summed.orderBy(F.desc("c")).limit(k + 1).agg(F.count(F.lit(1)).alias("n"), F.min("c").alias("m")).first()
-    threshold = cut["m"] if cut["n"] > k else 0
-    return summed.select(col, (F.col("c") - F.lit(threshold)).alias("est")).where(F.col("est") > 0)
+    tracked = math.ceil(3.5 / error)
+    most = min(tracked, math.ceil(2 / support))  # fewer values can reach the support
+    top = df.where(F.col(col).isNotNull()).agg(
+        F.expr(f"approx_top_k(`{col}`, {most}, {tracked})").alias("top"), F.count(F.lit(1)).alias("n"))
+    return top.select("n", F.explode("top").alias("t")).where(F.col("t.count") >= F.col("n") * support).select(
+        F.col("t.item").alias(col), F.col("t.count").alias("est"))
 
 
 def approx_heavy_cited(edges: DataFrame, support: float = 0.001, error: float = 0.0001) -> DataFrame:
-    """Cited patents with at least ``support`` of all valid citations, found by summary.
-
-    With ``k = 1 / error - 1`` counters every estimate is within
-    ``error * N`` below the true count, so reporting estimates of at least
-    ``(support - error) * N`` keeps every patent at ``support`` and none below
-    ``support - 2 * error``.
-    """
-    k = int(round(1.0 / error)) - 1
-    n = edges.count()
-    est = heavy_hitters(edges.select("cited"), "cited", k)
-    return est.where(F.col("est") >= F.lit((support - error) * n)).select(
-        "cited", F.col("est").alias("est_citations")
-    )
+    """Cited patents with at least ``support`` of all valid citations, counts at most ``error`` of them too high."""
+    return heavy_hitters(edges, "cited", support, error).withColumnRenamed("est", "est_citations")
 
 
 def hash_sample(df: DataFrame, col: str, fraction: float, seed: int) -> DataFrame:

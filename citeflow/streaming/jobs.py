@@ -15,13 +15,9 @@ the newest row per key (``latest_per_key``).
 
 from __future__ import annotations
 
-import datetime as dt
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from citeflow.functions.lists import sorted_joined
 from citeflow.functions.parse import field, int32, patent_field_array
@@ -66,14 +62,12 @@ def _run(writer, checkpoint: str, until_done: bool) -> StreamingQuery:
 
 
 def _read_epochs(spark: SparkSession, out: str, schema: str) -> DataFrame | None:
+    """The rows of all committed batches, read in one call; ``_batch`` is taken from the folder's name."""
     done = _epochs(spark, out)
     if not done:
         return None
-    parts = [spark.read.schema(schema).parquet(c["folder"]).withColumn("_batch", F.lit(c["epoch"])) for c in done]
-    rows = parts[0]
-    for p in parts[1:]:
-        rows = rows.unionByName(p)
-    return rows
+    batch = F.regexp_extract(F.col("_metadata.file_path"), r"/batch(?:=|%3D)(\d+)-[0-9a-f]+/[^/]*$", 1).cast("long")
+    return spark.read.schema(schema).parquet(*[c["folder"] for c in done]).withColumn("_batch", batch)
 
 
 def latest_per_key(spark: SparkSession, out: str, keys: list[str], schema: str) -> DataFrame:
@@ -239,11 +233,7 @@ def upserted_table(spark: SparkSession, target: str) -> DataFrame:
 
 WEEK_DAYS = 7
 CLOSE_AFTER_DAYS = 35
-# Spark's event-time watermark starts at the Unix epoch, so lines loaded
-# before 1970 would all count as late. Event time is taken as the load time
-# shifted by a fixed number of years, which keeps its order and its gaps.
-EVENT_SHIFT_YEARS = 100
-WEEK_STATE_SCHEMA = "n_on_time long"
+WEEK_COUNT_SCHEMA = "week_start date, n_on_time bigint"
 LATE_SCHEMA = "week_start date, src_file string, loaded_at timestamp, value string"
 
 
@@ -261,98 +251,36 @@ def weekly_rows(lines: DataFrame) -> DataFrame:
     return (
         lines.where((int32(field(f, 0)) > 0) & day.isNotNull())
         .select(week.alias("week_start"), "src_file", "loaded_at", "value",
-                (F.col("loaded_at") >= close).alias("late"), close.alias("close_at"))
+                (F.col("loaded_at") >= close).alias("late"))
     )
 
 
-WEEK_OUT_SCHEMA = (
-    "kind string, week_start date, n_on_time long, src_file string, loaded_at timestamp, value string"
-)
-
-
-def _week_close_ms(week: dt.date) -> int:
-    close = dt.datetime.combine(week, dt.time()) + dt.timedelta(days=CLOSE_AFTER_DAYS)
-    close = close.replace(year=close.year + EVENT_SHIFT_YEARS, tzinfo=dt.timezone.utc)
-    return int(close.timestamp() * 1000)
-
-
-def _count_week(key, batches, state: GroupState):
-    """One week's lines of a batch: on-time lines add to its count, late lines pass on.
-
-    Emits the week's new count (kind 'count') when on-time lines arrived,
-    and every late line (kind 'late') for the side table. A week's state is
-    dropped once the watermark passes its close; the count published last
-    is final, and late lines for a closed week never recreate it.
-    """
-    (week,) = key
-    if state.hasTimedOut:
-        state.remove()
-        return
-    on_time = 0
-    for pdf in batches:
-        late = pdf[pdf["late"]]
-        on_time += len(pdf) - len(late)
-        if len(late):
-            yield pd.DataFrame({
-                "kind": "late", "week_start": week, "n_on_time": None,
-                "src_file": late["src_file"].values, "loaded_at": late["loaded_at"].values,
-                "value": late["value"].values,
-            })
-    close_ms = _week_close_ms(week)
-    if close_ms <= state.getCurrentWatermarkMs():
-        # Only late lines can reach a week the watermark has passed.
-        if state.exists:
-            state.remove()
-        return
-    if on_time == 0 and not state.exists:
-        return
-    n = (state.get[0] if state.exists else 0) + on_time
-    state.update((n,))
-    state.setTimeoutTimestamp(close_ms)
-    if on_time:
-        yield pd.DataFrame({"kind": ["count"], "week_start": [week], "n_on_time": [n],
-                            "src_file": [None], "loaded_at": [None], "value": [None]})
-
-
 def _route_weeks(df: DataFrame, counts_out: str, late_out: str, epoch: int) -> None:
-    df.persist()
-    _write_epoch(df.where(F.col("kind") == "count").select("week_start", "n_on_time"), counts_out, epoch)
-    _write_epoch(df.where(F.col("kind") == "late").select("week_start", "src_file", "loaded_at", "value"),
-                 late_out, epoch)
-    df.unpersist()
+    rows = weekly_rows(df)
+    on_time = rows.where(~F.coalesce("late", F.lit(False))).groupBy("week_start").agg(F.count(F.lit(1)).alias("n_on_time"))
+    _write_epoch(on_time, counts_out, epoch)
+    _write_epoch(rows.where("late").select("week_start", "src_file", "loaded_at", "value"), late_out, epoch)
 
 
 def stream_weekly_grant_counts(lines: DataFrame, checkpoint: str, counts_out: str, late_out: str,
                                until_done: bool = True) -> StreamingQuery:
-    """On-time lines counted per grant week in state that closes 35 days after the week starts.
+    """Each batch's on-time lines counted per grant week, and its late lines written to a side table.
 
-    One stateful query: the watermark follows the load time, each week's
-    count lives in state until the watermark passes the week's close, and
-    late lines go to a side table from the same batches.
+    A week closes 35 days after it starts: any line loaded later is late,
+    in whatever order lines arrive. That depends on the line alone, so the
+    stream holds no state and drops nothing.
     """
-    rows = (
-        weekly_rows(lines)
-        .withColumn("event_time", F.col("loaded_at") + F.expr(f"INTERVAL {EVENT_SHIFT_YEARS} YEARS"))
-        .withWatermark("event_time", "0 seconds")
-    )
-    weeks = rows.groupBy("week_start").applyInPandasWithState(
-        _count_week, WEEK_OUT_SCHEMA, WEEK_STATE_SCHEMA, "update", GroupStateTimeout.EventTimeTimeout
-    )
-    writer = weeks.writeStream.outputMode("update").foreachBatch(
-        lambda df, e: _route_weeks(df, counts_out, late_out, e)
-    )
+    writer = lines.writeStream.foreachBatch(lambda df, e: _route_weeks(df, counts_out, late_out, e))
     return _run(writer, checkpoint, until_done)
 
 
 def weekly_table(spark: SparkSession, counts_out: str, late_out: str) -> DataFrame:
-    """``(week_start, n_on_time, n_late)`` from the published counts and the late side table."""
-    on_time = latest_per_key(spark, counts_out, ["week_start"], "week_start date, n_on_time bigint")
+    """``(week_start, n_on_time, n_late)`` summed over all batches published so far."""
+    zero = F.lit(0).cast("bigint")
+    on_time = _published(spark, counts_out, WEEK_COUNT_SCHEMA).select("week_start", "n_on_time", zero.alias("n_late"))
     late = _published(spark, late_out, LATE_SCHEMA).groupBy("week_start").agg(F.count(F.lit(1)).alias("n_late"))
-    return (
-        on_time.select("week_start", "n_on_time").join(late, "week_start", "full_outer")
-        .select("week_start", F.coalesce("n_on_time", F.lit(0)).alias("n_on_time"),
-                F.coalesce("n_late", F.lit(0)).alias("n_late"))
-    )
+    both = on_time.unionByName(late.select("week_start", zero.alias("n_on_time"), "n_late"))
+    return both.groupBy("week_start").agg(F.sum("n_on_time").alias("n_on_time"), F.sum("n_late").alias("n_late"))
 
 
 # Reference statements for the final state of each stream, over the whole tables.

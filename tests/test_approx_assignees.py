@@ -44,15 +44,14 @@ def test_heavy_hitters_bounds(spark, sf):
         assert abs(est - exact[x]) <= 0.0002 * n
 
 
-def test_misra_gries_summary_with_few_counters(spark):
-    values = [1] * 500 + [2] * 300 + list(range(100, 400))
-    df = spark.createDataFrame([(v,) for v in values], "cited bigint").repartition(4)
-    got = {r["cited"]: r["est"] for r in AP.heavy_hitters(df, "cited", 9).collect()}
-    n = len(values)
-    truth = Counter(values)
-    for x, est in got.items():
-        assert truth[x] - n / 10 <= est <= truth[x]
-    assert 1 in got and 2 in got
+def test_heavy_hitters_with_a_small_sketch(spark):
+    truth = Counter([1] * 500 + [2] * 300 + list(range(100, 400)))
+    values = [(v,) for v in truth.elements()]
+    df = spark.createDataFrame([*values, (None,)], "cited bigint").repartition(4)
+    got = {r["cited"]: r["est"] for r in AP.heavy_hitters(df, "cited", support=0.25, error=0.1).collect()}
+    assert set(got) == {1, 2}
+    assert all(truth[x] <= est <= truth[x] + 0.1 * len(values) for x, est in got.items())
+    assert AP.heavy_hitters(df.limit(0), "cited", support=0.25, error=0.1).collect() == []
 
 
 def test_quantiles_rank_bounds(spark, sf):
