@@ -19,8 +19,8 @@ import numpy as np
 SEPARATORS = "\x1c\x1d\x1e\x1f"
 # Long texts are cut near this many characters, so word lists stay small.
 PART_CHARS = 1 << 20
-# Words remembered by a worker before it starts afresh, about 200 bytes each.
-MAX_WORDS = 2_000_000
+# Words remembered by a worker before it starts afresh, about 300 bytes each.
+MAX_WORDS = 800_000
 PLAIN_GAP = re.compile(r"(?<=[^\W_]) (?=[^\W_])")
 
 
