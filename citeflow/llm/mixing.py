@@ -2,7 +2,8 @@
 
 Iterative proportional fitting: tokens are counted in cells of equal source, language and topic, and
 each cell's weight is scaled to the target shares of one margin after another until nothing moves.
-A document stays with a probability in proportion to its cell's weight. All of it is DataFrame work.
+A document stays with a probability in proportion to its cell's weight, as far as that leaves most of
+the corpus. All of it is DataFrame work.
 """
 
 from __future__ import annotations
@@ -19,6 +20,8 @@ from citeflow.session import materialize
 MARGINS = ("source", "lang", "topic")
 # No value of a margin gets more than this share of the tokens; the others keep their proportions.
 MAX_SHARES = {"source": 0.25, "lang": 0.6, "topic": 0.98}
+# These shares are not worth more than a quarter of the tokens: a few rare texts can't stand for a whole corpus.
+LEAST_KEPT = 0.75
 # Raking ends when this many cycles move less than this share of all tokens in any cell.
 CYCLES = 8
 TOLERANCE = 1e-4
@@ -78,23 +81,42 @@ def rake(cells: DataFrame, max_shares: dict[str, float], tolerance: float = TOLE
     return cells.select(*MARGINS, "tokens", "weight")
 
 
+def whole_weight(cells: DataFrame, least_kept: float) -> float:
+    """The weight from which on cells are kept whole, the others being kept in proportion to theirs.
+
+    It is the greatest weight of a cell, or less if that would keep less than ``least_kept`` of the tokens.
+    """
+    cells = cells.where("tokens > 0")
+    weight, total = cells.agg(F.max("weight"), F.sum("tokens")).first()
+    while total:
+        # The kept tokens are concave in 1 / weight, so each step comes nearer and none goes too far.
+        is_whole = F.col("weight") >= weight
+        whole, rest = cells.agg(F.sum(F.when(is_whole, F.col("tokens")).otherwise(0)), F.sum(F.when(is_whole, 0.0).otherwise(F.col("tokens") * F.col("weight")))).first()
+        if whole + rest / weight >= (least_kept - TOLERANCE) * total:
+            return weight
+        weight = rest / (least_kept * total - whole)
+    return 1.0
+
+
 def mixture(docs: DataFrame, max_shares: dict[str, float] | None = None, topic=text_topic, seed: int = 42) -> DataFrame:
     """``(doc, source, lang, topic, tokens, weight, probability, kept)`` for every row, ``doc`` holding its columns.
 
     Tokens are words between white space. A null source or language is a value of its own, and a null
     text is an empty one. The cell of greatest weight is kept whole and the others in proportion, so
-    the expected shares are those that were raked. Whether a row stays depends on its ``doc_id``,
-    text and ``seed`` only: repeated rows stay or go together. Texts without tokens have their
-    cell's probability.
+    the expected shares are those that were raked. ``max_shares`` that are given are reached like this
+    whatever it costs. The usual ones leave ``LEAST_KEPT`` of the tokens: if one value dominates, more
+    cells are kept whole, and the sample has the raked shares when each text counts ``weight / probability``
+    times. Whether a row stays depends on its ``doc_id``, text and ``seed`` only: repeated rows stay or go
+    together. Texts without tokens have their cell's probability.
     """
     text = F.coalesce(docs["text"], F.lit(""))
     rows = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("doc"), docs["source"].alias("source"), docs["lang"].alias("lang"),
                        topic(text).alias("topic"), F.regexp_count(text, F.lit(r"\S+")).cast("long").alias("tokens"))
     cells = rows.groupBy(*MARGINS).agg(F.sum("tokens").alias("tokens"))
     cells = rake(materialize(cells, "mixture_counts"), max_shares or MAX_SHARES)
-    largest = cells.where("tokens > 0").agg(F.max("weight")).first()[0] or 1.0
+    whole = whole_weight(cells, 0.0 if max_shares else LEAST_KEPT)
     cells = materialize(cells.select(*[F.col(m).alias(f"of_{m}") for m in MARGINS], "weight",
-                                     F.least(F.lit(1.0), F.col("weight") / largest).alias("probability")), "mixture_weights")
+                                     F.least(F.lit(1.0), F.col("weight") / whole).alias("probability")), "mixture_weights")
     same = reduce(lambda a, b: a & b, [rows[m].eqNullSafe(cells[f"of_{m}"]) for m in MARGINS])
     draw = F.pmod(F.xxhash64("doc.doc_id", "doc.text", F.lit(seed)), F.lit(1 << 52)) / float(1 << 52)
     rows = rows.join(bounded_broadcast(cells), same)

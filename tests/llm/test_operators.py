@@ -176,6 +176,18 @@ def test_mixture_reaches_its_targets(spark):
     assert {r["doc_id"] for r in mixing.sample_mixture(docs, shares).collect()} == {r["doc_id"] for r in mixing.sample_mixture(docs.repartition(7), shares).collect()}
 
 
+@pytest.mark.parametrize("rare", [30, 3])
+def test_a_few_rare_texts_do_not_displace_the_corpus(spark, rare):
+    """Made-up texts, nearly all of them English prose of one source."""
+    rows = [(k, "1 | 2" if k % 1000 < rare // 3 else "some words here", "fr" if k % 1000 < rare else "en", f"s{k % 7}" if k % 1000 < 2 * rare else "big") for k in range(4000)]
+    found = mixing.mixture(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")).toPandas()
+    assert found.tokens[found.kept].sum() > 0.7 * found.tokens.sum()
+    assert found.kept[found.lang == "fr"].all()
+    counts = found.tokens * found.weight  # what the kept texts stand for, each counted weight / probability times
+    assert abs(counts[found.topic == "prose"].sum() / counts.sum() - min(0.98, found.tokens[found.topic == "prose"].sum() / found.tokens.sum())) < 0.01
+    assert ((found.weight / found.probability)[found.probability < 1].round(6).nunique()) == 1
+
+
 def test_nearest_equals_brute_force_with_copies_and_odd_vectors(spark):
     rng = np.random.default_rng(1)
     points = rng.normal(size=(300, 8)) * rng.uniform(0.5, 2, (300, 1))
