@@ -20,7 +20,8 @@ from pyspark.sql import functions as F
 from citeflow.llm.batches import documents, id_text, pieces
 from citeflow.llm.language import fold
 
-WINDOW, STRIDE = 64, 56
+# Words that stand together in WINDOW - STRIDE + 1 words or less are always read together.
+WINDOW, STRIDE = 64, 16
 FEATURES, HIDDEN = 4, 4
 # Labelled texts that the network learns from: so many of each class at most, none over MAX_CHARS.
 TOXIC_SAMPLE, CLEAN_SAMPLE, MAX_CHARS = 1500, 4500, 20_000
@@ -137,8 +138,8 @@ def gradients(w: dict, x: np.ndarray, real: np.ndarray, toxic: np.ndarray) -> tu
     return float(loss), g
 
 
-def window_rows(sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Windows over consecutive texts of so many words: the text of each, its word numbers and which are real.
+def text_windows(sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Windows over consecutive texts of so many words: the text of each, its first word's number and its length.
 
     Windows start every ``STRIDE`` words, and the last one ends with the text.
     """
@@ -146,9 +147,59 @@ def window_rows(sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     owner = np.repeat(np.arange(len(sizes)), count)
     turn = np.arange(len(owner)) - np.repeat(np.cumsum(count) - count, count)
     first = np.minimum(turn * STRIDE, np.maximum(0, sizes[owner] - WINDOW))
-    inside = first + np.arange(WINDOW)[:, None]
-    real = inside < sizes[owner]
-    return owner, np.where(real, inside + (np.cumsum(sizes) - sizes)[owner], 0), real
+    return owner, first + (np.cumsum(sizes) - sizes)[owner], np.minimum(sizes[owner], WINDOW)
+
+
+def window_words(first: np.ndarray, length: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The word numbers ``(WINDOW, rows)`` of windows and which of them are real; padding has number 0."""
+    turn = np.arange(WINDOW)[:, None]
+    real = turn < length
+    return np.where(real, first + turn, 0), real
+
+
+def window_logits(w: dict, x: np.ndarray, first: np.ndarray, length: np.ndarray, rows: int = 1024) -> np.ndarray:
+    """``logits`` of windows over the words' features ``x``, both directions read in one pass.
+
+    Windows must be in the order of their words.
+    """
+    w = {k: v.astype(np.float32) for k, v in w.items()}
+    # Rows are the update, reset and new-state gates, each for both directions.
+    back = np.zeros((3, 2, HIDDEN, 2, HIDDEN), np.float32)
+    for d, way in enumerate("fb"):
+        back[:, d, :, d] = w[f"rec_{way}"].T.reshape(3, HIDDEN, HIDDEN)
+    back, both = back.reshape(6 * HIDDEN, 2 * HIDDEN), 2 * HIDDEN
+    found = np.empty(len(first), np.float32)
+    for k in range(0, len(first), rows):
+        start, size = first[k : k + rows], length[k : k + rows]
+        n, low = len(start), min(start[0], len(x) - 1)
+        gates = inputs_to_gates(w, x[low : max(low + 1, start[-1] + size[-1])].astype(np.float32))
+        at, real = window_words(start - low, size)
+        real = real.astype(np.float32)
+        states, h = np.empty((2, HIDDEN, WINDOW, n), np.float32), np.zeros((both, n), np.float32)
+        g, m = np.empty((3, 2, HIDDEN, n), np.float32), np.empty((2, 1, n), np.float32)
+        flat = g.reshape(3 * both, n)
+        for t in range(WINDOW):
+            u = WINDOW - 1 - t
+            g[:, 0] = gates[at[t], : 3 * HIDDEN].T.reshape(3, HIDDEN, n)
+            g[:, 1] = gates[at[u], 3 * HIDDEN :].T.reshape(3, HIDDEN, n)
+            m[0], m[1] = real[t], real[u]
+            old = back @ h
+            zr = flat[: 2 * both]
+            zr += old[: 2 * both]
+            zr *= 0.5
+            np.tanh(zr, out=zr)
+            zr *= 0.5
+            zr += 0.5
+            new = np.tanh(flat[2 * both :] + zr[both:] * old[2 * both :])
+            new -= h
+            new *= 1 - zr[:both]
+            new.reshape(2, HIDDEN, n)[:] *= m
+            h += new
+            states[0, :, t], states[1, :, u] = h[:HIDDEN], h[HIDDEN:]
+        states = states.reshape(both, WINDOW * n)
+        share = np.exp(w["ask"] @ np.tanh(w["pool"].T @ states)).reshape(WINDOW, n) * real
+        found[k : k + n] = (share * (w["out"] @ states).reshape(WINDOW, n)).sum(0) / np.maximum(share.sum(0), 1e-9) + w["shift"][0]
+    return found
 
 
 def fit_toxicity(texts: list[str], toxic: np.ndarray, steps: int = 250, seed: int = 3) -> ToxicityModel | None:
@@ -166,18 +217,20 @@ def fit_toxicity(texts: list[str], toxic: np.ndarray, steps: int = 250, seed: in
     known = {w: model.features(w) for w in set().union(*(split[k] for k in b))}
     sizes = np.array([len(split[k]) for k in b])
     x = np.array([known[w] for k in b for w in split[k]] or [(0.0,) * FEATURES])
-    owner, at, real = window_rows(sizes)
+    owner, first, length = text_windows(sizes)
     label, w = toxic[b].astype(float), model.weights
-    score = (x[at, 0] + x[at, 1]).clip(0).sum(0)
+    signs = np.append(0, np.cumsum((x[:, 0] + x[:, 1]).clip(0)))
+    score = signs[first + length] - signs[first]
     mean, square = ({k: np.zeros_like(v) for k, v in w.items()} for _ in range(2))
     for step in range(steps):
         if step % 50 == 0:
             if step:
-                score = np.concatenate([logits(w, inputs_to_gates(w, x[at[:, k : k + 4096]]), real[:, k : k + 4096]) for k in range(0, len(owner), 4096)])
+                score = window_logits(w, x, first, length)
             ranked = np.lexsort((score, owner))
             best = ranked[np.append(np.diff(owner[ranked]) > 0, True)]
         rows = best if len(best) <= 256 else np.random.default_rng(step).choice(best, 256, replace=False)
-        _, g = gradients(w, x[at[:, rows]] * real[:, rows, None], real[:, rows], label[owner[rows]])
+        at, real = window_words(first[rows], length[rows])
+        _, g = gradients(w, x[at] * real[..., None], real, label[owner[rows]])
         for k in w:
             mean[k], square[k] = 0.9 * mean[k] + 0.1 * g[k], 0.99 * square[k] + 0.01 * g[k] ** 2
             w[k] = w[k] - 0.02 * (mean[k] / (1 - 0.9 ** (step + 1))) / (np.sqrt(square[k] / (1 - 0.99 ** (step + 1))) + 1e-8)
@@ -214,12 +267,10 @@ class _Scorer:
             self.table = np.concatenate([self.table, np.array(self.known.new, np.float32)])
             self.known.new.clear()
         sizes = np.array([len(c) for c in codes])
-        gates = inputs_to_gates(self.model.weights, self.table[np.concatenate(codes)] if sizes.any() else np.zeros((1, FEATURES), np.float32))
-        owner, at, real = window_rows(sizes)
+        owner, first, length = text_windows(sizes)
         best = np.full(len(texts), -np.inf)
-        for k in range(0, len(owner), 2048):
-            found = logits(self.model.weights, gates[at[:, k : k + 2048]], real[:, k : k + 2048].astype(np.float32))
-            np.maximum.at(best, owner[k : k + 2048], found)
+        words = self.table[np.concatenate(codes)] if sizes.any() else np.zeros((1, FEATURES), np.float32)
+        np.maximum.at(best, owner, window_logits(self.model.weights, words, first, length))
         return sigmoid(best)
 
 

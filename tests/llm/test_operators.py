@@ -221,6 +221,32 @@ def test_network_gradients():
         assert abs((loss[0] - loss[1]) / 2e-5 - g[name][at]) < 1e-6
 
 
+def test_a_group_of_insults_counts_wherever_it_stands():
+    """Hand-set weights let the score grow with the number of insults read; the words are made up."""
+    w = {k: np.zeros_like(v, dtype=np.float32) for k, v in toxicity.new_weights().items()}
+    for d in ("f", "b"):
+        w[f"in_{d}"][0, 2 * toxicity.HIDDEN :] = 1
+        w[f"in_{d}"][0, : toxicity.HIDDEN] = -9
+        w[f"bias_{d}"][: toxicity.HIDDEN] = 12
+    w["out"][:] = 1
+    scorer = toxicity._Scorer(toxicity.ToxicityModel({"zork": 3.0}, {}, w))
+    group = ["zork", "a", "a", "a"] * 12
+    scores = scorer.score([" ".join(["a"] * k + group + ["a"] * (250 - k)) for k in range(200)])
+    odds = np.log(scores / (1 - scores))
+    assert odds.min() > 0.7 * odds.max()
+
+
+def test_windows_read_in_one_pass_equal_the_network():
+    rng = np.random.default_rng(2)
+    sizes = np.array([0, 5, 64, 65, 0, 300, 1, 0])
+    w, x = toxicity.new_weights(), rng.normal(size=(sizes.sum(), toxicity.FEATURES))
+    _, first, length = toxicity.text_windows(sizes)
+    at, real = toxicity.window_words(first, length)
+    want = toxicity.logits(w, toxicity.inputs_to_gates(w, x[at]), real.astype(float))
+    for rows in (1024, 3, 1):
+        assert np.allclose(toxicity.window_logits(w, x, first, length, rows), want, atol=1e-4)
+
+
 def test_toxic_and_language_models_on_held_out_rows(spark, data_root):
     root = os.path.join(data_root, "sf0.1")
     labels = toxicity.document_labels(spark, root).select(F.col("doc_id").alias("of"), "toxic")
