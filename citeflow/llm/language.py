@@ -78,7 +78,8 @@ class LanguageModel:
 def fit_languages(texts: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE, centroids: int = CENTROIDS) -> LanguageModel | None:
     """A model from ``(text, lang)``; rows with a null are skipped. None if no text is left.
 
-    The centroids are fitted on at most about ``per_language`` texts of each language.
+    The centroids are fitted on about ``per_language`` different texts of each language at most, and on
+    all of them if there are no more.
     """
     texts = texts.where("text is not null and lang is not null").select("text", "lang")
 
@@ -96,9 +97,12 @@ def fit_languages(texts: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE, cen
     if not found[BINS]:
         return None
     idf = np.log((1 + found[BINS]) / (1 + found[:BINS])) + 0.1
-    sizes = texts.groupBy("lang").count().withColumnRenamed("lang", "of_lang")
-    drawn = F.pmod(F.xxhash64("text"), F.lit(1 << 30)) * F.col("count") < F.lit(per_language * (1 << 30))
-    sample = texts.join(F.broadcast(sizes), texts.lang == sizes.of_lang).where(drawn).select("text", "lang")
+    # Copies share their rank, so each text counts once, however often it occurs.
+    ranked = texts.withColumn("hash", F.xxhash64("text")).withColumn("rank", F.pmod("hash", F.lit(1 << 30)))
+    sizes = ranked.select(F.col("lang").alias("of_lang"), "hash", "rank").distinct().groupBy("of_lang").agg(F.count(F.lit(1)).alias("count"), F.min("rank").alias("least"))
+    # The text of least rank is always drawn, so that no language is left out.
+    drawn = (F.col("rank") * F.col("count") < F.lit(per_language * (1 << 30))) | (F.col("rank") == F.col("least"))
+    sample = ranked.join(F.broadcast(sizes), F.col("lang") == F.col("of_lang")).where(drawn).select("text", "lang").distinct()
 
     def vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in pieces(batches, rows=PIECE_ROWS):

@@ -265,6 +265,14 @@ def test_texts_without_letters_have_no_language(spark, docs):
     assert {rows[k]["lang_pred"] for k in (80, 81, 82, 83)} == {"und"} and rows[84]["lang_pred"] != "und"
 
 
+def test_languages_of_few_texts_with_many_copies_are_learned(spark):
+    """Made-up texts: each language has a single one, copied more often than texts are drawn."""
+    texts = {f"l{k}": " ".join(chr(97 + k) + c + chr(98 + k) for c in "aeiou") for k in range(8)}
+    rows = spark.createDataFrame(list(texts.items()), "lang string, text string").crossJoin(spark.range(50)).select("text", "lang")
+    model = language.fit_languages(rows, per_language=5)
+    assert sorted(model.languages) == sorted(texts)
+
+
 def test_empty_tables(spark, scratch_dir):
     none = documents(spark, []).limit(0)
     byte, word, piece = map(encoding.tokenizer_file, ("byte_bpe_50k.json", "word_bpe_49k.json", "piece_bpe_32k.model"))
