@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Hashable, Iterator
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
@@ -13,6 +14,21 @@ from pyspark.sql import functions as F
 PIECE_BYTES = 4 << 20
 
 
+_held: dict[Hashable, Any] = {}
+
+
+def worker_value(key: Hashable, make: Callable[[], Any]) -> Any:
+    """What ``make`` returned for ``key`` in this Python worker.
+
+    Workers live on from one job to the next. Only the latest key's value is held, so that the memories of
+    several operators never add up.
+    """
+    if key not in _held:
+        _held.clear()
+        _held[key] = make()
+    return _held[key]
+
+
 def documents(spark: SparkSession, root: str) -> DataFrame:
     """The ``documents`` table of a data folder."""
     return spark.read.parquet(f"{root.rstrip('/')}/documents.parquet")
