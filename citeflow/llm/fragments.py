@@ -10,28 +10,14 @@ are special strings. Fragments repeat much more than texts, and each worker reme
 from __future__ import annotations
 
 import hashlib
-import json
-import os
-import re
-from collections.abc import Callable, Iterator
-from itertools import repeat
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from citeflow.llm.batches import documents, id_text, pieces, text_buffer, worker_value
-from citeflow.llm.encoding import tokenizer_file
-
-# What a worker's memory of fragments may take, and the longest fragment worth keeping.
-MEMORY_BYTES = 100 << 20
-KEPT_BYTES = 64
-# Python objects and table rows around each remembered fragment.
-ENTRY_BYTES = 220
-WIDE_SPACE = re.compile(rb"\xc2[\x85\xa0]|\xe1\x9a\x80|\xe2\x80[\x80-\x8a\xa8\xa9\xaf]|\xe2\x81\x9f|\xe3\x80\x80")
-ASCII_SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
-ASCII_WORD = np.isin(np.arange(256), [*range(48, 58), *range(65, 91), *range(97, 123)])
-APOSTROPHE = 39
+from citeflow.llm.encoding import APOSTROPHE, ASCII_DIGIT, ASCII_LETTER, FragmentMemory, gather, load_tokenizer, special_strings, tokenizer_file, white_space
 
 
 def byte_letters() -> dict[str, int]:
@@ -44,81 +30,15 @@ def byte_letters() -> dict[str, int]:
     return {chr(b): b for b in plain} | {chr(256 + k): b for k, b in enumerate(rest)}
 
 
-class FragmentMemory:
-    """The ids of fragments by ``encode``; those used again are remembered, the least used forgotten when full."""
-
-    def __init__(self, encode: Callable[[list[str]], list[list[int]]], most_bytes: int = MEMORY_BYTES):
-        self.encode, self.most = encode, most_bytes // ENTRY_BYTES
-        self.slots: dict[bytes, int] = {}
-        self.ids, self.starts, self.sizes, self.uses = np.zeros(0, np.uint32), np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.int64)
-        self.once = np.zeros(1 << 22, bool)
-
-    def _forget(self) -> None:
-        """Keep the more used half."""
-        keep = np.sort(np.argsort(-self.uses, kind="stable")[: self.most // 2])
-        names = list(self.slots)
-        self.slots = {names[k]: n for n, k in enumerate(keep.tolist())}
-        sizes = self.sizes[keep]
-        stops = np.cumsum(sizes)
-        self.ids = self.ids[np.repeat(self.starts[keep] - stops + sizes, sizes) + np.arange(stops[-1] if len(stops) else 0)]
-        self.starts, self.sizes, self.uses = stops - sizes, sizes, self.uses[keep] // 2
-        self.once[:] = False
-
-    def look_up(self, fragments: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """All ids of ``fragments`` (binary) in order, and how many each fragment has."""
-        coded = fragments.dictionary_encode()
-        place, names = coded.indices.to_numpy(), coded.dictionary.to_pylist()
-        used = np.bincount(place, minlength=len(names))
-        slot = np.fromiter(map(self.slots.get, names, repeat(-1)), np.int64, len(names))
-        new = np.flatnonzero(slot < 0)
-        found = [names[k] for k in new.tolist()]
-        ids = self.encode([n.decode() for n in found]) if found else []
-        fresh = np.fromiter(map(len, ids), np.int64, len(ids))
-        at = len(self.ids) + np.cumsum(fresh) - fresh
-        pool = np.concatenate([self.ids, np.fromiter((x for one in ids for x in one), np.uint32, int(fresh.sum()))])
-        starts, sizes = np.empty(len(names), np.int64), np.empty(len(names), np.int64)
-        old = slot >= 0
-        starts[old], sizes[old], starts[new], sizes[new] = self.starts[slot[old]], self.sizes[slot[old]], at, fresh
-        self.uses += np.bincount(slot[old], used[old], len(self.uses)).astype(np.int64)
-        self._remember(found, used[new], pool, at, fresh)
-        each = sizes[place]
-        stops = np.cumsum(each)
-        return pool[np.repeat(starts[place] - stops + each, each) + np.arange(stops[-1] if len(stops) else 0)], each
-
-    def _remember(self, found: list[bytes], used: np.ndarray, pool: np.ndarray, at: np.ndarray, sizes: np.ndarray) -> None:
-        # A fragment met once leaves a mark only; with the second meeting it is worth its place.
-        marks = np.fromiter(map(hash, found), np.int64, len(found)) & (len(self.once) - 1)
-        keep = (used > 1) | self.once[marks]
-        self.once[marks] = True
-        keep = [k for k in np.flatnonzero(keep).tolist() if len(found[k]) <= KEPT_BYTES]
-        if not keep:
-            return
-        self.slots.update(zip([found[k] for k in keep], range(len(self.slots), len(self.slots) + len(keep))))
-        own = sizes[keep]
-        stops = np.cumsum(own)
-        self.starts = np.concatenate([self.starts, len(self.ids) + stops - own])
-        self.ids = np.concatenate([self.ids, pool[np.repeat(at[keep] - stops + own, own) + np.arange(stops[-1])]])
-        self.sizes, self.uses = np.concatenate([self.sizes, own]), np.concatenate([self.uses, used[keep]])
-        if len(self.slots) > self.most:
-            self._forget()
-
-
 class FragmentCoder:
     """Encodes and decodes texts with a byte-level BPE ``tokenizers`` file."""
 
     def __init__(self, path: str):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        import tokenizers
-
-        self.library = tokenizers.Tokenizer.from_file(path)
-        self.library.no_truncation()
-        self.library.no_padding()
-        form = json.loads(self.library.to_str())
+        self.library, form = load_tokenizer(path)
         kind = form["pre_tokenizer"] or {}
         if kind.get("type") != "ByteLevel" or not kind.get("use_regex") or kind.get("add_prefix_space") or form["normalizer"]:
             raise ValueError(f"{path} is not a byte-level tokenizer without a normalizer")
-        special = [t["content"].encode() for t in form["added_tokens"]]
-        self.special = re.compile(b"|".join(map(re.escape, special))) if special else None
+        self.special = special_strings(form)
         letters = byte_letters()
         tokens: dict[int, bytes] = {}
         self.apart = np.ones((256, 256), bool)
@@ -133,18 +53,15 @@ class FragmentCoder:
         self.token_starts = np.cumsum(self.token_sizes) - self.token_sizes
         self.token_bytes = np.frombuffer(b"".join(listed), np.uint8)
         self.apart[:, 0x80:0xC0] = False  # inside a character
-        self.apart[~ASCII_WORD, APOSTROPHE] = False  # the fragment could begin like "'s"
-        self.memory = FragmentMemory(self._encode_each)
-
-    def _encode_each(self, texts: list[str]) -> list[list[int]]:
-        return [e.ids for k in range(0, len(texts), 20_000) for e in self.library.encode_batch_fast(texts[k : k + 20_000], add_special_tokens=False)]
+        self.apart[~(ASCII_LETTER | ASCII_DIGIT), APOSTROPHE] = False  # the fragment could begin like "'s"
+        edge = np.array([t[:1] == b" " for t in listed])
+        # Words with their leading space are split from each other without more between them.
+        self.memory = FragmentMemory(self.library, lambda word: word[:1] == b" " and word[1:].isalpha(), b"", edge)
 
     def cuts(self, raw: np.ndarray) -> np.ndarray:
         """Whether ``raw`` may be cut before each byte but the first; texts must be cut from each other besides."""
         data = raw.tobytes()
-        space = ASCII_SPACE[raw]
-        for m in WIDE_SPACE.finditer(data):
-            space[m.start() : m.end()] = True
+        space = white_space(raw, data)
         cut = self.apart[raw[:-1], raw[1:]]
         # White space is one run for the splitter, and a longer run gives its last character to the next word.
         inside = space[:-1] & space[1:]
@@ -163,15 +80,14 @@ class FragmentCoder:
         begins = np.concatenate([[True], self.cuts(raw)])
         begins[at[:-1][at[:-1] < len(raw)]] = True
         bounds = np.append(np.flatnonzero(begins), len(raw))
-        fragments = pa.Array.from_buffers(pa.binary(), len(bounds) - 1, [None, pa.py_buffer(bounds.astype(np.int32)), pa.py_buffer(raw)])
-        ids, sizes = self.memory.look_up(fragments)
+        ids, sizes = self.memory.look_up(raw, bounds)
         return ids, np.append(0, np.cumsum(sizes))[np.searchsorted(bounds, at)]
 
     def decode(self, ids: np.ndarray, at: np.ndarray) -> list[bytes]:
         """The UTF-8 text of each run ``ids[at[k]:at[k + 1]]``; bytes that form no character become U+FFFD."""
         sizes = self.token_sizes[ids]
         stops = np.append(0, np.cumsum(sizes))
-        raw = self.token_bytes[np.repeat(self.token_starts[ids] - stops[:-1], sizes) + np.arange(stops[-1])].tobytes()
+        raw = gather(self.token_bytes, self.token_starts[ids], sizes).tobytes()
         texts = [raw[a:b] for a, b in zip(stops[at[:-1]].tolist(), stops[at[1:]].tolist())]
         return [t if t.isascii() else t.decode("utf-8", "replace").encode() for t in texts]
 

@@ -98,7 +98,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int, end_id: int = 0
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = word_encoder(tokenizer, end_id)
         for batch in pieces(batches):
-            ids, at = encoder.encode(batch.column("text").to_pylist())
+            ids, at = encoder.encode(batch.column("text"))
             cuts = -(-np.diff(at) // capacity)
             owner = np.repeat(np.arange(len(cuts)), cuts)
             piece = np.arange(len(owner)) - np.repeat(np.cumsum(cuts) - cuts, cuts)

@@ -18,8 +18,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from citeflow.functions.joins import bounded_broadcast
 from citeflow.llm.batches import binary_array, documents, id_text, pieces
-from citeflow.llm.encoding import tokenizer_file, word_encoder
+from citeflow.llm.encoding import tokenizer_file, with_end
+from citeflow.llm.fragments import fragment_coder
 from citeflow.session import work_dir
 
 SHARD_SCHEMA = "doc_ids array<long>, lengths array<long>, ranks binary, control binary, data binary"
@@ -68,10 +70,10 @@ def write_shards(docs: DataFrame, tokenizer: str, path: str, end_id: int = 0, sh
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = word_encoder(tokenizer, end_id)
+        coder = fragment_coder(tokenizer)
         doc_ids, lengths, held, total = [], [], [], 0
         for batch in pieces(batches):
-            ids, at = encoder.encode(batch.column("text").to_pylist())
+            ids, at = with_end(*coder.encode(batch.column("text")), end_id)
             doc_ids += batch.column("doc_id").to_pylist()
             lengths += np.diff(at).tolist()
             held.append(ids)
@@ -109,7 +111,8 @@ def read_shards(spark: SparkSession, path: str) -> DataFrame:
                     "doc_id": row["doc_ids"].values, "start": pa.array(row["before"].as_py() + stops - lengths),
                     "n_tokens": pa.array(lengths), "ids": binary_array(ids.astype("<u4"), np.concatenate([[0], stops]))})
 
-    return rows.join(at, ["file", "block"]).drop("file", "block").mapInArrow(run, "doc_id long, start long, n_tokens long, ids binary")
+    # The shards are large and their places small, so only the places should move.
+    return rows.join(bounded_broadcast(at), ["file", "block"]).drop("file", "block").mapInArrow(run, "doc_id long, start long, n_tokens long, ids binary")
 
 
 def token_shards(spark: SparkSession, root: str, tokenizer: str | None = None) -> DataFrame:

@@ -10,7 +10,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from citeflow.llm import fragments
+from citeflow.llm import encoding, fragments
 
 SCRAPS = ["a", "s", "re", "ll", "'", "'s", "’", " ", "  ", "\n", "\n\n", "\t", "é", "ß", "漢", "　", " ", "\x85", "\x1c", ".", "!!", "--", "12", "７",
           "²", "<|endoftext|>", "<|", "|>", "Zxq", "\r\n", " ", "😀", "á", "​", "\0"]
@@ -28,11 +28,11 @@ def library(tokenizer):
     return tokenizers.Tokenizer.from_file(tokenizer)
 
 
-@pytest.mark.parametrize("most_bytes", [fragments.MEMORY_BYTES, 40 * fragments.ENTRY_BYTES])
+@pytest.mark.parametrize("most_bytes", [encoding.MEMORY_BYTES, 40 * encoding.ENTRY_BYTES])
 def test_fragments_encode_like_whole_texts(tokenizer, library, most_bytes):
     rnd = random.Random(1)
     coder = fragments.FragmentCoder(tokenizer)
-    coder.memory.most = most_bytes // fragments.ENTRY_BYTES
+    coder.memory.most = most_bytes // encoding.ENTRY_BYTES
     for _ in range(8):
         texts = ["".join(rnd.choices(SCRAPS, k=rnd.randint(0, 12))) for _ in range(2500)]
         ids, at = coder.encode(pa.array(texts))

@@ -109,11 +109,10 @@ def test_repeated_strings_are_removed_exactly(docs, texts, length, monkeypatch):
 
 
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
-def test_word_encoder_equals_the_library(texts, name, monkeypatch):
-    monkeypatch.setattr(encoding, "PART_CHARS", 100)
+def test_word_encoder_equals_the_library(texts, name):
     encoder = encoding.WordEncoder(encoding.tokenizer_file(name))
     rnd = random.Random(2)
-    bits = ["a", "É", " ", "  ", "\n", "'s", "12", ".", "<|endoftext|>", "\x85", "　", "Σ", "\x1c", "漢", "\0"]
+    bits = ["a", "́", "<|ENDOFTEXT|>", "É", " ", "  ", "\n", "'s", "12", ".", "<|endoftext|>", "\x85", "　", "Σ", "\x1c", "漢", "\0"]
     texts = [t or "" for t in texts] + ["".join(rnd.choices(bits, k=rnd.randint(0, 12))) for _ in range(2000)]
     ids, at = encoder.encode(texts)
     want = [e.ids + [0] for e in encoder.library.encode_batch(texts, add_special_tokens=False)]
