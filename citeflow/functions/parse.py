@@ -15,6 +15,11 @@ INTEGER_PATTERN = r"\A[+-]?[0-9]+\z"
 # A patent number that starts a data line: digits and nothing else.
 DIGITS_PATTERN = r"\A[0-9]+\z"
 
+# Characters with a meaning of their own in a pattern.
+REGEX_SIGNS = "\\^$.|?*+()[]{}"
+
+FULL_WIDTH_DIGITS = "０１２３４５６７８９"
+
 PATENT_EPOCH = "1960-01-01"
 
 
@@ -45,10 +50,22 @@ def citation_parts(value: Column | str = "value", sep: str = ",") -> tuple[Colum
     Without one the whole line is ``citing`` and ``cited`` is ``''``. Later
     separators stay in ``cited``. Nothing is trimmed or unquoted.
     """
-    parts = F.split(_col(value), "\\Q" + sep + "\\E", 2)
+    # Java splits at one plain character without compiling a pattern for every line.
+    pattern = sep if len(sep) == 1 and sep not in REGEX_SIGNS else "\\" + sep if len(sep) == 1 else "\\Q" + sep + "\\E"
+    parts = F.split(_col(value), pattern, 2)
     return F.get(parts, 0), F.coalesce(F.get(parts, 1), F.lit(""))
 
 
+def loose_citation_parts(value: Column | str = "value") -> Column:
+    """The parts of a badly written citation line, empty ones left out.
+
+    Double quotes are deleted, full-width digits read as ASCII ones, and any run
+    of commas, semicolons and Unicode white space separates.
+    """
+    plain = F.translate(_col(value), FULL_WIDTH_DIGITS + '"', "0123456789")
+    return F.filter(F.split(plain, r"[,;\p{IsWhite_Space}]+"), lambda part: part != "")
+
+
 def patent_field_array(value: Column | str = "value") -> Column:
     """The comma-separated fields of a patent line.
 

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from citeflow.functions import sql
+from citeflow.functions.joins import bounded_broadcast
 from citeflow.functions.text import cluster_key, norm_name
 from citeflow.operators.citations import ranked_rows
 from citeflow.operators.graph import connected_components
@@ -150,3 +151,32 @@ FROM ({sql.VALID_EDGES}) e JOIN ({sql.PATENT_ATTRIBUTES}) x ON x.patent = e.citi
 JOIN ({sql.PATENT_ATTRIBUTES}) y ON y.patent = e.cited
 WHERE x.assignee IS NOT NULL AND y.assignee IS NOT NULL GROUP BY e.citing
 """
+
+
+# What assignees can learn from each other.
+
+def assignee_spillovers(attrs: DataFrame) -> DataFrame:
+    """``(assignee, n_patents, spillover_pool)``: all other assignees' patents, weighted by how close their classes are.
+
+    Closeness is the cosine between two assignees' patents per class, so the sum over all pairs can be taken class by
+    class: every assignee adds its share of a class times its patents, and each then leaves out its own part. No pairs
+    are formed. Assignees that share no class with another have no row.
+    """
+    held = attrs.where(F.col("assignee").isNotNull() & F.col("nclass").isNotNull()).groupBy("assignee", "nclass").agg(F.count(F.lit(1)).alias("x"))
+    held = materialize(held, "patents_by_class")
+    sizes = held.groupBy("assignee").agg(F.sum("x").alias("n_patents"), F.sqrt(F.sum(F.col("x") * F.col("x").cast("double"))).alias("length"))
+    shares = held.join(sizes, "assignee").withColumn("share", F.col("x") / F.col("length")).withColumn("part", F.col("share") * F.col("n_patents"))
+    shares = materialize(shares, "class_shares")
+    pools = shares.groupBy("nclass").agg(F.sum("part").alias("pool"), F.count(F.lit(1)).alias("n")).where("n > 1").select(F.col("nclass").alias("of_class"), "pool")
+    near = shares.join(bounded_broadcast(pools), F.col("nclass") == F.col("of_class"))
+    return near.groupBy("assignee").agg(F.first("n_patents").alias("n_patents"), F.sum(F.col("share") * (F.col("pool") - F.col("part"))).alias("spillover_pool"))
+
+
+ASSIGNEE_SPILLOVERS_SQL = f"""
+WITH x AS (SELECT assignee, nclass, CAST(count(*) AS DOUBLE) AS x FROM ({sql.PATENT_ATTRIBUTES})
+           WHERE assignee IS NOT NULL AND nclass IS NOT NULL GROUP BY 1, 2),
+s AS (SELECT assignee, CAST(sum(x) AS BIGINT) AS n, sum(x * x) AS sq FROM x GROUP BY 1),
+near AS (SELECT a.assignee AS i, b.assignee AS j, sum(a.x * b.x) AS dot FROM x a JOIN x b ON a.nclass = b.nclass AND a.assignee <> b.assignee GROUP BY 1, 2)
+SELECT i AS assignee, any_value(si.n) AS n_patents, sum(dot / sqrt(si.sq * sj.sq) * sj.n) AS spillover_pool
+FROM near JOIN s si ON si.assignee = i JOIN s sj ON sj.assignee = j GROUP BY i
+"""

@@ -152,13 +152,12 @@ def category_model(edges: DataFrame, cats: DataFrame) -> tuple[DataFrame, DataFr
     counts = votes.groupBy(F.col("own").alias("cat"), "side", F.col("cat").alias("ncat")).agg(F.sum("votes").alias("n"))
     # Every combination takes part, also those that were never seen.
     cats_list = [r["cat"] for r in n_cats.collect()]
-    k = len(cats_list)
     grid = prior.select("cat", F.explode(F.array(F.lit("cites"), F.lit("cited_by"))).alias("side"))
     grid = grid.select("cat", "side", F.explode(F.array(*map(F.lit, cats_list))).alias("ncat"))
     smoothed = grid.join(counts, ["cat", "side", "ncat"], "left").withColumn("n", F.coalesce("n", F.lit(0)) + 1)
     sums = smoothed.groupBy("cat", "side").agg(F.sum("n").alias("t"))
     likelihood = smoothed.join(sums, ["cat", "side"]).select(
-        "cat", "side", "ncat", F.log(F.col("n") / (F.col("t") + F.lit(k))).alias("log_p"))
+        "cat", "side", "ncat", F.log(F.col("n") / F.col("t")).alias("log_p"))
     return bounded_broadcast(prior, 1000), bounded_broadcast(likelihood, 100_000)
 
 

@@ -10,6 +10,9 @@
   newest line wins. Each merge writes a new committed version, so a reader
   never sees a half-written table and a rerun on the same input changes
   nothing.
+* ``recovered_citations`` reads rejected lines that are only badly written. An
+  incremental run with ``REPAIRED_TABLES`` adds them to the edge table, each
+  line once however often the run is repeated.
 * ``file_load_audit`` and ``duplicate_loads`` describe what was delivered.
 """
 
@@ -19,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citeflow.functions import sql
-from citeflow.functions.parse import citation_parts, positive_id
+from citeflow.functions.parse import citation_parts, loose_citation_parts, positive_id
 from citeflow.operators.cleaning import citation_quarantine, citation_reason, patent_reason
 from citeflow.operators.current import candidate_lines, newest_per_patent, typed_fields, RECORD_COLUMNS
 from citeflow.plans import storage
@@ -44,7 +47,37 @@ def load_citation_edges(lines: DataFrame, edges_path: str, quarantine_path: str)
     citation_quarantine(lines).write.mode("errorifexists").parquet(quarantine_path)
 
 
-# Incremental edge loads.
+# Lines that are only badly written.
+
+def _loose_ids(lines: DataFrame) -> DataFrame:
+    """The rejected lines with ``citing`` and ``cited`` where two patent numbers can still be told from them."""
+    parts = loose_citation_parts("value")
+    ids = [F.when(F.size(parts) == 2, positive_id(F.get(parts, k))) for k in (0, 1)]
+    found = citation_quarantine(lines).select("*", ids[0].alias("citing"), ids[1].alias("cited"))
+    both = F.col("citing").isNotNull() & F.col("cited").isNotNull()
+    return found.withColumn("recovered", both)
+
+
+def recovered_citations(lines: DataFrame) -> DataFrame:
+    """``(citing, cited, src_file, loaded_at, value)`` of rejected lines with exactly two patent numbers, repeats kept.
+
+    Quotes, full-width digits, other separators and spaces are forgiven; a third part or a number out of range is not.
+    """
+    return _loose_ids(lines).where("recovered").select("citing", "cited", "src_file", "loaded_at", "value")
+
+
+def unrecovered_lines(lines: DataFrame) -> DataFrame:
+    """The rejected lines that :func:`recovered_citations` can't read either, with the reason."""
+    return _loose_ids(lines).where("not recovered").select("src_file", "loaded_at", "value", "reason")
+
+
+def edges_with_recovered(lines: DataFrame) -> DataFrame:
+    return typed_edges(lines).unionByName(recovered_citations(lines).select(*EDGE_COLUMNS))
+
+
+# Incremental edge loads. A run writes these tables; another set of them may be given.
+EDGE_TABLES = {"edges": typed_edges, "quarantine": citation_quarantine}
+REPAIRED_TABLES = {"edges": edges_with_recovered, "recovered": recovered_citations, "quarantine": unrecovered_lines}
 
 def _runs(spark: SparkSession, root: str) -> list[dict]:
     return storage.committed(spark, f"{root}/_runs")
@@ -56,13 +89,15 @@ def committed_mark(spark: SparkSession, root: str):
     return max(marks) if marks else None
 
 
-def edge_load_run(spark: SparkSession, lines: DataFrame, root: str, upto=None, stop_before_commit: bool = False) -> int:
+def edge_load_run(spark: SparkSession, lines: DataFrame, root: str, upto=None, stop_before_commit: bool = False,
+                  tables=None) -> int:
     """One incremental run into the edge table under ``root``; returns rows appended.
 
     Takes lines with ``loaded_at`` after the committed mark (and at most
     ``upto`` when given, so lines with one load time stay in one run). With
     ``stop_before_commit`` the run writes its rows but not its commit, as a
-    run killed at that point would.
+    run killed at that point would. ``tables`` names what is written and how it
+    is made from the lines, ``EDGE_TABLES`` or ``REPAIRED_TABLES``.
     """
     runs = _runs(spark, root)
     number = (max(r["run"] for r in runs) + 1) if runs else 1
@@ -78,8 +113,8 @@ def edge_load_run(spark: SparkSession, lines: DataFrame, root: str, upto=None, s
         return 0
     todo = todo.where(F.col("loaded_at") <= F.lit(new_mark).cast("timestamp"))
     folder = storage.attempt_name(f"run={number:06d}")
-    typed_edges(todo).write.parquet(f"{root}/edges/{folder}")
-    citation_quarantine(todo).write.parquet(f"{root}/quarantine/{folder}")
+    for part, rows in (tables or EDGE_TABLES).items():
+        rows(todo).write.parquet(f"{root}/{part}/{folder}")
     if stop_before_commit:
         return -1
     appended = spark.read.parquet(f"{root}/edges/{folder}").count()
@@ -96,6 +131,7 @@ def _committed_table(spark: SparkSession, root: str, part: str, schema: str) ->
 
 
 EDGE_SCHEMA = "citing bigint, cited bigint, src_file string, loaded_at timestamp"
+RECOVERED_SCHEMA = "citing bigint, cited bigint, src_file string, loaded_at timestamp, value string"
 QUARANTINE_SCHEMA = "src_file string, loaded_at timestamp, value string, reason string"
 
 
@@ -104,6 +140,11 @@ def committed_edges(spark: SparkSession, root: str) -> DataFrame:
     return _committed_table(spark, root, "edges", EDGE_SCHEMA)
 
 
+def committed_recovered(spark: SparkSession, root: str) -> DataFrame:
+    """The citations that committed runs with ``REPAIRED_TABLES`` recovered."""
+    return _committed_table(spark, root, "recovered", RECOVERED_SCHEMA)
+
+
 def committed_quarantine(spark: SparkSession, root: str) -> DataFrame:
     return _committed_table(spark, root, "quarantine", QUARANTINE_SCHEMA)
 
@@ -207,6 +248,15 @@ SELECT CAST({sql.int32(sql.CITING)} AS BIGINT) AS citing, CAST({sql.int32(sql.CI
 FROM cite_lines WHERE {sql.int32(sql.CITING)} > 0 AND {sql.int32(sql.CITED)} > 0
 """
 
+_WHITE = "\\t\\n\\x0b\\f\\r \\x{85}\\x{a0}\\x{1680}\\x{2000}-\\x{200a}\\x{2028}\\x{2029}\\x{202f}\\x{205f}\\x{3000}"
+
+REPAIR_CITATIONS_SQL = f"""
+SELECT CAST({sql.int32('parts[1]')} AS BIGINT) AS citing, CAST({sql.int32('parts[2]')} AS BIGINT) AS cited, src_file, loaded_at, value
+FROM (SELECT *, list_filter(regexp_split_to_array(translate(value, '０１２３４５６７８９"', '0123456789'), '[,;{_WHITE}]+'), lambda x: x <> '') AS parts
+      FROM cite_lines WHERE ({_REASON_CITE}) IS NOT NULL)
+WHERE len(parts) = 2 AND {sql.int32('parts[1]')} > 0 AND {sql.int32('parts[2]')} > 0
+"""
+
 FILE_LOAD_AUDIT_SQL = f"""
 SELECT source, src_file, count(*) AS n_lines, sum(CASE WHEN rejected THEN 1 ELSE 0 END)::BIGINT AS n_rejected,
        count(*) - count(DISTINCT (src_file, loaded_at, value)) AS n_repeats,

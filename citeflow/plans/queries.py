@@ -16,7 +16,10 @@ from citeflow.operators import citations as C
 from citeflow.operators import cleaning as K
 from citeflow.operators import current as R
 from citeflow.operators import graph as G
+from citeflow.operators import history as H
+from citeflow.operators import impact as I
 from citeflow.operators import linked as L
+from citeflow.operators import measures as MS
 from citeflow.operators import models as M
 from citeflow.operators import pairs as PR
 from citeflow.operators import patents as P
@@ -232,6 +235,21 @@ def top_cited_per_country(spark: SparkSession, root: str) -> DataFrame:
     return L.top_cited_per_country(_edges(spark, root), _attrs(spark, root))
 
 
+def citation_half_life(spark: SparkSession, root: str) -> DataFrame:
+    return I.citation_half_life(_edges(spark, root), _attrs(spark, root))
+
+
+def patent_disruption(spark: SparkSession, root: str) -> DataFrame:
+    return I.patent_disruption(_graph(spark, root), _attrs(spark, root))
+
+
+def fill_patent_measures(spark: SparkSession, root: str) -> DataFrame:
+    """Write the completed patent file under the checkpoint folder; returns its measures."""
+    measures = materialize(MS.patent_measures(_edges(spark, root), _attrs(spark, root)), "patent_measures")
+    MS.completed_lines(T.patent_lines(spark, root), measures).write.text(work_dir(spark, "completed_patents"))
+    return measures
+
+
 # Loads and audits. These write their tables under a fresh folder of the
 # session's checkpoint directory and return what was written.
 
@@ -254,6 +272,19 @@ def incremental_edge_load(spark: SparkSession, root: str) -> DataFrame:
     return LD.committed_edges(spark, out)
 
 
+def repair_citations(spark: SparkSession, root: str) -> DataFrame:
+    """Load the citation lines, badly written ones included; returns the recovered citations."""
+    lines = T.cite_lines(spark, root)
+    out = work_dir(spark, "repaired_edges")
+    LD.edge_load_run(spark, lines, out, tables=LD.REPAIRED_TABLES)
+    return LD.committed_recovered(spark, out)
+
+
+def patent_record_history(spark: SparkSession, root: str) -> DataFrame:
+    """Write every version of each patent's record and return the table."""
+    return materialize(H.record_history(T.patent_lines(spark, root)), "patent_history")
+
+
 def upsert_patents(spark: SparkSession, root: str) -> DataFrame:
     """Merge correction files first and yearly files after, into a fresh target."""
     from pyspark.sql import functions as F
@@ -381,6 +412,10 @@ def assignee_self_citation_share(spark: SparkSession, root: str) -> DataFrame:
     return AS.assignee_self_citation_share(_edges(spark, root), _attrs(spark, root))
 
 
+def assignee_spillovers(spark: SparkSession, root: str) -> DataFrame:
+    return AS.assignee_spillovers(_attrs(spark, root))
+
+
 def assignee_name_clustering(spark: SparkSession, root: str) -> DataFrame:
     return AS.assignee_clusters(T.assignee_names(spark, root), _attrs(spark, root))
 

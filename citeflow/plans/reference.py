@@ -9,7 +9,10 @@ from citeflow.operators import assignees as AS
 from citeflow.operators import citations as C
 from citeflow.operators import cleaning as K
 from citeflow.operators import current as R
+from citeflow.operators import history as H
+from citeflow.operators import impact as I
 from citeflow.operators import linked as L
+from citeflow.operators import measures as MS
 from citeflow.operators import patents as P
 from citeflow.operators import trends as TR
 from citeflow.plans import loads as LD
@@ -66,5 +69,10 @@ REFERENCE_SQL = {
     "assignee_patent_counts": AS.ASSIGNEE_PATENT_COUNTS_SQL,
     "top_assignees_by_citations": AS.TOP_ASSIGNEES_BY_CITATIONS_SQL,
     "assignee_self_citation_share": AS.ASSIGNEE_SELF_CITATION_SHARE_SQL,
+    "assignee_spillovers": AS.ASSIGNEE_SPILLOVERS_SQL,
+    "citation_half_life": I.CITATION_HALF_LIFE_SQL,
+    "fill_patent_measures": MS.FILL_PATENT_MEASURES_SQL,
+    "patent_record_history": H.PATENT_RECORD_HISTORY_SQL,
+    "repair_citations": LD.REPAIR_CITATIONS_SQL,
     **STREAM_REFERENCE_SQL,
 }
