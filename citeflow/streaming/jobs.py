@@ -15,6 +15,9 @@ the newest row per key (``latest_per_key``).
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -283,6 +286,48 @@ def weekly_table(spark: SparkSession, counts_out: str, late_out: str) -> DataFra
     return both.groupBy("week_start").agg(F.sum("n_on_time").alias("n_on_time"), F.sum("n_late").alias("n_late"))
 
 
+# Patents per assignee, corrections included.
+
+ASSIGNEE_CHANGE_SCHEMA = "assignee bigint, change bigint"
+OWNER_STATE_SCHEMA = "loaded_at timestamp, value string, assignee bigint"
+
+
+def _owner_changes(key: tuple, parts, state) -> Iterator[pd.DataFrame]:
+    """Takes the patent from its old assignee and gives it to the new one if a newer line says so."""
+    newest = before = state.get if state.exists else None
+    for part in parts:
+        for loaded_at, value, assignee in zip(part["loaded_at"], part["value"], part["assignee"]):
+            line = (loaded_at.to_pydatetime(), value, None if pd.isna(assignee) else int(assignee))
+            # Python orders texts by code points, which is their order by UTF-8 bytes.
+            if newest is None or line[:2] > newest[:2]:
+                newest = line
+    if newest != before:
+        state.update(newest)
+    old, new = before and before[2], newest[2]
+    if old != new:
+        yield pd.DataFrame([(a, n) for a, n in ((old, -1), (new, 1)) if a is not None], columns=["assignee", "change"])
+
+
+def stream_assignee_patent_counts(lines: DataFrame, checkpoint: str, out: str, until_done: bool = True) -> StreamingQuery:
+    """How each batch of patent lines changes the number of patents per assignee.
+
+    The state holds each patent's current line. A corrected line that names another assignee moves the patent,
+    so counts can fall; older and repeated lines change nothing.
+    """
+    fields = patent_field_array("value")
+    told = candidate_lines(lines).select("patent", "loaded_at", "value", int32(field(fields, 6)).cast("bigint").alias("assignee"))
+    changes = told.groupBy("patent").applyInPandasWithState(_owner_changes, ASSIGNEE_CHANGE_SCHEMA, OWNER_STATE_SCHEMA, "update", "NoTimeout")
+    summed = lambda df: df.groupBy("assignee").agg(F.sum("change").alias("change")).where("change <> 0")
+    writer = changes.writeStream.outputMode("update").foreachBatch(lambda df, e: _write_epoch(summed(df), out, e))
+    return _run(writer, checkpoint, until_done)
+
+
+def assignee_count_table(spark: SparkSession, out: str) -> DataFrame:
+    """``(assignee, n_patents)`` after all batches published so far, without assignees that have lost all patents."""
+    changes = _published(spark, out, ASSIGNEE_CHANGE_SCHEMA)
+    return changes.groupBy("assignee").agg(F.sum("change").alias("n_patents")).where("n_patents > 0")
+
+
 # Reference statements for the final state of each stream, over the whole tables.
 def _reference_statements() -> dict[str, str]:
     from citeflow.functions import sql
@@ -301,7 +346,9 @@ FROM (SELECT CAST(date_trunc('week', DATE '1960-01-01' + {day}) AS DATE) AS week
       WHERE {sql.int32(sql.patent_field(0))} > 0 AND {day} IS NOT NULL)
 GROUP BY week_start
 """
+    owners = f"SELECT assignee, count(*) AS n_patents FROM ({sql.PATENT_ATTRIBUTES}) WHERE assignee IS NOT NULL GROUP BY 1"
     return {
+        "stream_assignee_patent_counts": owners,
         "stream_times_cited": C.TIMES_CITED_SQL,
         "stream_cited_by": C.CITED_BY_SQL,
         "stream_count_by_year": P.COUNT_BY_YEAR_SQL,
