@@ -13,6 +13,8 @@ nodes whose chain just grew), only that frontier is processed.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -305,39 +307,98 @@ def core_numbers(g: DataFrame) -> DataFrame:
     return rounds.finish(est.select(F.col("u").alias("patent"), F.col("k").cast("int").alias("core")))
 
 
+# Sweeps along the edges of a graph without cycles.
+
+# A node is busy from this share of all edges on, so fewer than BUSY_SHARE nodes are; their edges are met in PARTS parts.
+BUSY_SHARE, LEAST_BUSY, PARTS = 1000, 10_000, 32
+# Steps that are written together. Each one costs two shuffles, and each written table a job of its own.
+STEPS = 8
+
+
+class Sweep:
+    """Carries values from node to node along ``edges``, against their direction if ``backward``."""
+
+    def __init__(self, rounds: _Rounds, edges: DataFrame, backward: bool):
+        self.rounds, self.key, self.to = rounds, *(("dst", "src") if backward else ("src", "dst"))
+        least = max(LEAST_BUSY, edges.count() // BUSY_SHARE)
+        self.busy = [r[0] for r in edges.groupBy(self.key).count().where(f"count > {least}").collect()]
+        part = F.when(F.col(self.key).isin(self.busy), F.pmod(F.xxhash64(self.to), F.lit(PARTS))).otherwise(0)
+        self.edges = rounds.keep(edges.withColumn("part", part.cast("int")))
+
+    def step(self, values: DataFrame, *reduced) -> DataFrame:
+        """The next nodes with ``reduced`` of what reaches them; columns of the edges and of ``values`` can be used."""
+        parts = F.when(F.col("node").isin(self.busy), F.sequence(F.lit(0), F.lit(PARTS - 1))).otherwise(F.array(F.lit(0)))
+        values = values.withColumn("for_part", F.explode(parts))
+        met = self.edges.join(values, (self.edges[self.key] == values["node"]) & (self.edges["part"] == values["for_part"])).drop("node")
+        return met.groupBy(F.col(self.to).alias("node")).agg(*reduced)
+
+    def run(self, start: DataFrame, *reduced) -> DataFrame:
+        """The values of all steps from ``start`` on, with the step's number ``k``, until no edge leads further."""
+        values, found, k = start, start.withColumn("k", F.lit(0)), 0
+        while True:
+            steps = []
+            for _ in range(STEPS):
+                values, k = self.step(values, *reduced), k + 1
+                steps.append(values.withColumn("k", F.lit(k)))
+            # Spark computes a step once, though all later ones build on it.
+            table = self.rounds.keep(reduce(DataFrame.unionByName, steps))
+            found = found.unionByName(table)
+            values = table.where(F.col("k") == k).drop("k")
+            if values.isEmpty():
+                return found
+
+
 # Longest chains.
 
-def chain_depth(dag: DataFrame, check_every: int = 1) -> DataFrame:
+def chain_depth(dag: DataFrame) -> DataFrame:
     """``(patent, depth)``: length of the longest path of out-edges from each node.
 
-    ``L_k``, the nodes with a path of k edges, satisfies ``L_0`` = all nodes
-    and ``L_{k+1}`` = sources of edges into ``L_k``; depth is the last k a
-    node belongs to. Each round works only on the shrinking ``L_k``; on an
-    acyclic graph the loop ends after the longest path. Since the levels only
-    shrink, they are written and tested for emptiness every ``check_every``
-    rounds; rounds past the end are empty and add nothing.
+    Each step keeps the nodes from which a path of one more edge starts; a
+    node's depth is the last step that it belongs to. On an acyclic graph
+    the steps end with the longest path.
     """
     rounds = _Rounds(dag.sparkSession)
-    nodes = rounds.keep(graph_nodes(dag))
-    edges = rounds.keep(dag)
-    level = nodes.select("node")
-    levels = [nodes.select("node", F.lit(0).alias("depth"))]
-    k = 0
-    while True:  # ends: on an acyclic graph L_k is empty past the longest path
-        k += 1
-        level = (
-            edges.join(level.select(F.col("node").alias("dst")), "dst", "left_semi")
-            .select(F.col("src").alias("node")).distinct()
-        )
-        if k % check_every == 0:
-            level = rounds.keep(level)
-        levels.append(level.select("node", F.lit(k).alias("depth")))
-        if k % check_every == 0 and level.limit(1).count() == 0:
-            break
-    total = levels[0]
-    for lv in levels[1:]:
-        total = total.unionByName(lv)
-    return rounds.finish(total.groupBy(F.col("node").alias("patent")).agg(F.max("depth").cast("int").alias("depth")))
+    nodes = rounds.keep(graph_nodes(dag).withColumn("any", F.lit(1)))
+    reached = Sweep(rounds, dag, backward=True).run(nodes, F.max("any").alias("any"))
+    return rounds.finish(reached.groupBy(F.col("node").alias("patent")).agg(F.max("k").cast("int").alias("depth")))
+
+
+# Main path.
+
+def main_path(dag: DataFrame) -> DataFrame:
+    """``(citing, cited, n_paths, on_main_path)`` for every edge of a graph without cycles.
+
+    A full path runs from a node that no edge leads to, to one that none leaves. An edge lies on as many as there
+    are ways to its citing end, times the ways on from its cited end. The main path is a full path with the greatest
+    sum of these numbers. Each node on it points to the next, and the nodes that a chain of such pointers passes
+    are found with pointers that reach twice as far each time.
+    """
+    rounds = _Rounds(dag.sparkSession)
+    edges = rounds.keep(dag.select("src", "dst"))
+    ends = lambda this, other: edges.select(F.col(this).alias("node")).distinct().join(edges.select(F.col(other).alias("node")).distinct(), "node", "left_anti").withColumn("n", F.lit(1.0))
+    count = lambda start, backward: rounds.keep(Sweep(rounds, edges, backward).run(rounds.keep(start), F.sum("n").alias("n")).groupBy("node").agg(F.sum("n").alias("n")))
+    to, on = count(ends("src", "dst"), False), count(ends("dst", "src"), True)
+    weighed = edges.join(to.select(F.col("node").alias("src"), F.col("n").alias("to")), "src").join(on.select(F.col("node").alias("dst"), F.col("n").alias("on")), "dst")
+    weighed = rounds.keep(weighed.select("src", "dst", (F.col("to") * F.col("on")).alias("w")))
+
+    nodes = rounds.keep(graph_nodes(edges).withColumn("best", F.lit(0.0)))
+    best = Sweep(rounds, weighed, backward=True).run(nodes, F.max(F.col("w") + F.col("best")).alias("best"))
+    best = rounds.keep(best.groupBy("node").agg(F.max("best").alias("best")))
+    ahead = weighed.join(best.select(F.col("node").alias("dst"), F.col("best").alias("rest")), "dst")
+    ahead = ahead.groupBy("src").agg(F.max(F.struct(F.col("w") + F.col("rest"), "dst")).alias("next"))
+    jump = rounds.keep(ahead.select("src", F.col("next.dst").alias("dst")))
+    chosen = jump.select(F.col("src").alias("_src"), F.col("dst").alias("_dst"))
+    path = rounds.keep(best.orderBy(F.desc("best"), "node").limit(1).select("node"))
+    size, before = path.count(), 0
+    while size > before:
+        further = path.join(jump, path.node == jump.src).select(F.col("dst").alias("node"))
+        path = rounds.keep(path.union(further).distinct())
+        size, before = path.count(), size
+        far = jump.select(F.col("src").alias("dst"), F.col("dst").alias("far"))
+        jump = rounds.keep(jump.join(far, "dst").select("src", F.col("far").alias("dst")))
+    marked = path.join(chosen, path.node == chosen["_src"]).select("_src", "_dst", F.lit(True).alias("marked"))
+    found = weighed.join(marked, (weighed.src == marked["_src"]) & (weighed.dst == marked["_dst"]), "left")
+    return rounds.finish(found.select(F.col("src").alias("citing"), F.col("dst").alias("cited"), F.col("w").alias("n_paths"), F.coalesce("marked", F.lit(False)).alias("on_main_path")))
 
 
 # Reach within a few citation generations.

@@ -14,6 +14,7 @@ from citeflow.operators import approx as AP
 from citeflow.operators import assignees as AS
 from citeflow.operators import citations as C
 from citeflow.operators import cleaning as K
+from citeflow.operators import communities as CM
 from citeflow.operators import current as R
 from citeflow.operators import graph as G
 from citeflow.operators import history as H
@@ -331,19 +332,27 @@ def citation_kcore(spark: SparkSession, root: str) -> DataFrame:
     return G.core_numbers(_graph(spark, root))
 
 
-def citation_chain_depth(spark: SparkSession, root: str) -> DataFrame:
-    """Longest chains over edges whose cited patent was granted strictly earlier."""
-    from pyspark.sql import functions as F
-
+def _earlier_citations(spark: SparkSession, root: str) -> DataFrame:
+    """Edges whose cited patent was granted strictly earlier, which can form no cycle."""
     days = materialize(_attrs(spark, root).where(F.col("grant_day").isNotNull()).select("patent", "grant_day"), "grant_days")
-    g = _graph(spark, root)
-    dag = (
-        g.join(days.select(F.col("patent").alias("src"), F.col("grant_day").alias("ds")), "src")
+    return (
+        _graph(spark, root).join(days.select(F.col("patent").alias("src"), F.col("grant_day").alias("ds")), "src")
         .join(days.select(F.col("patent").alias("dst"), F.col("grant_day").alias("dd")), "dst")
         .where(F.col("dd") < F.col("ds"))
         .select("src", "dst")
     )
-    return G.chain_depth(dag)
+
+
+def citation_chain_depth(spark: SparkSession, root: str) -> DataFrame:
+    return G.chain_depth(materialize(_earlier_citations(spark, root), "earlier_citations"))
+
+
+def citation_main_path(spark: SparkSession, root: str) -> DataFrame:
+    return G.main_path(_earlier_citations(spark, root))
+
+
+def citation_communities(spark: SparkSession, root: str) -> DataFrame:
+    return CM.communities(_graph(spark, root))
 
 
 def forward_citation_reach(spark: SparkSession, root: str) -> DataFrame:

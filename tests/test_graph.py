@@ -9,6 +9,9 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
+from pyspark.sql import functions as F
+
+from citeflow.operators import communities as CM
 from citeflow.operators import graph as G
 from citeflow.operators import pairs as PR
 
@@ -222,3 +225,69 @@ def test_hits_is_normalized(g):
     assert abs(sum(r["authority"] for r in rows) - 1) < 1e-9
     top = max(rows, key=lambda r: r["authority"])
     assert top["patent"] == 3
+
+
+def _random_dag(seed, n=60, most=4):
+    rnd = random.Random(seed)
+    return sorted({(u, rnd.randrange(max(0, u - 15), u)) for u in range(1, n) for _ in range(rnd.randint(0, most))})
+
+
+@pytest.mark.parametrize("least_busy", [10_000, 2])
+def test_main_path(spark, monkeypatch, least_busy):
+    monkeypatch.setattr(G, "LEAST_BUSY", least_busy)
+    edges = _random_dag(3)
+    down, up = defaultdict(list), defaultdict(list)
+    for u, v in edges:
+        down[u].append(v)
+        up[v].append(u)
+    paths = []
+
+    def walk(path):
+        if not down[path[-1]]:
+            paths.append(path)
+        for v in down[path[-1]]:
+            walk([*path, v])
+
+    for u in list(down):
+        if not up[u]:
+            walk([u])
+    count = defaultdict(int)
+    for path in paths:
+        for e in zip(path, path[1:]):
+            count[e] += 1
+    rows = G.main_path(spark.createDataFrame(edges, "src long, dst long")).collect()
+    assert {(r["citing"], r["cited"]): r["n_paths"] for r in rows} == count and len(rows) == len(edges)
+    marked = {r["citing"]: r["cited"] for r in rows if r["on_main_path"]}
+    (start,) = set(marked) - set(marked.values())
+    path = [start]
+    while path[-1] in marked:
+        path.append(marked[path[-1]])
+    assert len(path) == len(marked) + 1 and path in paths
+    assert sum(count[e] for e in zip(path, path[1:])) == max(sum(count[e] for e in zip(p, p[1:])) for p in paths)
+
+
+def test_main_path_without_edges(spark):
+    assert G.main_path(spark.createDataFrame([], "src long, dst long")).count() == 0
+
+
+def test_communities_find_planted_fields(spark):
+    rnd = random.Random(5)
+    edges = set()
+    for u in range(1, 240):
+        for _ in range(6):
+            v = rnd.randrange(240)
+            # Nine in ten citations stay in the field, which is the number's remainder.
+            v = v - v % 6 + u % 6 if rnd.random() < 0.9 else v
+            if u != v:
+                edges.add((u, v))
+    g = spark.createDataFrame(sorted(edges), "src long, dst long")
+    found = CM.communities(g)
+    groups = defaultdict(set)
+    for r in found.collect():
+        groups[r["community"]].add(r["patent"])
+        assert r["size"] > 20
+    assert all(min(members) == name for name, members in groups.items())
+    assert sum(max(sum(p % 6 == k for p in members) for k in range(6)) for members in groups.values()) > 0.95 * 240
+    planted = found.select("patent", (F.col("patent") % 6).alias("community"))
+    assert CM.modularity(g, found) > 0.97 * CM.modularity(g, planted) > 0.6
+    assert CM.communities(g.limit(0)).count() == 0
