@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from citeflow.llm.batches import documents, id_text, pieces
+from citeflow.llm.batches import documents, id_text, pieces, worker_value
 from citeflow.llm.language import fold
 
 # Words that stand together in WINDOW - STRIDE + 1 words or less are always read together.
@@ -26,8 +26,8 @@ FEATURES, HIDDEN = 4, 4
 # Labelled texts that the network learns from: so many of each class at most, none over MAX_CHARS.
 TOXIC_SAMPLE, CLEAN_SAMPLE, MAX_CHARS = 1500, 4500, 20_000
 THRESHOLD = 0.3
-# Words whose features a Python worker remembers.
-MAX_WORDS = 1_000_000
+# Words whose features a Python worker remembers, about 200 bytes each; twice as many while it forgets the rest.
+MAX_WORDS = 250_000
 
 
 def char_runs(word: str) -> list[str]:
@@ -241,27 +241,30 @@ def fit_toxicity(texts: list[str], toxic: np.ndarray, steps: int = 250, seed: in
 class _Features(dict):
     """Word to its row of features; those of an unknown word are worked out once and wait in ``new``."""
 
-    def __init__(self, model: ToxicityModel):
-        self.model, self.new = model, []
+    def __init__(self, model: ToxicityModel, before: dict[str, int], table: np.ndarray):
+        self.model, self.before, self.table, self.new = model, before, table, []
 
     def __missing__(self, word: str) -> int:
         self[word] = row = len(self)
-        self.new.append(self.model.features(word))
+        old = self.before.get(word)
+        self.new.append(self.model.features(word) if old is None else self.table[old])
         return row
 
 
 class _Scorer:
     def __init__(self, model: ToxicityModel):
         self.model = model
-        self._clear()
+        self.known, self.table = _Features(model, {}, np.zeros((0, FEATURES), np.float32)), np.zeros((0, FEATURES), np.float32)
 
-    def _clear(self) -> None:
-        self.known, self.table = _Features(self.model), np.zeros((0, FEATURES), np.float32)
+    def _forget(self) -> None:
+        """Begin a new memory. The full one is still looked into until the next is full, so words in use stay."""
+        self.known.before, self.known.table = {}, self.table[:0]
+        self.known, self.table = _Features(self.model, self.known, self.table), self.table[:0]
 
     def score(self, texts: list[str]) -> np.ndarray:
         """The highest window score of each text."""
         if len(self.known) > MAX_WORDS:
-            self._clear()
+            self._forget()
         codes = [np.fromiter(map(self.known.__getitem__, words), np.int64, len(words)) for words in (t.lower().split() for t in texts)]
         if self.known.new:
             self.table = np.concatenate([self.table, np.array(self.known.new, np.float32)])
@@ -274,18 +277,13 @@ class _Scorer:
         return sigmoid(best)
 
 
-_scorers: dict[str, _Scorer] = {}
-
-
 def _scores(model: ToxicityModel | None, texts: pa.Array) -> np.ndarray:
     """Scores by this worker's scorer, which later tasks with the same model reuse."""
     if model is None:
         return np.zeros(len(texts))
-    if model.key not in _scorers:
-        _scorers.clear()
-        _scorers[model.key] = _Scorer(model)
+    scorer = worker_value(("toxicity", model.key), lambda: _Scorer(model))
     parts = pieces(iter([pa.record_batch({"text": texts})]), limit=1 << 20)
-    return np.concatenate([np.zeros(0), *(_scorers[model.key].score(part.column("text").to_pylist()) for part in parts)])
+    return np.concatenate([np.zeros(0), *(scorer.score(part.column("text").to_pylist()) for part in parts)])
 
 
 def score_texts(docs: DataFrame, model: ToxicityModel | None) -> DataFrame:
@@ -303,13 +301,16 @@ def score_texts(docs: DataFrame, model: ToxicityModel | None) -> DataFrame:
 
 
 def learn_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel | None:
-    """A model from a bounded sample of the rows of ``labels`` (``doc_id, toxic``) with a text in ``docs``."""
-    rows = docs.select("doc_id", "text").where(F.length("text") <= MAX_CHARS)
-    rows = rows.join(labels.where("toxic in (0, 1)").select(F.col("doc_id").alias("of"), "toxic"), F.col("doc_id") == F.col("of"))
+    """A model from a bounded sample of the rows of ``labels`` (``doc_id, toxic``) with a text in ``docs``.
+
+    The sample is drawn from the labels, so no texts are moved but those that are drawn.
+    """
     sizes = {r["toxic"]: r["count"] for r in labels.groupBy("toxic").count().collect()}
     draw = F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(1 << 30)) / float(1 << 30)
     rate = F.when(F.col("toxic") == 1, TOXIC_SAMPLE / max(1, sizes.get(1, 0))).otherwise(CLEAN_SAMPLE / max(1, sizes.get(0, 0)))
-    found = rows.where(draw < rate).select("doc_id", "text", "toxic").limit(2 * (TOXIC_SAMPLE + CLEAN_SAMPLE)).toPandas().sort_values(["doc_id", "text"])
+    drawn = labels.where("toxic in (0, 1)").where(draw < rate).select(F.col("doc_id").alias("of"), "toxic").limit(2 * (TOXIC_SAMPLE + CLEAN_SAMPLE))
+    rows = docs.select("doc_id", "text").where(F.length("text") <= MAX_CHARS).join(F.broadcast(drawn), F.col("doc_id") == F.col("of"))
+    found = rows.select("doc_id", "text", "toxic").limit(2 * (TOXIC_SAMPLE + CLEAN_SAMPLE)).toPandas().sort_values(["doc_id", "text"])
     return fit_toxicity(found["text"].tolist(), found["toxic"].to_numpy(np.int64))
 
 
