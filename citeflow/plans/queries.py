@@ -15,6 +15,7 @@ from citeflow.operators import assignees as AS
 from citeflow.operators import citations as C
 from citeflow.operators import cleaning as K
 from citeflow.operators import communities as CM
+from citeflow.operators import comparisons as CP
 from citeflow.operators import current as R
 from citeflow.operators import graph as G
 from citeflow.operators import history as H
@@ -24,6 +25,7 @@ from citeflow.operators import measures as MS
 from citeflow.operators import models as M
 from citeflow.operators import pairs as PR
 from citeflow.operators import patents as P
+from citeflow.operators import technology as TG
 from citeflow.operators import trends as TR
 from citeflow.plans import loads as LD
 from citeflow.plans import tables as T
@@ -371,6 +373,30 @@ def similar_patents(spark: SparkSession, root: str) -> DataFrame:
     return PR.similar_reference_lists(_edges(spark, root), threshold=0.5, min_size=3)
 
 
+# Citations against what could be expected, and what patents and assignees bring together.
+
+def cohort_citation_impact(spark: SparkSession, root: str) -> DataFrame:
+    return CP.cohort_citation_impact(_graph(spark, root), _attrs(spark, root), T.patent_classes(spark, root))
+
+
+def citation_localization(spark: SparkSession, root: str) -> DataFrame:
+    return CP.citation_localization(materialize(_graph(spark, root), "citation_pairs"), _attrs(spark, root))
+
+
+def citation_records_as_of(spark: SparkSession, root: str) -> DataFrame:
+    """Every citation with what was on record about its patents when it was loaded, written as a table."""
+    found = H.citations_with_records(LD.typed_edges(T.cite_lines(spark, root)), T.patent_lines(spark, root))
+    return materialize(found, "citations_with_records")
+
+
+def new_technology_combinations(spark: SparkSession, root: str) -> DataFrame:
+    return TG.new_technology_combinations(_graph(spark, root), _attrs(spark, root))
+
+
+def patent_thickets(spark: SparkSession, root: str) -> DataFrame:
+    return TG.patent_thickets(_graph(spark, root), _attrs(spark, root))
+
+
 # Approximate statistics.
 
 def approx_distinct_cited_by_year(spark: SparkSession, root: str) -> DataFrame:

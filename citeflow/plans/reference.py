@@ -8,12 +8,14 @@ the Spark code they describe; this table only collects them.
 from citeflow.operators import assignees as AS
 from citeflow.operators import citations as C
 from citeflow.operators import cleaning as K
+from citeflow.operators import comparisons as CP
 from citeflow.operators import current as R
 from citeflow.operators import history as H
 from citeflow.operators import impact as I
 from citeflow.operators import linked as L
 from citeflow.operators import measures as MS
 from citeflow.operators import patents as P
+from citeflow.operators import technology as TG
 from citeflow.operators import trends as TR
 from citeflow.plans import loads as LD
 from citeflow.streaming.jobs import STREAM_REFERENCE_SQL
@@ -71,6 +73,11 @@ REFERENCE_SQL = {
     "assignee_self_citation_share": AS.ASSIGNEE_SELF_CITATION_SHARE_SQL,
     "assignee_spillovers": AS.ASSIGNEE_SPILLOVERS_SQL,
     "citation_half_life": I.CITATION_HALF_LIFE_SQL,
+    "citation_localization": CP.CITATION_LOCALIZATION_SQL,
+    "citation_records_as_of": H.CITATION_RECORDS_AS_OF_SQL,
+    "cohort_citation_impact": CP.COHORT_CITATION_IMPACT_SQL,
+    "new_technology_combinations": TG.NEW_TECHNOLOGY_COMBINATIONS_SQL,
+    "patent_thickets": TG.PATENT_THICKETS_SQL,
     "fill_patent_measures": MS.FILL_PATENT_MEASURES_SQL,
     "patent_record_history": H.PATENT_RECORD_HISTORY_SQL,
     "repair_citations": LD.REPAIR_CITATIONS_SQL,
