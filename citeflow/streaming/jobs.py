@@ -64,9 +64,9 @@ def _run(writer, checkpoint: str, until_done: bool) -> StreamingQuery:
     return writer.start()
 
 
-def _read_epochs(spark: SparkSession, out: str, schema: str) -> DataFrame | None:
+def _read_epochs(spark: SparkSession, out: str, schema: str, before: int | None = None) -> DataFrame | None:
     """The rows of all committed batches, read in one call; ``_batch`` is taken from the folder's name."""
-    done = _epochs(spark, out)
+    done = _epochs(spark, out, before)
     if not done:
         return None
     batch = F.regexp_extract(F.col("_metadata.file_path"), r"/batch(?:=|%3D)(\d+)-[0-9a-f]+/[^/]*$", 1).cast("long")
@@ -328,6 +328,59 @@ def assignee_count_table(spark: SparkSession, out: str) -> DataFrame:
     return changes.groupBy("assignee").agg(F.sum("change").alias("n_patents")).where("n_patents > 0")
 
 
+# Citations whose patents have both arrived.
+
+KNOWN_SCHEMA = "patent bigint, known_from timestamp"
+COMPLETE_SCHEMA = "citing bigint, cited bigint, loaded_at timestamp, complete_at timestamp"
+WAITING_SCHEMA = "citing bigint, cited bigint, loaded_at timestamp"
+
+
+def _complete_batch(spark: SparkSession, batch: DataFrame, out: str, epoch: int) -> None:
+    # Everything is worked out from the batches before this one, so a replayed batch hands on the same citations.
+    batch.persist()
+    told = candidate_lines(batch.where("is_patent")).groupBy("patent").agg(F.min("loaded_at").alias("known_from"))
+    before = _read_epochs(spark, f"{out}/known", KNOWN_SCHEMA, epoch)
+    _write_epoch(told if before is None else told.join(before, "patent", "left_anti"), f"{out}/known", epoch)
+    known = _read_epochs(spark, f"{out}/known", KNOWN_SCHEMA, epoch + 1)
+    open_ = typed_edges(batch.where("not is_patent")).select("citing", "cited", "loaded_at")
+    waiting = _last_output(spark, f"{out}/waiting", epoch)
+    if waiting is not None:
+        open_ = open_.unionByName(waiting)
+    for end in ("citing", "cited"):
+        open_ = open_.join(known.select(F.col("patent").alias(end), F.col("known_from").alias(f"{end}_known")), end, "left")
+    open_ = open_.persist()
+    complete = F.col("citing_known").isNotNull() & F.col("cited_known").isNotNull()
+    done = open_.where(complete).select("citing", "cited", "loaded_at", F.greatest("loaded_at", "citing_known", "cited_known").alias("complete_at"))
+    _write_epoch(done, f"{out}/complete", epoch)
+    _write_epoch(open_.where(~complete).select("citing", "cited", "loaded_at"), f"{out}/waiting", epoch)
+    open_.unpersist()
+    batch.unpersist()
+
+
+def stream_complete_citations(cite_lines: DataFrame, patent_lines: DataFrame, checkpoint: str, out: str, until_done: bool = True) -> StreamingQuery:
+    """Hands on each citation in the batch in which the last of it and its two patents arrives.
+
+    Either stream may run ahead. Each batch keeps a table of the citations that still wait, for however long, and
+    adds to one of the patents known so far; both are ordinary tables, so a patent that very many citations wait for
+    is no load on a single state store.
+    """
+    spark = cite_lines.sparkSession
+    lines = cite_lines.withColumn("is_patent", F.lit(False)).unionByName(patent_lines.withColumn("is_patent", F.lit(True)))
+    writer = lines.writeStream.foreachBatch(lambda df, e: _complete_batch(spark, df, out, e))
+    return _run(writer, checkpoint, until_done)
+
+
+def complete_citation_table(spark: SparkSession, out: str) -> DataFrame:
+    """``(citing, cited, loaded_at, complete_at)`` of every citation handed on so far."""
+    return _published(spark, f"{out}/complete", COMPLETE_SCHEMA)
+
+
+def waiting_citation_table(spark: SparkSession, out: str) -> DataFrame:
+    """``(citing, cited, loaded_at)`` of the citations that still wait for a patent."""
+    last = _last_output(spark, f"{out}/waiting")
+    return spark.createDataFrame([], WAITING_SCHEMA) if last is None else last
+
+
 # Reference statements for the final state of each stream, over the whole tables.
 def _reference_statements() -> dict[str, str]:
     from citeflow.functions import sql
@@ -347,8 +400,17 @@ FROM (SELECT CAST(date_trunc('week', DATE '1960-01-01' + {day}) AS DATE) AS week
 GROUP BY week_start
 """
     owners = f"SELECT assignee, count(*) AS n_patents FROM ({sql.PATENT_ATTRIBUTES}) WHERE assignee IS NOT NULL GROUP BY 1"
+    number = sql.int32(sql.patent_field(0))
+    citing, cited = sql.int32(sql.CITING), sql.int32(sql.CITED)
+    complete = f"""
+WITH k AS (SELECT CAST({number} AS BIGINT) AS patent, min(loaded_at) AS known_from FROM patent_lines WHERE {number} > 0 GROUP BY 1),
+e AS (SELECT CAST({citing} AS BIGINT) AS citing, CAST({cited} AS BIGINT) AS cited, loaded_at FROM cite_lines WHERE {citing} > 0 AND {cited} > 0)
+SELECT e.citing, e.cited, e.loaded_at, greatest(e.loaded_at, x.known_from, y.known_from) AS complete_at
+FROM e JOIN k x ON x.patent = e.citing JOIN k y ON y.patent = e.cited
+"""
     return {
         "stream_assignee_patent_counts": owners,
+        "stream_complete_citations": complete,
         "stream_times_cited": C.TIMES_CITED_SQL,
         "stream_cited_by": C.CITED_BY_SQL,
         "stream_count_by_year": P.COUNT_BY_YEAR_SQL,
