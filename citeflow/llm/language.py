@@ -7,7 +7,6 @@ decides, and a text farther from it than the centroid's own texts is marked as f
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -24,7 +23,6 @@ PIECE_ROWS = 1024
 CENTROIDS = 4
 # Texts that centroids are fitted on, for each language; document frequencies come from all texts.
 SAMPLE_PER_LANGUAGE = 600
-LETTER = re.compile(r"[^\W\d_]")
 UNKNOWN = "und"
 # A-Z in lower case, other ASCII characters that aren't letters as spaces, and bytes over 127 as they are.
 FOLD = np.array([c | 32 if 65 <= c <= 90 else c if 97 <= c <= 122 or c > 127 else 32 for c in range(256)], np.uint8)
@@ -132,7 +130,7 @@ def predict_languages(docs: DataFrame, model: LanguageModel | None, slack: float
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = shared.value
         for batch in pieces(batches, rows=PIECE_ROWS):
-            known = np.array([LETTER.search(t) is not None for t in batch.column("text").to_pylist()]) & (model is not None)
+            known = np.array([any(map(str.isalpha, t)) for t in batch.column("text").to_pylist()]) & (model is not None)
             names, score, far = np.full(batch.num_rows, UNKNOWN, object), np.zeros(batch.num_rows), np.ones(batch.num_rows, bool)
             if known.any():
                 near = weighted(run_counts(batch.column("text")), model.idf) @ model.centres.T

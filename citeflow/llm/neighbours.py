@@ -27,8 +27,9 @@ LEAF_SAMPLE = 128
 TREES = 4
 # The share of all leaves that a query looks into.
 SHARE = 0.4
-# A task compares this many vectors of a leaf at once; larger leaves are divided.
+# A task compares this many vectors of a leaf with so many queries at once; larger leaves and more queries are divided.
 BLOCK = 4096
+QUERIES = 32_768
 
 
 @dataclass
@@ -142,6 +143,12 @@ def nearest(vectors: DataFrame, is_query, k: int = 20, id_col: str = "vec_id", v
     # One number for each leaf of the forest.
     parts = {(r["tree"], r["leaf"]): -(-r["count"] // BLOCK) for r in placed.groupBy("tree", "leaf").count().collect()}
 
+    asked = rows.where(is_query(F.col("vec_id"))).select(F.col("vec_id").alias("query_id"), F.col("same").alias("query"))
+    asked = materialize(asked, "queries")
+    wanted = asked.select("query").distinct()
+    # A query looks into about this share of the leaves, so a leaf sees this share of the queries.
+    turns = max(1, int(np.ceil(wanted.count() * share / QUERIES)))
+
     def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             points = _matrix(batch.column("vector"))
@@ -152,11 +159,9 @@ def nearest(vectors: DataFrame, is_query, k: int = 20, id_col: str = "vec_id", v
                 q, t, leaf, p = (pa.array(np.array(x, np.int64)) for x in (zip(*seen) if seen else ((),) * 4))
                 yield pa.record_batch([t, leaf, p, batch.column("same").take(q), batch.column("vector").take(q)], ["tree", "leaf", "part", "query", "vector"])
 
-    asked = rows.where(is_query(F.col("vec_id"))).select(F.col("vec_id").alias("query_id"), F.col("same").alias("query"))
-    asked = materialize(asked, "queries")
-    wanted = asked.select("query").distinct()
     visits = points.join(wanted, points.same == wanted.query, "left_semi").select("same", "vector")
     visits = visits.mapInArrow(walk, "tree long, leaf long, part long, query string, vector array<double>")
+    visits = visits.withColumn("turn", F.pmod(F.xxhash64("query"), F.lit(turns)))
 
     def compare(ours: pa.Table, theirs: pa.Table) -> pa.Table:
         found = []
@@ -165,19 +170,25 @@ def nearest(vectors: DataFrame, is_query, k: int = 20, id_col: str = "vec_id", v
             ids = ours.column("ids").combine_chunks()
             for low in range(0, len(q), 512):
                 scores = q[low : low + 512] @ x.T
-                best = np.argpartition(-scores, min(k + 1, len(x)) - 1, axis=1)[:, : k + 1]
-                for i, own in enumerate(best):
+                last = min(k + 1, len(x))
+                # All that tie with the last one stay in, and those that only rounding may have put behind it.
+                least = -np.partition(-scores, last - 1, axis=1)[:, last - 1] - 1e-12 * longest**2
+                for i, own in enumerate(scores >= least[:, None]):
+                    own = np.flatnonzero(own)
                     # The same sum for the same two vectors in every leaf.
                     exact = np.einsum("ij,j->i", x[own], q[low + i])
                     near = ids.take(pa.array(own))
-                    found.append((near.flatten(), np.repeat(exact, np.diff(near.offsets.to_numpy()))))
+                    exact, near = np.repeat(exact, np.diff(near.offsets.to_numpy())), near.flatten().to_numpy()
+                    first = np.lexsort((near, -exact))[: k + 1]
+                    found.append((near[first], exact[first]))
         return pa.table({"query": theirs.column("query"), "ids": pa.array([a for a, _ in found], pa.list_(pa.int64())),
                          "scores": pa.array([b for _, b in found], pa.list_(pa.float64()))}) if found else \
             pa.table({"query": pa.array([], pa.string()), "ids": pa.array([], pa.list_(pa.int64())), "scores": pa.array([], pa.list_(pa.float64()))})
 
-    keys = ["tree", "leaf", "part"]
+    keys = ["tree", "leaf", "part", "turn"]
     each = spark.createDataFrame([(t, leaf, n) for (t, leaf), n in parts.items()], "t long, l long, n long")
     blocks = placed.join(F.broadcast(each), (placed.tree == each.t) & (placed.leaf == each.l)).withColumn("part", F.expr("pmod(xxhash64(same), n)"))
+    blocks = blocks.withColumn("turn", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(turns - 1).cast("long"))))
     near = blocks.select(*keys, "vector", "ids").groupBy(*keys).cogroup(visits.groupBy(*keys)).applyInArrow(
         compare, "query string, ids array<long>, scores array<double>")
 

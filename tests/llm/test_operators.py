@@ -175,6 +175,31 @@ def test_mixture_reaches_its_targets(spark):
     assert {r["doc_id"] for r in mixing.sample_mixture(docs, shares).collect()} == {r["doc_id"] for r in mixing.sample_mixture(docs.repartition(7), shares).collect()}
 
 
+def test_mixture_of_given_shares_equals_plain_raking(spark):
+    """Made-up texts in three sources and topics; one source is not wanted at all."""
+    rows = [(k, "w " * (k % 7 + 1), "en" if k % 10 else None, ("web", "books", "code", "spam")[k % 13 % 4], f"t{k % 3}") for k in range(4000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, topic string")
+    shares = {"source": {"web": 0.4, "books": 0.3, "spam": 0.0}, "lang": {None: 0.2}, "topic": {"t0": 0.5, "t1": 0.25, "t2": 0.25}}
+    found = mixing.mixture(docs, shares=shares).toPandas()
+    cells = found.fillna("none").groupby(["source", "lang", "topic"]).tokens.sum()
+    cells = cells.reindex(["web", "books", "code", "spam"], level=0).unstack(["lang", "topic"]).to_numpy().reshape(4, 2, 3).astype(float)
+    weights = np.ones_like(cells)
+    targets = [np.array([0.4, 0.3, 0.3, 0]), np.array([0.8, 0.2]), np.array([0.5, 0.25, 0.25])]
+    for _ in range(200):
+        for axis, target in enumerate(targets):
+            now = (cells * weights).sum(axis=tuple(a for a in range(3) if a != axis))
+            weights *= np.expand_dims(np.divide(target * cells.sum(), now, out=np.zeros_like(now), where=now > 0), [a for a in range(3) if a != axis])
+    for r in found.drop_duplicates(["source", "lang", "topic"]).itertuples():
+        want = weights[["web", "books", "code", "spam"].index(r.source), 0 if r.lang else 1, int(r.topic[1])]
+        assert r.weight == pytest.approx(want, abs=2e-3)
+    assert not found.kept[found.source == "spam"].any()
+    sample = mixing.sample_mixture(docs, shares=shares, weight_col="counts").toPandas()
+    tokens = sample.text.str.count("w") * sample.counts
+    assert abs(tokens[sample.source == "web"].sum() / tokens.sum() - 0.4) < 0.03
+    with pytest.raises(ValueError):
+        mixing.mixture(docs, shares={"source": {"web": 0.9, "books": 0.3}})
+
+
 @pytest.mark.parametrize("rare", [30, 3])
 def test_a_few_rare_texts_do_not_displace_the_corpus(spark, rare):
     """Made-up texts, nearly all of them English prose of one source."""
@@ -259,9 +284,38 @@ def test_toxic_and_language_models_on_held_out_rows(spark, data_root):
     assert (held.lang == held.lang_pred).mean() > 0.97
 
 
+def test_ties_of_different_vectors_go_to_the_smaller_ids(spark, monkeypatch):
+    """Every vector has the same product with the queries, and leaves and queries are both divided."""
+    monkeypatch.setattr(neighbours, "BLOCK", 40)
+    monkeypatch.setattr(neighbours, "QUERIES", 4)
+    rows = [(k, [1.0, float(k)] if k % 20 else [1.0, 0.0]) for k in range(1, 301)]
+    found = neighbours.nearest(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), lambda i: i % 20 == 0, k=5, share=1.0)
+    near = found.orderBy("query_id", "rank").groupBy("query_id").agg(F.collect_list("vec_id").alias("ids")).collect()
+    assert len(near) == 15 and all(r["ids"] == [1, 2, 3, 4, 5] for r in near)
+
+
+def test_clustered_vectors_are_found_with_few_comparisons():
+    """Made-up vectors in forty close groups."""
+    rng = np.random.default_rng(3)
+    points = rng.normal(size=(40, 16)).repeat(100, axis=0) + 0.2 * rng.normal(size=(4000, 16))
+    points /= np.linalg.norm(points, axis=1)[:, None]
+    forest = neighbours.fit_forest(points)
+    leaves = forest.leaves(points)
+    hits = compared = 0
+    for q in range(0, 4000, 50):
+        seen = np.zeros(len(points), bool)
+        for tree, leaf in forest.search(points[q], 8):
+            seen |= leaves[:, tree] == leaf
+        best = np.argsort(-(points @ points[q]))[:20]
+        hits, compared = hits + seen[best].sum(), compared + seen.sum()
+    assert hits >= 0.9 * 80 * 20 and compared < 0.3 * 80 * len(points)
+
+
 def test_texts_without_letters_have_no_language(spark, docs):
     rows = by_id(language.predict_languages(docs, language.fit_languages(docs)))
     assert {rows[k]["lang_pred"] for k in (80, 81, 82, 83)} == {"und"} and rows[84]["lang_pred"] != "und"
+    signs = documents(spark, ["½ ² Ⅷ 7", "½ a"])
+    assert [by_id(language.predict_languages(signs, language.fit_languages(docs)))[k]["lang_pred"] == "und" for k in (0, 1)] == [True, False]
 
 
 def test_languages_of_few_texts_with_many_copies_are_learned(spark):
