@@ -265,6 +265,17 @@ def strongly_connected(g: DataFrame) -> DataFrame:
 
 # k-core.
 
+def _neighbour_estimates(und: DataFrame, todo: DataFrame, est: DataFrame) -> DataFrame:
+    """``(u, e, n)``: how many neighbours of each node in ``todo`` have estimate ``e``, capped at the node's own.
+
+    All three must be written tables, so that Spark can split the edges of a
+    busy node. They are counted before they meet the node's own estimate.
+    """
+    near = und.join(todo, "u", "left_semi").join(est.select(F.col("u").alias("v"), F.col("k").alias("kv")), "v")
+    counts = near.groupBy("u", "kv").agg(F.count(F.lit(1)).alias("n"))
+    return counts.join(est, "u").groupBy("u", F.least("kv", "k").alias("e")).agg(F.sum("n").alias("n"))
+
+
 def core_numbers(g: DataFrame) -> DataFrame:
     """``(patent, core)`` of the undirected simple graph.
 
@@ -281,14 +292,8 @@ def core_numbers(g: DataFrame) -> DataFrame:
     est = rounds.keep(und.groupBy("u").agg(F.count(F.lit(1)).alias("k")))
     frontier = est.select("u")
     while True:
-        todo = und.join(frontier.select(F.col("u").alias("v")), "v", "left_semi").select("u").distinct()
-        nb = (
-            und.join(todo, "u", "left_semi")
-            .join(est.select(F.col("u").alias("v"), F.col("k").alias("kv")), "v")
-            .join(est, "u")
-            .select("u", F.least("kv", "k").alias("e"))
-            .groupBy("u", "e").agg(F.count(F.lit(1)).alias("n"))
-        )
+        todo = rounds.keep(und.join(frontier.select(F.col("u").alias("v")), "v", "left_semi").select("u").distinct())
+        nb = _neighbour_estimates(und, todo, est)
         w = Window.partitionBy("u").orderBy(F.desc("e")).rowsBetween(Window.unboundedPreceding, 0)
         h = (
             nb.withColumn("at_least", F.sum("n").over(w))

@@ -26,6 +26,7 @@ from citeflow.functions.parse import citation_parts, loose_citation_parts, posit
 from citeflow.operators.cleaning import citation_quarantine, citation_reason, patent_reason
 from citeflow.operators.current import candidate_lines, newest_per_patent, typed_fields, RECORD_COLUMNS
 from citeflow.plans import storage
+from citeflow.sources.lines import LINE_SCHEMA
 
 EDGE_COLUMNS = ["citing", "cited", "src_file", "loaded_at"]
 MARK_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
@@ -151,16 +152,42 @@ def committed_quarantine(spark: SparkSession, root: str) -> DataFrame:
 
 # Patent upserts.
 
-def _versions(spark: SparkSession, target: str) -> list[dict]:
-    return storage.committed(spark, f"{target}/_versions")
+# Patents whose numbers agree down to the million are stored together. Deliveries follow the numbers, so a merge
+# meets few of these parts. A part has at most a million records, and a table at most 2,148 parts.
+PART_WIDTH = 1_000_000
 
 
-def current_version(spark: SparkSession, target: str) -> DataFrame | None:
-    """The stored rows (records plus line text) of the latest committed version."""
-    versions = _versions(spark, target)
-    if not versions:
-        return None
-    return spark.read.parquet(f"{target}/{versions[-1]['folder']}")
+def _stored_columns(newest: DataFrame) -> DataFrame:
+    return newest.select("patent", *typed_fields("value"), "loaded_at", "src_file", "value")
+
+
+def merge_parts(lines: DataFrame, parts: dict[str, str], target: str) -> dict[str, str]:
+    """Merge patent lines into the stored ``parts`` (part to folder under ``target``); returns the new parts.
+
+    Only parts that a line falls into are read, and written anew into a folder
+    of their own. All others stay where they are, and nothing is overwritten.
+    """
+    spark = lines.sparkSession
+    part = F.floor(F.col("patent") / PART_WIDTH)
+    lines = candidate_lines(lines)
+    met = [str(r[0]) for r in lines.select(part).distinct().collect()]
+    if not met:
+        return parts
+    incoming = newest_per_patent(lines)
+    before = {p: parts[p] for p in met if p in parts}
+    if before:
+        incoming = incoming.unionByName(stored_patents(spark, before, target).select("patent", "loaded_at", "value", "src_file"))
+    folder = storage.attempt_name("merge")
+    rows = _stored_columns(newest_per_patent(incoming)).withColumn("part", part)
+    rows.repartition("part").sortWithinPartitions("part", "patent").write.partitionBy("part").parquet(f"{target}/{folder}")
+    return parts | {p: f"{folder}/part={p}" for p in met}
+
+
+def stored_patents(spark: SparkSession, parts: dict[str, str], target: str) -> DataFrame:
+    """The stored rows of ``parts``: records plus line text."""
+    if not parts:
+        return _stored_columns(newest_per_patent(candidate_lines(spark.createDataFrame([], LINE_SCHEMA))))
+    return spark.read.parquet(*[f"{target}/{folder}" for folder in parts.values()])
 
 
 def merge_patent_lines(spark: SparkSession, lines: DataFrame, target: str) -> int:
@@ -169,29 +196,23 @@ def merge_patent_lines(spark: SparkSession, lines: DataFrame, target: str) -> in
     Per patent the newest line wins: the latest ``loaded_at``, ties to the
     greater line text. The stored line text takes part in the comparison,
     so an older line arriving later never replaces a newer one, and merging
-    the same lines twice leaves the records unchanged. The version is
-    written clustered by patent into its own folder and committed last.
+    the same lines twice leaves the records unchanged. A version lists the
+    folders of its parts, most of them written by earlier ones, and is
+    committed last.
     """
-    incoming = newest_per_patent(candidate_lines(lines))
-    previous = current_version(spark, target)
-    if previous is not None:
-        incoming = incoming.unionByName(previous.select("patent", "loaded_at", "value", "src_file"))
-    merged = newest_per_patent(incoming)
-    rows = merged.select("patent", *typed_fields("value"), "loaded_at", "src_file", "value")
-    versions = _versions(spark, target)
-    number = (versions[-1]["version"] + 1) if versions else 1
-    folder = storage.attempt_name(f"v={number:06d}")
-    rows.repartition("patent").sortWithinPartitions("patent").write.parquet(f"{target}/{folder}")
-    storage.commit(spark, f"{target}/_versions", f"{number:06d}", {"version": number, "folder": folder})
+    last = storage.last_committed(spark, f"{target}/_versions") or {"version": 0, "parts": {}}
+    number = last["version"] + 1
+    parts = merge_parts(lines, last["parts"], target)
+    storage.commit(spark, f"{target}/_versions", f"{number:06d}", {"version": number, "parts": parts})
     return number
 
 
 def current_patents(spark: SparkSession, target: str) -> DataFrame:
     """The current patent records of the latest committed version."""
-    previous = current_version(spark, target)
-    if previous is None:
+    last = storage.last_committed(spark, f"{target}/_versions")
+    if last is None:
         raise FileNotFoundError(f"no committed version under {target}")
-    return previous.select(*RECORD_COLUMNS)
+    return stored_patents(spark, last["parts"], target).select(*RECORD_COLUMNS)
 
 
 # Audits.

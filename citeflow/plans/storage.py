@@ -87,16 +87,26 @@ def read_json(spark: SparkSession, path: str) -> dict:
     return json.loads("\n".join(lines))
 
 
-def committed(spark: SparkSession, log_dir: str) -> list[dict]:
-    """One commit record per piece under ``log_dir``, in key order.
+def _commit_files(spark: SparkSession, log_dir: str) -> dict[str, str]:
+    """The commit file of each piece under ``log_dir``, in key order.
 
     A piece committed by two attempts (a retry after a commit whose success
     went unrecorded) keeps the attempt whose file name sorts first; both hold
     the same rows.
     """
-    names = [n for n in list_names(spark, log_dir) if n.endswith(".json")]
-    chosen: dict[str, dict] = {}
-    for n in names:
-        record = read_json(spark, f"{log_dir}/{n}")
-        chosen.setdefault(record["key"], record)
-    return [chosen[k] for k in sorted(chosen)]
+    chosen: dict[str, str] = {}
+    for name in list_names(spark, log_dir):
+        if name.endswith(".json"):
+            chosen.setdefault(name.rpartition("-")[0], f"{log_dir}/{name}")
+    return dict(sorted(chosen.items()))
+
+
+def committed(spark: SparkSession, log_dir: str) -> list[dict]:
+    """One commit record per piece under ``log_dir``, in key order."""
+    return [read_json(spark, path) for path in _commit_files(spark, log_dir).values()]
+
+
+def last_committed(spark: SparkSession, log_dir: str, before: str | None = None) -> dict | None:
+    """The record with the greatest key (below ``before`` if given), read without the others."""
+    files = [path for key, path in _commit_files(spark, log_dir).items() if before is None or key < before]
+    return read_json(spark, files[-1]) if files else None

@@ -26,9 +26,9 @@ from citeflow.functions.lists import sorted_joined
 from citeflow.functions.parse import field, int32, patent_field_array
 from citeflow.operators.citations import ranked_rows
 from citeflow.operators.cleaning import citation_quarantine, valid_citations, with_valid_citing
-from citeflow.operators.current import RECORD_COLUMNS, candidate_lines, newest_per_patent, typed_fields
+from citeflow.operators.current import RECORD_COLUMNS, candidate_lines
 from citeflow.plans import storage
-from citeflow.plans.loads import typed_edges
+from citeflow.plans.loads import merge_parts, stored_patents, typed_edges
 from citeflow.sources.lines import LINE_SCHEMA, citation_columns, patent_columns
 
 
@@ -92,8 +92,8 @@ def _published(spark: SparkSession, out: str, schema: str) -> DataFrame:
 
 
 def _last_output(spark: SparkSession, out: str, before: int | None = None) -> DataFrame | None:
-    done = _epochs(spark, out, before)
-    return spark.read.parquet(done[-1]["folder"]) if done else None
+    last = storage.last_committed(spark, f"{out}/_commits", None if before is None else f"{before:08d}")
+    return spark.read.parquet(last["folder"]) if last else None
 
 
 # Counts.
@@ -209,13 +209,9 @@ def edge_table(spark: SparkSession, out: str) -> DataFrame:
 def _upsert_batch(spark: SparkSession, batch: DataFrame, target: str, epoch: int) -> None:
     # Merge into the version left by the batch before this one, so a replayed
     # batch recomputes the same version instead of merging twice.
-    prev = _last_output(spark, target, before=epoch)
-    incoming = newest_per_patent(candidate_lines(batch))
-    if prev is not None:
-        incoming = incoming.unionByName(prev.select("patent", "loaded_at", "value", "src_file"))
-    merged = newest_per_patent(incoming)
-    rows = merged.select("patent", *typed_fields("value"), "loaded_at", "src_file", "value")
-    _write_epoch(rows, target, epoch)
+    last = storage.last_committed(spark, f"{target}/_commits", before=f"{epoch:08d}")
+    parts = merge_parts(batch, last["parts"] if last else {}, target)
+    storage.commit(spark, f"{target}/_commits", f"{epoch:08d}", {"epoch": epoch, "parts": parts})
 
 
 def stream_patent_upsert(lines: DataFrame, checkpoint: str, target: str, until_done: bool = True) -> StreamingQuery:
@@ -226,10 +222,10 @@ def stream_patent_upsert(lines: DataFrame, checkpoint: str, target: str, until_d
 
 
 def upserted_table(spark: SparkSession, target: str) -> DataFrame:
-    last = _last_output(spark, target)
+    last = storage.last_committed(spark, f"{target}/_commits")
     if last is None:
         raise FileNotFoundError(f"no committed batch under {target}")
-    return last.select(*RECORD_COLUMNS)
+    return stored_patents(spark, last["parts"], target).select(*RECORD_COLUMNS)
 
 
 # Weekly grant counts by event time.

@@ -6,6 +6,7 @@ import datetime as dt
 import os
 
 from citeflow.plans import loads as LD
+from citeflow.plans import storage
 from citeflow.sources.lines import LINE_SCHEMA
 
 
@@ -72,6 +73,22 @@ def test_merge_keeps_newest_line_and_is_idempotent(spark, scratch_dir):
     assert by_patent[101]["grant_date"] == dt.date(1990, 2, 12)
 
 
+def test_merge_rewrites_only_the_parts_it_meets(spark, scratch_dir):
+    target = os.path.join(scratch_dir, "pats")
+    versions = lambda: storage.last_committed(spark, f"{target}/_versions")["parts"]
+    LD.merge_patent_lines(spark, _lines(spark, [("p.txt", _t(1), "no patent")]), target)
+    assert versions() == {} and LD.current_patents(spark, target).collect() == []
+    LD.merge_patent_lines(spark, _lines(spark, [("p.txt", _t(1), _pat(n, "CA", 1)) for n in (-5, 7, 999_999, 1_000_000, 2_147_483_647)]), target)
+    before = versions()
+    assert set(before) == {"0", "1", "2147"}
+    LD.merge_patent_lines(spark, _lines(spark, [("p.txt", _t(2), _pat(7, "NY", 1)), ("p.txt", _t(2), _pat(3_000_000, "TX", 1))]), target)
+    after = versions()
+    assert set(after) == set(before) | {"3"}
+    assert [p for p in before if before[p] != after[p]] == ["0"]
+    found = {r["patent"]: r["state"] for r in LD.current_patents(spark, target).collect()}
+    assert found == {7: "NY", 999_999: "CA", 1_000_000: "CA", 2_147_483_647: "CA", 3_000_000: "TX"}
+
+
 def test_audit_counts_repeats_and_rejects(spark):
     cites = _lines(spark, CITE_ROWS)
     pats = _lines(spark, [("p.txt", _t(1), '"PATENT","GYEAR"'), ("p.txt", _t(1), _pat(1, "CA", 1))])
@@ -86,8 +103,6 @@ def test_audit_counts_repeats_and_rejects(spark):
 
 
 def test_commit_log_keeps_one_attempt_per_piece(spark, scratch_dir):
-    from citeflow.plans import storage
-
     log = os.path.join(scratch_dir, "log")
     storage.commit(spark, log, "000001", {"folder": "a"})
     storage.commit(spark, log, "000001", {"folder": "b"})  # a retry of the same piece
@@ -95,6 +110,9 @@ def test_commit_log_keeps_one_attempt_per_piece(spark, scratch_dir):
     got = storage.committed(spark, log)
     assert [r["key"] for r in got] == ["000001", "000002"]
     assert got[0]["folder"] in {"a", "b"} and got[1]["folder"] == "c"
+    assert storage.last_committed(spark, log) == got[1]
+    assert storage.last_committed(spark, log, before="000002") == got[0]
+    assert storage.last_committed(spark, log, before="000001") is None
 
 
 def test_replayed_stream_batch_is_counted_once(spark, scratch_dir):
