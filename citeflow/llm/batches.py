@@ -25,6 +25,7 @@ def worker_value(key: Hashable, make: Callable[[], Any]) -> Any:
     """
     if key not in _held:
         _held.clear()
+        pa.default_memory_pool().release_unused()
         _held[key] = make()
     return _held[key]
 
@@ -51,7 +52,10 @@ def text_buffer(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def pieces(batches: Iterator[pa.RecordBatch], column: str = "text", limit: int = PIECE_BYTES, rows: int = 1 << 30) -> Iterator[pa.RecordBatch]:
-    """The same rows in slices of about ``limit`` bytes of ``column`` and at most ``rows`` rows, one at least."""
+    """The same rows in slices of about ``limit`` bytes of ``column`` and at most ``rows`` rows, one at least.
+
+    Arrow keeps freed memory for itself, so it is given back to the machine after each slice.
+    """
     for batch in batches:
         _, at = text_buffer(batch.column(column))
         low = 0
@@ -59,6 +63,7 @@ def pieces(batches: Iterator[pa.RecordBatch], column: str = "text", limit: int =
             high = max(low + 1, int(np.searchsorted(at, at[low] + limit, "right")) - 1)
             high = min(high, low + rows)
             yield batch.slice(low, high - low)
+            pa.default_memory_pool().release_unused()
             low = high
 
 
