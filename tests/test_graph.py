@@ -202,6 +202,15 @@ def test_co_citation_and_coupling(g):
     assert got == want and want
 
 
+@pytest.mark.parametrize("common", [1, 4, 500])
+def test_overlaps_through_common_members(g, monkeypatch, common):
+    monkeypatch.setattr(PR, "BLOCK", 7)
+    want, _ = _brute_overlap(lambda e: e[0], lambda e: e[1], 2)
+    sets = g.select(F.col("src").alias("rec"), F.col("dst").alias("item"))
+    found = PR.overlap_pairs(sets, 2, common).collect()
+    assert {(r["a"], r["b"]): r["shared"] for r in found} == want and len(found) == len(want)
+
+
 def test_similar_reference_lists(spark):
     rows = [(1, x) for x in (10, 11, 12, 13)] + [(2, x) for x in (10, 11, 12)] + [(3, x) for x in (10, 11, 12, 13, 14)]
     rows += [(4, x) for x in (20, 21, 22)] + [(5, x) for x in (10, 20, 30)] + [(1, 10)]
