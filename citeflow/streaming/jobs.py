@@ -331,20 +331,29 @@ COMPLETE_SCHEMA = "citing bigint, cited bigint, loaded_at timestamp, complete_at
 WAITING_SCHEMA = "citing bigint, cited bigint, loaded_at timestamp"
 
 
+def _with_known_times(open_: DataFrame, known: DataFrame) -> DataFrame:
+    """``open_`` with the times from which its two patents are known.
+
+    Known patents take little room in files and much in memory, so Spark must not send them all to every machine.
+    """
+    for end in ("citing", "cited"):
+        of_end = known.select(F.col("patent").alias(end), F.col("known_from").alias(f"{end}_known"))
+        open_ = open_.join(of_end.hint("merge"), end, "left")
+    return open_
+
+
 def _complete_batch(spark: SparkSession, batch: DataFrame, out: str, epoch: int) -> None:
     # Everything is worked out from the batches before this one, so a replayed batch hands on the same citations.
     batch.persist()
     told = candidate_lines(batch.where("is_patent")).groupBy("patent").agg(F.min("loaded_at").alias("known_from"))
     before = _read_epochs(spark, f"{out}/known", KNOWN_SCHEMA, epoch)
-    _write_epoch(told if before is None else told.join(before, "patent", "left_anti"), f"{out}/known", epoch)
+    _write_epoch(told if before is None else told.join(before.hint("merge"), "patent", "left_anti"), f"{out}/known", epoch)
     known = _read_epochs(spark, f"{out}/known", KNOWN_SCHEMA, epoch + 1)
     open_ = typed_edges(batch.where("not is_patent")).select("citing", "cited", "loaded_at")
     waiting = _last_output(spark, f"{out}/waiting", epoch)
     if waiting is not None:
         open_ = open_.unionByName(waiting)
-    for end in ("citing", "cited"):
-        open_ = open_.join(known.select(F.col("patent").alias(end), F.col("known_from").alias(f"{end}_known")), end, "left")
-    open_ = open_.persist()
+    open_ = _with_known_times(open_, known).persist()
     complete = F.col("citing_known").isNotNull() & F.col("cited_known").isNotNull()
     done = open_.where(complete).select("citing", "cited", "loaded_at", F.greatest("loaded_at", "citing_known", "cited_known").alias("complete_at"))
     _write_epoch(done, f"{out}/complete", epoch)

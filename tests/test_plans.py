@@ -7,6 +7,8 @@ import os
 import pytest
 
 from citeflow.plans import queries as Q
+from citeflow.streaming.jobs import KNOWN_SCHEMA, WAITING_SCHEMA, _with_known_times
+from tests.conftest import T0
 
 EXPORT_JOBS = ["cited_by_raw", "cited_by", "citations_made", "times_cited", "count_by_country",
                "count_by_state", "count_by_year", "count_state_by_year", "patents_by_country"]
@@ -26,3 +28,11 @@ def test_no_python_and_pruned_scan(spark, data_root, name):
 def test_counts_aggregate_before_the_shuffle(spark, data_root):
     plan = _plan(Q.times_cited(spark, os.path.join(data_root, "sf0.001")))
     assert "partial_count" in plan
+
+
+def test_known_patents_are_not_broadcast(spark):
+    known = spark.createDataFrame([(1, T0), (2, T0)], KNOWN_SCHEMA)
+    waiting = spark.createDataFrame([(1, 2, T0), (1, 3, T0)], WAITING_SCHEMA)
+    found = _with_known_times(waiting, known)
+    assert {(r["cited"], r["citing_known"], r["cited_known"]) for r in found.collect()} == {(2, T0, T0), (3, T0, None)}
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
