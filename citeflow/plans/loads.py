@@ -22,9 +22,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citeflow.functions import sql
-from citeflow.functions.parse import citation_parts, loose_citation_parts, positive_id
+from citeflow.functions.parse import loose_citation_parts, positive_id
 from citeflow.operators.cleaning import citation_quarantine, citation_reason, patent_reason
 from citeflow.operators.current import candidate_lines, newest_per_patent, typed_fields, RECORD_COLUMNS
+from citeflow.operators.linked import valid_edges
 from citeflow.plans import storage
 from citeflow.sources.lines import LINE_SCHEMA
 
@@ -34,12 +35,7 @@ MARK_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 
 def typed_edges(lines: DataFrame) -> DataFrame:
     """Valid citation lines as ``(citing, cited, src_file, loaded_at)``, ids parsed."""
-    citing, cited = citation_parts("value")
-    return (
-        lines.select(positive_id(citing).alias("citing"), positive_id(cited).alias("cited"),
-                     "src_file", "loaded_at")
-        .where(F.col("citing").isNotNull() & F.col("cited").isNotNull())
-    )
+    return valid_edges(lines, ("src_file", "loaded_at"))
 
 
 def load_citation_edges(lines: DataFrame, edges_path: str, quarantine_path: str) -> None:

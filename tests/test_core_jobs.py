@@ -8,6 +8,7 @@ import pytest
 
 from citeflow.operators import citations as C
 from citeflow.operators import patents as P
+from citeflow.operators.linked import valid_edges
 from citeflow.plans.jobs import compute_job, run_job
 from citeflow.sources.lines import citation_columns, patent_columns
 from tests.conftest import as_dict, lines_df
@@ -190,3 +191,10 @@ def test_empty_input_gives_no_rows(spark):
     for name in ["cited_by_raw", "cited_by", "citations_made", "times_cited", "count_by_country",
                  "count_by_state", "count_by_year", "count_state_by_year", "patents_by_country"]:
         assert compute_job(name, empty).count() == 0
+
+
+def test_each_citation_line_is_checked_once(spark):
+    lines = lines_df(spark, ["1,2", "+1,02", "0,2", "1,00", "-1,2", "1,2,3", " 1,2", "1,2147483648", "1", "1,2\n", "１,2"])
+    edges = valid_edges(lines)
+    assert [tuple(r) for r in edges.collect()] == [(1, 2), (1, 2)]
+    assert edges._jdf.queryExecution().optimizedPlan().toString().count("RLIKE") == 1
