@@ -211,6 +211,14 @@ def test_overlaps_through_common_members(g, monkeypatch, common):
     assert {(r["a"], r["b"]): r["shared"] for r in found} == want and len(found) == len(want)
 
 
+def test_patents_cited_together_by_long_lists(g, monkeypatch):
+    monkeypatch.setattr(PR, "BLOCK", 2)
+    want, _ = _brute_overlap(lambda e: e[1], lambda e: e[0], 2)
+    sets = g.select(F.col("dst").alias("rec"), F.col("src").alias("item"))
+    found = PR.overlap_pairs(sets, 2, common=3).collect()
+    assert {(r["a"], r["b"]): r["shared"] for r in found} == want and len(found) == len(want)
+
+
 def test_similar_reference_lists(spark):
     rows = [(1, x) for x in (10, 11, 12, 13)] + [(2, x) for x in (10, 11, 12)] + [(3, x) for x in (10, 11, 12, 13, 14)]
     rows += [(4, x) for x in (20, 21, 22)] + [(5, x) for x in (10, 20, 30)] + [(1, 10)]
