@@ -219,6 +219,15 @@ def test_patents_cited_together_by_long_lists(g, monkeypatch):
     assert {(r["a"], r["b"]): r["shared"] for r in found} == want and len(found) == len(want)
 
 
+def test_similar_lists_that_share_a_busy_patent(spark, monkeypatch):
+    monkeypatch.setattr(PR, "BLOCK", 3)
+    # Each list holds patents 1 and 2 and one of its own, so that any two share half of what they hold.
+    rows = [(c, x) for c in range(100, 120) for x in (1, 2, c + 1000)]
+    found = PR.similar_reference_lists(spark.createDataFrame(rows, "citing bigint, cited bigint"), 0.5, 3).collect()
+    assert sorted((r["patent_a"], r["patent_b"]) for r in found) == list(itertools.combinations(range(100, 120), 2))
+    assert {r["est_jaccard"] for r in found} == {0.5}
+
+
 def test_similar_reference_lists(spark):
     rows = [(1, x) for x in (10, 11, 12, 13)] + [(2, x) for x in (10, 11, 12)] + [(3, x) for x in (10, 11, 12, 13, 14)]
     rows += [(4, x) for x in (20, 21, 22)] + [(5, x) for x in (10, 20, 30)] + [(1, 10)]
