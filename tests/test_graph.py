@@ -292,6 +292,21 @@ def test_main_path(spark, monkeypatch, least_busy):
     assert sum(count[e] for e in zip(path, path[1:])) == max(sum(count[e] for e in zip(p, p[1:])) for p in paths)
 
 
+def test_long_chains_meet_few_edges_again(spark, monkeypatch):
+    monkeypatch.setattr(G, "PERIODS", 4)
+    met, step = [], G.Sweep._step
+
+    def counted(self, edges, *rest):
+        met.append(edges.count())
+        return step(self, edges, *rest)
+
+    monkeypatch.setattr(G.Sweep, "_step", counted)
+    edges = sorted({(u, u - 1) for u in range(1, 41)} | {(u, u // 2) for u in range(3, 41)})
+    dag = spark.createDataFrame([(u, v, u, v) for u, v in edges], "src long, dst long, src_day int, dst_day int")
+    assert {r["patent"]: r["depth"] for r in G.chain_depth(dag).collect()} == {u: u for u in range(41)}
+    assert max(met) < len(edges) / 2
+
+
 def test_main_path_without_edges(spark):
     assert G.main_path(spark.createDataFrame([], "src long, dst long")).count() == 0
 
