@@ -15,9 +15,6 @@ the newest row per key (``latest_per_key``).
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -26,7 +23,7 @@ from citeflow.functions.lists import sorted_joined
 from citeflow.functions.parse import field, int32, patent_field_array
 from citeflow.operators.citations import ranked_rows
 from citeflow.operators.cleaning import citation_quarantine, valid_citations, with_valid_citing
-from citeflow.operators.current import RECORD_COLUMNS, candidate_lines
+from citeflow.operators.current import RECORD_COLUMNS, candidate_lines, newest_per_patent
 from citeflow.plans import storage
 from citeflow.plans.loads import merge_parts, stored_patents, typed_edges
 from citeflow.sources.lines import LINE_SCHEMA, citation_columns, patent_columns
@@ -285,36 +282,35 @@ def weekly_table(spark: SparkSession, counts_out: str, late_out: str) -> DataFra
 # Patents per assignee, corrections included.
 
 ASSIGNEE_CHANGE_SCHEMA = "assignee bigint, change bigint"
-OWNER_STATE_SCHEMA = "loaded_at timestamp, value string, assignee bigint"
-
-
-def _owner_changes(key: tuple, parts, state) -> Iterator[pd.DataFrame]:
-    """Takes the patent from its old assignee and gives it to the new one if a newer line says so."""
-    newest = before = state.get if state.exists else None
-    for part in parts:
-        for loaded_at, value, assignee in zip(part["loaded_at"], part["value"], part["assignee"]):
-            line = (loaded_at.to_pydatetime(), value, None if pd.isna(assignee) else int(assignee))
-            # Python orders texts by code points, which is their order by UTF-8 bytes.
-            if newest is None or line[:2] > newest[:2]:
-                newest = line
-    if newest != before:
-        state.update(newest)
-    old, new = before and before[2], newest[2]
-    if old != new:
-        yield pd.DataFrame([(a, n) for a, n in ((old, -1), (new, 1)) if a is not None], columns=["assignee", "change"])
+OWNER_SCHEMA = "patent bigint, loaded_at timestamp, value string, assignee bigint"
+
+
+def _owner_batch(spark: SparkSession, batch: DataFrame, out: str, epoch: int) -> None:
+    # Everything is worked out from the batches before this one, so a replayed batch makes the same changes.
+    assignee = int32(field(patent_field_array("value"), 6)).cast("bigint").alias("assignee")
+    told = newest_per_patent(candidate_lines(batch)).select("patent", "loaded_at", "value", assignee)
+    before = _read_epochs(spark, f"{out}/owners", OWNER_SCHEMA, epoch)
+    before = spark.createDataFrame([], OWNER_SCHEMA) if before is None else before
+    # Lines take little room in files and much in memory, so Spark must not send them all to every machine.
+    before = before.join(told.select("patent").hint("merge"), "patent", "left_semi")
+    before = before.groupBy("patent").agg(F.max(F.struct("loaded_at", "value", "assignee")).alias("before"))
+    newer = F.col("before").isNull() | (F.struct("loaded_at", "value") > F.struct("before.loaded_at", "before.value"))
+    told = told.join(before.hint("merge"), "patent", "left").where(newer).persist()
+    _write_epoch(told.drop("before"), f"{out}/owners", epoch)
+    taken = told.select(F.col("before.assignee").alias("assignee"), F.lit(-1).cast("bigint").alias("change"))
+    changes = taken.unionByName(told.select("assignee", F.lit(1).cast("bigint").alias("change"))).where("assignee is not null")
+    _write_epoch(changes.groupBy("assignee").agg(F.sum("change").alias("change")).where("change <> 0"), out, epoch)
+    told.unpersist()
 
 
 def stream_assignee_patent_counts(lines: DataFrame, checkpoint: str, out: str, until_done: bool = True) -> StreamingQuery:
     """How each batch of patent lines changes the number of patents per assignee.
 
-    The state holds each patent's current line. A corrected line that names another assignee moves the patent,
-    so counts can fall; older and repeated lines change nothing.
+    A table keeps the lines that were a patent's current one. A corrected line that names another assignee moves the
+    patent, so counts can fall; older and repeated lines change nothing.
     """
-    fields = patent_field_array("value")
-    told = candidate_lines(lines).select("patent", "loaded_at", "value", int32(field(fields, 6)).cast("bigint").alias("assignee"))
-    changes = told.groupBy("patent").applyInPandasWithState(_owner_changes, ASSIGNEE_CHANGE_SCHEMA, OWNER_STATE_SCHEMA, "update", "NoTimeout")
-    summed = lambda df: df.groupBy("assignee").agg(F.sum("change").alias("change")).where("change <> 0")
-    writer = changes.writeStream.outputMode("update").foreachBatch(lambda df, e: _write_epoch(summed(df), out, e))
+    spark = lines.sparkSession
+    writer = lines.writeStream.foreachBatch(lambda df, e: _owner_batch(spark, df, out, e))
     return _run(writer, checkpoint, until_done)
 
 

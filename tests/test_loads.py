@@ -8,6 +8,8 @@ import os
 from citeflow.plans import loads as LD
 from citeflow.plans import storage
 from citeflow.sources.lines import LINE_SCHEMA
+from citeflow.streaming import jobs as S
+from tests.conftest import T0, as_dict, lines_df
 
 
 def _lines(spark, rows):
@@ -126,3 +128,21 @@ def test_replayed_stream_batch_is_counted_once(spark, scratch_dir):
     S._write_epoch(second, out, 1)  # the same batch written again after a restart
     got = {r["cited"]: r["n_citations"] for r in S.times_cited_table(spark, out).collect()}
     assert got == {"1": 5, "2": 1}
+
+
+def test_corrected_lines_move_patents_between_assignees(spark, scratch_dir):
+    line = lambda patent, assignee: f"{patent},1990,11000,1988,\"US\",\"CA\",{assignee},2"
+    day = lambda n: T0 + dt.timedelta(days=n)
+    batches = [
+        lines_df(spark, [line(1, 7), line(2, 7), line(3, "")], loaded_at=day(1)),
+        lines_df(spark, [line(1, 8), line(3, 9)], loaded_at=day(2)),
+        # Late: older than what is known of patent 1. Patent 4 is new, and patent 2 comes again.
+        lines_df(spark, [line(1, 7), line(4, 8), line(2, 7)], loaded_at=day(1)),
+    ]
+    counts = []
+    for epoch, batch in enumerate(batches):
+        # A batch that is run again changes nothing more.
+        for _ in range(2):
+            S._owner_batch(spark, batch, scratch_dir, epoch)
+        counts.append(as_dict(S.assignee_count_table(spark, scratch_dir), "assignee", "n_patents"))
+    assert counts == [{7: 2}, {7: 1, 8: 1, 9: 1}, {7: 1, 8: 2, 9: 1}]
