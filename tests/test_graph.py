@@ -62,6 +62,20 @@ def test_pagerank(g):
         assert abs(got[v] - r[idx[v]]) <= 1e-5 * r[idx[v]]
 
 
+def test_pagerank_takes_no_more_rounds_on_more_patents(spark, monkeypatch):
+    kept, keep = [], G._Rounds.keep
+    monkeypatch.setattr(G._Rounds, "keep", lambda self, df: kept.append(1) or keep(self, df))
+    rounds = []
+    for pairs in (1, 1000):
+        n = spark.range(pairs)
+        ends = n.selectExpr("2 * id AS src", "2 * id + 1 AS dst").union(n.selectExpr("2 * id + 1", "2 * id"))
+        ranks = G.pagerank(ends, damping=0.01).collect()
+        assert all(r["rank"] == pytest.approx(0.5 / pairs, rel=1e-7) for r in ranks) and len(ranks) == 2 * pairs
+        rounds.append(len(kept))
+        kept.clear()
+    assert rounds[0] == rounds[1]
+
+
 def test_components(g):
     parent = {v: v for v in _nodes()}
 
