@@ -321,6 +321,13 @@ def test_long_chains_meet_few_edges_again(spark, monkeypatch):
     assert max(met) < len(edges) / 2
 
 
+def test_main_path_across_periods(spark, monkeypatch):
+    monkeypatch.setattr(G, "PERIODS", 2)
+    dag = spark.createDataFrame([(u, v, u, v) for u, v in _random_dag(3, n=12)], "src long, dst long, src_day int, dst_day int")
+    found, want = G.main_path(dag), G.main_path(dag.select("src", "dst"))
+    assert sorted(map(tuple, found.collect())) == sorted(map(tuple, want.collect()))
+
+
 def test_main_path_without_edges(spark):
     assert G.main_path(spark.createDataFrame([], "src long, dst long")).count() == 0
 
