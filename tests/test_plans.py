@@ -6,9 +6,10 @@ import os
 
 import pytest
 
+from citeflow.operators.current import patent_attributes
 from citeflow.plans import queries as Q
 from citeflow.streaming.jobs import KNOWN_SCHEMA, WAITING_SCHEMA, _with_known_times
-from tests.conftest import T0
+from tests.conftest import T0, lines_df
 
 EXPORT_JOBS = ["cited_by_raw", "cited_by", "citations_made", "times_cited", "count_by_country",
                "count_by_state", "count_by_year", "count_state_by_year", "patents_by_country"]
@@ -36,3 +37,10 @@ def test_known_patents_are_not_broadcast(spark):
     found = _with_known_times(waiting, known)
     assert {(r["cited"], r["citing_known"], r["cited_known"]) for r in found.collect()} == {(2, T0, T0), (3, T0, None)}
     assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
+
+
+def test_patent_lines_are_split_once(spark):
+    attrs = patent_attributes(lines_df(spark, ['7,1980,7305,1979,"US","CA",5,2,10,3,1,11', '8,x,7305,1979,"US"']))
+    dated = attrs.where("year is not null").select("patent", "year", "grant_day")
+    assert [tuple(r) for r in dated.collect()] == [(7, 1980, 7305)]
+    assert dated._jdf.queryExecution().optimizedPlan().toString().count("split(") == 1
