@@ -222,17 +222,16 @@ def link_candidates(edges: DataFrame, attrs: DataFrame, classes: DataFrame, trai
     old = years.where(F.col("year") <= train_until)
     new = years.where(F.col("year") > train_until).select("patent", "nclass", "assignee")
     train = edges.join(old.select(F.col("patent").alias("citing"), F.col("nclass").alias("citing_class")), "citing")
-    class_counts = (
-        train.where(F.col("citing_class").isNotNull())
-        .groupBy("citing_class", F.col("cited").alias("candidate")).agg(F.count(F.lit(1)).alias("n"))
-    )
+    # Written, so that the citations are read and joined once for classes and assignees.
+    train = materialize(train.groupBy("citing_class", F.col("cited").alias("candidate")).agg(F.count(F.lit(1)).alias("n")), "citations_by_class")
+    class_counts = train.where(F.col("citing_class").isNotNull())
     class_total = class_counts.groupBy("citing_class").agg(F.sum("n").alias("t"))
     by_class = class_counts.join(class_total, "citing_class").withColumn("s", F.col("n") / F.col("t"))
     class_top = _top_k(by_class, "citing_class", [F.desc("s"), F.asc("candidate")], k).select(
         F.col("citing_class").alias("nclass"), "candidate", F.col("s").alias("class_score"))
     class_top = bounded_broadcast(class_top)
     owners = old.where(F.col("assignee").isNotNull()).select(F.col("patent").alias("candidate"), "assignee")
-    received = train.groupBy(F.col("cited").alias("candidate")).agg(F.count(F.lit(1)).alias("n"))
+    received = train.groupBy("candidate").agg(F.sum("n").alias("n"))
     owner_counts = received.join(owners, "candidate")
     owner_total = owner_counts.groupBy("assignee").agg(F.sum("n").alias("t"))
     by_owner = owner_counts.join(owner_total, "assignee").withColumn("s", F.col("n") / F.col("t"))
@@ -251,6 +250,7 @@ def link_candidates(edges: DataFrame, attrs: DataFrame, classes: DataFrame, trai
 
 def citation_link_prediction(edges: DataFrame, attrs: DataFrame, classes: DataFrame, k: int = 20) -> DataFrame:
     """Candidates for every patent of the newest grant year, from all earlier years."""
+    attrs = materialize(attrs.select("patent", "year", "nclass", "assignee"), "patent_attributes")
     _, last = real_years(attrs, "year")
     return link_candidates(edges, attrs, classes, last - 1, k)
 

@@ -7,6 +7,7 @@ import random
 from pyspark.sql import functions as F
 
 from citeflow.operators import models as M
+from citeflow.session import materialize
 
 
 def _graph(spark, n=600, seed=3):
@@ -67,3 +68,11 @@ def test_link_prediction_recall(spark):
     base = spark.createDataFrame(base_rows, "patent bigint, candidate bigint")
     b = M.link_prediction_recall(edges, base).first()
     assert r["n_true"] > 0 and r["recall"] > b["recall"]
+
+
+def test_link_prediction_reads_citations_once(spark):
+    edges, attrs, classes = _graph(spark)
+    edges = materialize(edges, "citations")
+    found = M.citation_link_prediction(edges, attrs, classes)
+    assert found.count() > 0
+    assert not set(edges.inputFiles()) & set(found.inputFiles())
