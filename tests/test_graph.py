@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from citeflow.operators import communities as CM
 from citeflow.operators import graph as G
 from citeflow.operators import pairs as PR
+from citeflow.session import materialize
 
 
 def _make_edges():
@@ -233,6 +234,15 @@ def test_patents_cited_together_by_long_lists(g, monkeypatch):
     assert {(r["a"], r["b"]): r["shared"] for r in found} == want and len(found) == len(want)
 
 
+def test_pairs_are_counted_in_bounded_parts(g, monkeypatch):
+    written = {}
+    monkeypatch.setattr(PR, "TASK_PAIRS", 20)
+    monkeypatch.setattr(PR, "materialize", lambda df, name: written.setdefault(name, materialize(df, name)))
+    want, _ = _brute_overlap(lambda e: e[1], lambda e: e[0], 2)
+    assert PR.co_citation_pairs(g, 2).count() == len(want)
+    assert len(written["near_pairs"].inputFiles()) > 8
+
+
 def test_similar_lists_that_share_a_busy_patent(spark, monkeypatch):
     monkeypatch.setattr(PR, "BLOCK", 3)
     # Each list holds patents 1 and 2 and one of its own, so that any two share half of what they hold.
