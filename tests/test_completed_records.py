@@ -18,6 +18,7 @@ from citeflow.operators.current import current_records, patent_attributes
 from citeflow.plans import loads as LD
 from citeflow.plans import queries as Q
 from citeflow.plans import tables as T
+from citeflow.session import materialize
 from citeflow.sources.lines import LINE_SCHEMA
 
 
@@ -95,3 +96,29 @@ def test_spillovers_of_a_known_case(spark):
     near12, near13 = 2 / 5**0.5, 1 / (5 * 2) ** 0.5
     assert got.keys() == {1, 2, 3} and got[1][0] == 3
     assert [got[k][1] for k in (1, 2, 3)] == pytest.approx([near12 + 2 * near13, 3 * near12, 3 * near13])
+
+
+def test_disruption_with_often_cited_references(spark, monkeypatch):
+    monkeypatch.setattr(I, "MANY", 3)
+    # Patents 1 and 2 are cited by most, 3 to 9 by few. Made up, so that later patents reach others in every way.
+    years = {p: 1970 + p // 4 for p in range(1, 61)}
+    edges = {(p, 1) for p in range(10, 61) if p % 3} | {(p, 2) for p in range(10, 61) if p % 4 == 0}
+    edges |= {(p, 3 + p % 7) for p in range(10, 61, 2)} | {(p, p - 5) for p in range(15, 61, 2)}
+    attrs = spark.createDataFrame(list(years.items()), "patent long, year int")
+    got = {r["patent"]: tuple(r)[1:4] for r in I.patent_disruption(spark.createDataFrame(sorted(edges), "src long, dst long"), attrs).collect()}
+    want = {}
+    for p in {a for a, _ in edges}:
+        refs = {b for a, b in edges if a == p}
+        soon = {a for a, _ in edges if years[p] < years[a] <= years[p] + 5}
+        direct, near = {a for a in soon if (a, p) in edges}, {a for a in soon if any((a, r) in edges for r in refs)}
+        if direct | near:
+            want[p] = (len(direct - near), len(direct & near), len(near - direct))
+    assert got == want and all(map(any, zip(*want.values())))
+
+
+def test_disruption_sends_no_sketch_for_rarely_cited_patents(spark, monkeypatch):
+    written = {}
+    monkeypatch.setattr(I, "materialize", lambda df, name: written.setdefault(name, materialize(df, name)))
+    edges = spark.createDataFrame([(p, r) for p in range(10, 40) for r in (p % 3, p - 5)], "src long, dst long")
+    I.patent_disruption(edges, spark.createDataFrame([(p, 1970 + p // 4) for p in range(40)], "patent long, year int"))
+    assert written["citer_sketches"].count() == 0
