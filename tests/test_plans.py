@@ -7,6 +7,7 @@ import os
 import pytest
 
 from citeflow.operators.current import patent_attributes
+from citeflow.operators.linked import distinct_citations_made
 from citeflow.plans import queries as Q
 from citeflow.streaming.jobs import KNOWN_SCHEMA, WAITING_SCHEMA, _with_known_times
 from tests.conftest import T0, lines_df
@@ -44,3 +45,10 @@ def test_patent_lines_are_split_once(spark):
     dated = attrs.where("year is not null").select("patent", "year", "grant_day")
     assert [tuple(r) for r in dated.collect()] == [(7, 1980, 7305)]
     assert dated._jdf.queryExecution().optimizedPlan().toString().count("split(") == 1
+
+
+def test_reference_lists_are_shuffled_once(spark):
+    edges = spark.createDataFrame([(1, 2), (1, 2), (1, 3), (4, 2)], "citing long, cited long")
+    found = distinct_citations_made(edges)
+    assert _plan(found).count("Exchange hashpartitioning") == 1
+    assert sorted(map(tuple, found.collect())) == [(1, 2, 3), (4, 1, 1)]
