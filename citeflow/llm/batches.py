@@ -17,6 +17,13 @@ PIECE_BYTES = 4 << 20
 _held: dict[Hashable, Any] = {}
 
 
+def forget_values() -> None:
+    """Drop what ``worker_value`` holds in this Python worker, for tasks that need none of it."""
+    if _held:
+        _held.clear()
+        pa.default_memory_pool().release_unused()
+
+
 def worker_value(key: Hashable, make: Callable[[], Any]) -> Any:
     """What ``make`` returned for ``key`` in this Python worker.
 
@@ -24,8 +31,7 @@ def worker_value(key: Hashable, make: Callable[[], Any]) -> Any:
     several operators never add up.
     """
     if key not in _held:
-        _held.clear()
-        pa.default_memory_pool().release_unused()
+        forget_values()
         _held[key] = make()
     return _held[key]
 

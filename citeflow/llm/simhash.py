@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citeflow.functions.joins import bounded_broadcast
-from citeflow.llm.batches import documents, id_text, pieces, text_buffer
+from citeflow.llm.batches import documents, forget_values, id_text, pieces, text_buffer
 from citeflow.operators.graph import component_labels
 from citeflow.session import materialize
 
@@ -49,6 +49,7 @@ def fingerprints(docs: DataFrame, words: int = 3) -> DataFrame:
     """``(doc_id, fingerprint)`` of every whole text, the 64 bits as a long; a null text is empty."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        forget_values()
         for batch in pieces(batches):
             raw, at = text_buffer(batch.column("text"))
             raw = raw.tobytes()

@@ -6,12 +6,14 @@ import hashlib
 import os
 import random
 from collections import Counter
+from types import SimpleNamespace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from citeflow.llm import encoding, exact_dedup, language, mixing, neighbours, packing, shards, simhash, substrings, token_counts, toxicity
+from citeflow.llm import batches, encoding, exact_dedup, language, mixing, neighbours, packing, shards, simhash, substrings, token_counts, toxicity
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, hash string, again long"
 
@@ -345,3 +347,10 @@ def test_rows_without_ids_and_columns_with_clashing_names(spark, docs):
     assert substrings.remove_repeats(odd, 5).where("doc_id is null").first()["kept"] == b"no id here"
     renamed = docs.withColumnsRenamed({"hash": "topic", "again": "weight"})
     assert mixing.sample_mixture(renamed).columns == renamed.columns
+
+
+def test_fingerprints_leave_no_memory_of_other_operators(monkeypatch):
+    monkeypatch.setattr(simhash, "id_text", lambda docs: SimpleNamespace(mapInArrow=lambda run, schema: run))
+    assert batches.worker_value("words", lambda: [1]) == [1]
+    found = list(simhash.fingerprints(None)(iter([pa.record_batch({"doc_id": [7], "text": ["one two three"]})])))
+    assert found[0].num_rows == 1 and not batches._held
